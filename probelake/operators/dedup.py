@@ -25,13 +25,16 @@ def latest_per_id(
     """One row per id, all its ``columns`` taken from the same (latest) row.
 
     ``columns`` defaults to every column; naming only the needed ones prunes the scan.
+    Rows tied on ``order`` are told apart by the picked values themselves (the greatest, NULL
+    lowest), so the choice is deterministic and every column comes from one row.
     """
     if columns is None:
         columns = [c for c in df.columns if c != id_col]
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     names = [c if isinstance(c, str) else None for c in columns]
     packed = F.struct(*cols).alias("_row")
-    picked = df.groupBy(id_col).agg(F.max_by(packed, F.struct(*[F.col(o) for o in order])).alias("_row"))
+    rank = F.struct(*[F.col(o) for o in order], packed)
+    picked = df.groupBy(id_col).agg(F.max_by(packed, rank).alias("_row"))
     out = picked.select(id_col, "_row.*")
     if all(names):
         return out.select(id_col, *names)

@@ -20,12 +20,27 @@ def _expand(text: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda m: _expand(_read(f"_{m.group(1)}.sql")).strip(), text)
 
 
-@cache
-def reference_sql() -> dict[str, str]:
-    """Job name to DuckDB SQL."""
+def _collect(suffix: str) -> dict[str, str]:
     folder = resources.files("probelake.plans").joinpath("sql")
     out = {}
     for entry in sorted(folder.iterdir(), key=lambda p: p.name):
-        if entry.name.endswith(".sql") and not entry.name.startswith("_"):
-            out[entry.name[: -len(".sql")]] = _expand(entry.read_text(encoding="utf-8"))
+        name = entry.name
+        if name.startswith("_") or not name.endswith(suffix):
+            continue
+        stem = name[: -len(suffix)]
+        if "." in stem:
+            continue
+        out[stem] = _expand(entry.read_text(encoding="utf-8"))
     return out
+
+
+@cache
+def reference_sql() -> dict[str, str]:
+    """Job name to DuckDB SQL returning exactly the job's columns."""
+    return _collect(".sql")
+
+
+@cache
+def flat_reference_sql() -> dict[str, str]:
+    """Job name to DuckDB SQL over the job's output with nested columns flattened (``a.b`` as ``a_b``)."""
+    return _collect(".flat.sql")
