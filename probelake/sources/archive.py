@@ -109,9 +109,13 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
-    uri_base = _qualified_prefix(raw, base)
+    # Paths come back fully qualified (``file:/...``, ``s3a://bucket/...``); cut at the root's path.
+    from urllib.parse import unquote, urlsplit
+
+    root_path = unquote(urlsplit(base).path) or base
+    start = F.instr(F.col("path"), F.lit(root_path)) + F.lit(len(root_path))
     return raw.select(
-        F.expr(f"substring(path, {len(uri_base) + 1})").alias("key"),
+        F.col("path").substr(start, F.lit(1 << 30)).alias("key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     ).where(F.col("key").startswith(prefix))
@@ -121,14 +125,6 @@ def _escape_glob(text: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", text)
 
 
-def _qualified_prefix(raw: DataFrame, base: str) -> str:
-    """The fully-qualified form of ``base`` as the file source spells paths (``file:/...``)."""
-    spark = raw.sparkSession
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(base)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(jvm_path).toString().rstrip("/") + "/"
-
-
 def _split_lines(data: bytes) -> list[bytes]:
     """Split on LF, CR and CRLF only (never on U+2028); a final line break ends the last line."""
     parts = re.split(rb"\r\n|\r|\n", data)
@@ -137,6 +133,19 @@ def _split_lines(data: bytes) -> list[bytes]:
     return parts
 
 
+def _filesystem(root: str):
+    """A pyarrow file system and base path for a root URI or plain local path."""
+    from urllib.parse import quote, unquote, urlsplit
+
+    import pyarrow.fs as pafs
+
+    parts = urlsplit(root)
+    if parts.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), unquote(parts.path) if parts.scheme else root
+    fs, path = pafs.FileSystem.from_uri(quote(root, safe=":/@"))
+    return fs, unquote(path)
+
+
 def read_object_files(keys: DataFrame, root: str, partitions: int | None = None, batch_lines: int = 10_000) -> DataFrame:
     """Open each object of a key table on the executors and emit ``(key, line_no, line)``.
 
@@ -150,7 +159,7 @@ def read_object_files(keys: DataFrame, root: str, partitions: int | None = None,
         import pyarrow as pa
         import pyarrow.fs as pafs
 
-        fs, path = pafs.FileSystem.from_uri(base)
+        fs, path = _filesystem(base)
         for batch in batches:
             for key in batch.column("key").to_pylist():
                 with fs.open_input_stream(f"{path}/{key}") as f:

@@ -8,8 +8,9 @@ from compare import assert_same_rows
 from conftest import folder
 from probelake.plans import archive_jobs, counting, line_jobs, manifest_jobs, measurement_jobs, report_jobs, tor_jobs
 from probelake.plans.oracle import reference_sql
+from probelake.streaming import jobs as stream_jobs
 
-MODULES = (archive_jobs, counting, line_jobs, manifest_jobs, measurement_jobs, report_jobs, tor_jobs)
+MODULES = (archive_jobs, counting, line_jobs, manifest_jobs, measurement_jobs, report_jobs, tor_jobs, stream_jobs)
 
 
 def job(name: str):
