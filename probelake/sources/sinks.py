@@ -16,7 +16,7 @@ def write_key_manifests(keys: DataFrame, path: str, mode: str = "overwrite") ->
     """
     (
         keys.select("key", "shard")
-        .sortWithinPartitions("shard")
+        .hint("rebalance", "shard")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("shard")
@@ -44,11 +44,12 @@ def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
     """Write Parquet partitioned by ``partition_by``; a rerun replaces only the partitions it writes.
 
-    Rows are not shuffled by partition value (a hot value would land in one task); each task
-    sorts its own rows by the partition columns and writes one file per value it holds.
+    Rows are rebalanced on the partition columns: adaptive execution groups each value's rows
+    into few tasks (few files per folder) and splits a hot value over several tasks, so one
+    large partition value never lands whole in one task.
     """
     (
-        df.sortWithinPartitions(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
