@@ -30,6 +30,7 @@ from probelake.functions.keys import (
 )
 from probelake.operators.components import connected_components
 from probelake.schemas import ARCHIVE_ROOT
+from probelake.sources.archive import restrict_to_objects
 
 TEST_NAME_ONLY = T.StructType([T.StructField("test_name", T.StringType())])
 BUCKET_DATE_ONLY = T.StructType([T.StructField("bucket_date", T.DateType())])
@@ -93,7 +94,7 @@ def key_filter_false_positives(
     rows = parse_lines(content.where(selected), TEST_NAME_ONLY, keep=["object_key"])
     unwanted = rows.where(~F.coalesce(F.col("test_name").isin(names) if names else F.lit(False), F.lit(False)))
     per_obj = unwanted.groupBy("object_key", F.col("test_name").alias("row_test")).agg(F.count(F.lit(1)).alias("_n"))
-    listed = per_obj.join(_listed_objects(listing, key_names_wanted_test("key", names, root)), "object_key", "left_semi")
+    listed = restrict_to_objects(per_obj, _listed_objects(listing, key_names_wanted_test("key", names, root)))
     return (
         listed.select(key_test_segment(file_name("object_key")).alias("key_test"), "row_test", "_n")
         .groupBy("key_test", "row_test")
@@ -114,7 +115,7 @@ def wanted_rows_in_unmatched_files(
     listed_rejected = _listed_objects(
         listing, under_root("key", root) & ~names_any_substring(relative_key("key", root), names)
     )
-    return per_obj.join(listed_rejected, "object_key", "left_semi")
+    return restrict_to_objects(per_obj, listed_rejected)
 
 
 def bucket_date_key_mismatch(content: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:

@@ -3,7 +3,7 @@
 Plan shape, chosen for very large archives: the key filter runs on the content's
 ``object_key`` inside the Parquet scan (prefix and substring predicates are pushed down),
 lines are parsed and counted per object with map-side partial aggregation, and only those
-per-object counts are semi-joined with the filtered listing. Lines never cross a shuffle,
+per-object counts are joined with the distinct filtered listing keys. Lines never cross a shuffle,
 so an object holding a large share of all lines costs one row in the exchange.
 """
 
@@ -21,7 +21,7 @@ from probelake.operators.reports import head_report
 from probelake.plans.common import Warehouse
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA
 from probelake.session import run_dir
-from probelake.sources.archive import list_objects
+from probelake.sources.archive import list_objects, restrict_to_objects
 from probelake.sources.scans import parse_measurements
 
 COUNT_PREFIX = "autoclaved/jsonl/2024-"
@@ -47,7 +47,7 @@ def count_wanted_in(listing: DataFrame, content: DataFrame, names: Sequence[str]
     keys = selected_keys(listing, prefix, names, root).select(F.col("key").alias("object_key"))
     cond = F.col("object_key").startswith(prefix) & key_names_wanted_test("object_key", names, root)
     per_obj = wanted_rows_per_object(content, names, groups, cond)
-    return per_obj.join(keys, "object_key", "left_semi")
+    return restrict_to_objects(per_obj, keys)
 
 
 def count_wanted_measurements(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,17 @@ def read_object_lines(keys: DataFrame, listing: DataFrame, content: DataFrame) -
     )
 
 
+def restrict_to_objects(per_object: DataFrame, keys: DataFrame, key_col: str = "object_key") -> DataFrame:
+    """Keep rows of a per-object aggregate whose object is in ``keys`` (a one-column key table).
+
+    An inner join with the distinct keys rather than a semi-join: the optimizer would push a
+    semi-join below the aggregation and join raw rows, while this keeps the join on the
+    already reduced per-object rows.
+    """
+    distinct = keys.select(F.col(keys.columns[0]).alias(key_col)).distinct()
+    return per_object.join(distinct, key_col)
+
+
 def listed_content(listing_keys: DataFrame, content: DataFrame) -> DataFrame:
     """Content rows of the objects in a key table, each object once (semi-join)."""
     return content.join(listing_keys.select(F.col("key").alias("object_key")).distinct(), "object_key", "left_semi")
