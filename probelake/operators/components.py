@@ -1,10 +1,13 @@
 """Connected components of objects linked by shared measurement ids.
 
 Minimum-label propagation over the bipartite (object, id) graph: every round each id takes
-the smallest label of its objects and each object the smallest label of its ids. Rounds
-repeat until no label changes, so the result is exact whatever the graph's diameter. Each
-round's labels are checkpointed to the shared checkpoint folder, which cuts the lineage and
-lets a lost executor's work be recomputed from the last round only.
+the smallest label of its objects and each object the smallest label of its ids, then every
+object jumps to the label of its label (labels are objects of the same component), which
+shortens long chains geometrically. Rounds repeat until no label changes, so the result is
+exact whatever the graph's shape. Each round's labels are checkpointed to the shared
+checkpoint folder, which cuts the lineage and lets a lost executor's work be recomputed
+from the last round only. All steps are joins and partial aggregations; no component is
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -28,13 +31,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         per_link = pairs.join(labels, "node").groupBy("link").agg(F.min("label").alias("_m"))
         per_node = pairs.join(per_link, "link").groupBy("node").agg(F.min("_m").alias("_m"))
+        hop = labels.join(per_node, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
+        )
+        parents = hop.select(F.col("node").alias("_pn"), F.col("label").alias("_pl"))
         updated = (
-            labels.join(per_node, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("_m"), F.col("label"))).alias("label"),
-                F.col("label").alias("_old"),
-            )
+            hop.join(parents, hop["label"] == parents["_pn"], "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"), "_old")
             .checkpoint()
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()

@@ -38,16 +38,27 @@ BUCKET_DATE_ONLY = T.StructType([T.StructField("bucket_date", T.DateType())])
 
 def parse_error_summary(content: DataFrame) -> DataFrame:
     """Per object: lines, blank, invalid JSON, array and empty-document lines, and rows a tolerant parse yields."""
+    # Each line is parsed once into a variant; the checks below read that value.
     blank = is_blank("line")
-    valid = ~blank & is_valid_json("line")
-    alen = array_length("line")
-    rows_out = F.when(blank, F.lit(0)).when(valid & alen.isNotNull(), alen).otherwise(F.lit(1))
-    return content.groupBy("object_key").agg(
+    per_line = content.select(
+        "object_key",
+        blank.alias("_blank"),
+        F.when(~blank, json_value("line")).alias("_v"),
+    ).select(
+        "object_key",
+        "_blank",
+        F.col("_v").isNotNull().alias("_valid"),
+        F.size(F.try_variant_get("_v", "$", "array<variant>")).alias("_alen"),
+        (F.is_variant_null("_v") | (F.schema_of_variant("_v") == F.lit("OBJECT<>"))).alias("_empty"),
+    )
+    is_array = F.col("_valid") & (F.col("_alen") >= 0)
+    rows_out = F.when(F.col("_blank"), F.lit(0)).when(is_array, F.col("_alen")).otherwise(F.lit(1))
+    return per_line.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_if(blank).alias("blank_lines"),
-        F.count_if(~blank & ~valid).alias("invalid_lines"),
-        F.count_if(valid & alen.isNotNull()).alias("array_lines"),
-        F.count_if(valid & is_empty_doc("line")).alias("empty_docs"),
+        F.count_if(F.col("_blank")).alias("blank_lines"),
+        F.count_if(~F.col("_blank") & ~F.col("_valid")).alias("invalid_lines"),
+        F.count_if(is_array).alias("array_lines"),
+        F.count_if(F.col("_valid") & F.col("_empty")).alias("empty_docs"),
         F.sum(rows_out).cast("bigint").alias("rows_out"),
     )
 
@@ -59,9 +70,13 @@ def line_verdicts(content: DataFrame) -> DataFrame:
     objects), ``bad_id`` and ``bad_test_name`` (a record lacks a non-empty string member).
     Blank lines and empty arrays are skipped, not bad; they get ``skip`` set.
     """
-    v = json_value("line")
-    elems = F.when(variant_is_object(v), F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
     blank = is_blank("line")
+    parsed = content.withColumn("_blank", blank).withColumn("_v", F.when(~F.col("_blank"), json_value("line")))
+    v = F.col("_v")
+    parsed = parsed.withColumn(
+        "_elems", F.when(variant_is_object(v), F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
+    )
+    elems = F.col("_elems")
     empty_array = v.isNotNull() & (F.size(elems) == 0)
     reason = (
         F.when(v.isNull(), F.lit("invalid_json"))
@@ -69,8 +84,10 @@ def line_verdicts(content: DataFrame) -> DataFrame:
         .when(F.exists(elems, lambda e: ~member_is_nonempty_string(e, "id")), F.lit("bad_id"))
         .when(F.exists(elems, lambda e: ~member_is_nonempty_string(e, "test_name")), F.lit("bad_test_name"))
     )
-    skip = blank | empty_array
-    return content.withColumn("skip", skip).withColumn("reason", F.when(~F.col("skip"), reason))
+    judged = parsed.withColumn("skip", F.col("_blank") | empty_array).withColumn(
+        "reason", F.when(~F.col("skip"), reason)
+    )
+    return judged.drop("_blank", "_v", "_elems")
 
 
 def quarantine_split(content: DataFrame) -> tuple[DataFrame, DataFrame]:

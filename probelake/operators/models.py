@@ -52,15 +52,16 @@ def failure_examples(m: DataFrame, holdout_percent: int = 20) -> DataFrame:
     )
 
 
-def failure_pipeline(features: Sequence[str] = FAILURE_FEATURES, reg: float = 0.01) -> Pipeline:
-    """One-hot categorical features feeding an L2-regularised logistic regression."""
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in features]
+def feature_pipeline(features: Sequence[str] = FAILURE_FEATURES) -> Pipeline:
+    """Index and one-hot encode the categorical features into one ``features`` vector."""
+    idx = StringIndexer(
+        inputCols=list(features), outputCols=[f"{c}_idx" for c in features], handleInvalid="keep"
+    )
     enc = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in features], outputCols=[f"{c}_vec" for c in features], handleInvalid="keep"
     )
     vec = VectorAssembler(inputCols=[f"{c}_vec" for c in features], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg)
-    return Pipeline(stages=[*idx, enc, vec, lr])
+    return Pipeline(stages=[idx, enc, vec])
 
 
 REG_GRID = (0.01, 0.1, 1.0)
@@ -71,15 +72,21 @@ def train_failure_model(examples: DataFrame, reg_grid: Sequence[float] = REG_GRI
 
     Many networks and versions are rare, so a weakly regularised model can fit noise; the
     validation split picks the strength that generalises, then the model is refit on all
-    training rows.
+    training rows. Features are encoded once and cached; only the regression is tuned, with
+    the candidate fits running in parallel.
     """
-    pipeline = failure_pipeline()
-    lr = pipeline.getStages()[-1]
+    train = examples.where(F.col("split") == F.lit("train"))
+    encoder = feature_pipeline().fit(train)
+    encoded = encoder.transform(train).select("features", "label").cache()
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-    tvs = TrainValidationSplit(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75,
-                               seed=seed)
-    return tvs.fit(examples.where(F.col("split") == F.lit("train"))).bestModel
+    tvs = TrainValidationSplit(
+        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=seed, parallelism=len(grid)
+    )
+    best = tvs.fit(encoded).bestModel
+    encoded.unpersist()
+    return PipelineModel(stages=[*encoder.stages, best])
 
 
 def score_failures(model: PipelineModel, examples: DataFrame) -> DataFrame:

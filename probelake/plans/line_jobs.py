@@ -44,14 +44,14 @@ def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Set aside lines that cannot yield a usable measurement, with the first failed rule.
 
-    Bad lines (with text and reason) and the good lines are written under the run folder;
-    the returned table lists the bad lines.
+    Bad lines (with text and reason) are written to a quarantine folder under the run folder;
+    the returned table lists them. The good lines are what
+    :func:`probelake.operators.line_stats.quarantine_split` passes on to loading.
     """
     wh = Warehouse(spark, folder)
-    bad, good = line_stats.quarantine_split(wh.lines)
+    bad, _good = line_stats.quarantine_split(wh.lines)
     out = run_dir(spark, "quarantine_bad_lines")
     bad.select("object_key", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
-    good.write.mode("overwrite").parquet(f"{out}/good")
     return spark.read.parquet(f"{out}/quarantine").select("object_key", "line_no", "reason")
 
 
