@@ -4,7 +4,7 @@ Parsing follows Spark's permissive JSON reader: blank lines give no row, a top-l
 gives one row per element, unparsable text, ``null`` and ``{}`` give one all-NULL row, a
 member of the wrong type is NULL alone, and non-string JSON in a string field keeps its JSON
 text. Timestamps accept ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SSZ`` and epoch seconds,
-read in UTC whatever the session time zone.
+read in UTC whatever the session time zone; dates must be exactly ``YYYY-MM-DD``.
 
 ``from_json`` with an array-of-struct schema wraps a single object into a one-element array,
 so one expression covers objects and arrays; a failed parse is replaced by one NULL record.
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Reader options: read zone-less timestamps as UTC.
-JSON_OPTIONS = {"timeZone": "UTC"}
+# Reader options: zone-less timestamps are UTC; dates must be exactly year-month-day
+# (without a pattern the reader also takes "2020-5-8", "2020-05-28T01:00" or "20200528").
+JSON_OPTIONS = {"timeZone": "UTC", "dateFormat": "yyyy-MM-dd"}
 
 # Characters the JSON grammar treats as white space.
 BLANK_PATTERN = r"^[ \t\r\n]*$"

@@ -8,6 +8,7 @@ f AS (
 SELECT json_extract_string(ann, '$.platform') AS annotations_platform,
        json_extract_string(rec, '$.backend_version') AS backend_version,
        CASE WHEN json_type(rec, '$.bucket_date') = 'VARCHAR'
+                 AND regexp_full_match(json_extract_string(rec, '$.bucket_date'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
             THEN try_strptime(json_extract_string(rec, '$.bucket_date'), '%Y-%m-%d')::DATE END AS bucket_date,
        json_extract_string(rec, '$.data_format_version') AS data_format_version,
        json_extract_string(rec, '$.id') AS id,
