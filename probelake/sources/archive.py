@@ -136,12 +136,33 @@ def _escape_glob(text: str) -> str:
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", text)
 
 
-def _split_lines(data: bytes) -> list[bytes]:
-    """Split on LF, CR and CRLF only (never on U+2028); a final line break ends the last line."""
-    parts = re.split(rb"\r\n|\r|\n", data)
-    if parts and parts[-1] == b"":
-        parts.pop()
-    return parts
+_LINE_BREAK = re.compile(rb"\r\n|\r|\n")
+
+
+def iter_lines(stream, chunk_bytes: int = 8 << 20) -> Iterator[bytes]:
+    """Lines of a byte stream split on LF, CR and CRLF only (never on U+2028), read in chunks.
+
+    A final line break ends the last line rather than starting an empty one. Memory stays
+    bounded by the chunk size plus the longest line, whatever the object size.
+    """
+    carry = b""
+    while True:
+        chunk = stream.read(chunk_bytes)
+        if not chunk:
+            break
+        data = carry + chunk
+        # A CR at the very end may be the first half of a CRLF split across chunks.
+        hold_cr = data.endswith(b"\r")
+        if hold_cr:
+            data = data[:-1]
+        parts = _LINE_BREAK.split(data)
+        carry = parts.pop() + (b"\r" if hold_cr else b"")
+        yield from parts
+    if carry.endswith(b"\r"):
+        carry = carry[:-1]
+        yield carry
+    elif carry:
+        yield carry
 
 
 def _filesystem(root: str):
@@ -161,32 +182,39 @@ def read_object_files(keys: DataFrame, root: str, partitions: int | None = None,
     """Open each object of a key table on the executors and emit ``(key, line_no, line)``.
 
     Keys are spread over ``partitions`` tasks; each task holds one file-system handle and
-    emits Arrow batches of at most ``batch_lines`` lines. A missing object fails the task,
-    and so the job. Text is decoded as UTF-8.
+    emits Arrow batches of at most ``batch_lines`` lines, reading each object in bounded
+    chunks, so a very large object streams through without being held in memory. A missing
+    object fails the task, and so the job. Text is decoded as UTF-8.
     """
     base = root.rstrip("/")
 
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
-        import pyarrow.fs as pafs
 
         fs, path = _filesystem(base)
+
+        def emit(key: str, first: int, chunk: list[bytes]):
+            return pa.RecordBatch.from_pydict(
+                {
+                    "key": [key] * len(chunk),
+                    "line_no": pa.array(range(first, first + len(chunk)), pa.int32()),
+                    "line": [c.decode("utf-8") for c in chunk],
+                }
+            )
+
         for batch in batches:
             for key in batch.column("key").to_pylist():
                 with fs.open_input_stream(f"{path}/{key}") as f:
-                    data = f.read()
-                lines = _split_lines(data)
-                for start in range(0, len(lines), batch_lines) or [0]:
-                    chunk = lines[start : start + batch_lines]
-                    if not chunk:
-                        continue
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "key": [key] * len(chunk),
-                            "line_no": pa.array(range(start + 1, start + 1 + len(chunk)), pa.int32()),
-                            "line": [c.decode("utf-8") for c in chunk],
-                        }
-                    )
+                    chunk: list[bytes] = []
+                    first = 1
+                    for line in iter_lines(f):
+                        chunk.append(line)
+                        if len(chunk) == batch_lines:
+                            yield emit(key, first, chunk)
+                            first += len(chunk)
+                            chunk = []
+                    if chunk:
+                        yield emit(key, first, chunk)
 
     src = keys.select("key")
     if partitions:

@@ -118,3 +118,16 @@ def test_file_archive_listing_and_reading_match_tables(spark, tmp_path):
     with pytest.raises(Exception):
         read_object_files(missing, f"file://{root}").collect()
     assert listing.where(F.col("size_bytes") == 0).count() == 0
+
+
+@pytest.mark.parametrize("chunk", [1, 2, 3, 7, 1 << 20])
+def test_line_splitting_across_chunks(chunk):
+    import io
+
+    from probelake.sources.archive import iter_lines
+
+    text = 'a\r\nb\rc\n\n{"x":" "}\r\nlast'.encode("utf-8")
+    assert list(iter_lines(io.BytesIO(text), chunk)) == [b"a", b"b", b"c", b"", '{"x":" "}'.encode("utf-8"), b"last"]
+    assert list(iter_lines(io.BytesIO(b"x\r\n"), chunk)) == [b"x"]
+    assert list(iter_lines(io.BytesIO(b"x\r"), chunk)) == [b"x"]
+    assert list(iter_lines(io.BytesIO(b""), chunk)) == []
