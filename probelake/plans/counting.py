@@ -21,8 +21,8 @@ from probelake.operators.reports import head_report
 from probelake.plans.common import Warehouse
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA
 from probelake.session import run_dir
-from probelake.sources.archive import list_objects, restrict_to_objects
-from probelake.sources.scans import parse_measurements
+from probelake.sources.archive import glob_escape, list_objects, restrict_to_objects
+from probelake.sources.scans import parse_measurements, scan_files
 
 COUNT_PREFIX = "autoclaved/jsonl/2024-"
 
@@ -85,3 +85,15 @@ def manifest_driven_count(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("_listed").isNull()).alias("keys_missing"),
         F.coalesce(F.sum(F.when(F.col("_listed").isNotNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("row_count"),
     )
+
+
+def count_wanted_files(spark: SparkSession, store_root: str, prefix: str, names: Sequence[str],
+                       root: str = ARCHIVE_ROOT) -> DataFrame:
+    """The count job on an archive kept as files: JSON scan of ``prefix*``, key filter, test filter, count.
+
+    The key filter runs on each file's metadata path, so files whose key names no wanted
+    test are never opened; the result is one row ``row_count``.
+    """
+    rows = scan_files(spark, store_root, glob_escape(prefix) + "*", BASE_SCHEMA)
+    kept = filter_tests(rows.where(key_names_wanted_test("object_key", names, root)), names)
+    return kept.agg(F.count(F.lit(1)).alias("row_count"))

@@ -113,7 +113,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """
     base = root.rstrip("/") + "/"
     schema = "key string, size_bytes bigint, last_modified timestamp"
-    pattern = base + _escape_glob(prefix) + "*"
+    pattern = base + glob_escape(prefix) + "*"
     try:
         raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
     except AnalysisException as err:
@@ -132,7 +132,8 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     ).where(F.col("key").startswith(prefix))
 
 
-def _escape_glob(text: str) -> str:
+def glob_escape(text: str) -> str:
+    """Escape Hadoop glob characters so ``text`` matches itself."""
     return re.sub(r"([\[\]{}*?\\])", r"\\\1", text)
 
 

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from probelake.functions.json_lines import is_blank, parse_lines
+from probelake.functions.json_lines import JSON_OPTIONS, is_blank, parse_lines
 from probelake.functions.keys import glob_to_regex
 from probelake.schemas import BASE_SCHEMA, VANILLA_TOR_SCHEMA
 from probelake.sources.archive import listed_content
@@ -72,3 +72,27 @@ def scan_inferred(lines: DataFrame, staging_path: str, line_col: str = "line") -
     lines.where(~is_blank(line_col)).select(F.col(line_col).alias("value")).write.mode("overwrite").text(staging_path)
     spark = lines.sparkSession
     return spark.read.option("timeZone", "UTC").json(staging_path)
+
+
+def key_of_file(file_path: str | Column, store_root: str) -> Column:
+    """Object key of a file under ``store_root`` from the file source's percent-encoded path."""
+    from urllib.parse import unquote, urlsplit
+
+    root_path = unquote(urlsplit(store_root).path or store_root).rstrip("/") + "/"
+    path = F.col(file_path) if isinstance(file_path, str) else file_path
+    # "+" is literal in paths; protect it from form decoding.
+    decoded = F.try_url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    start = F.instr(decoded, F.lit(root_path)) + F.lit(len(root_path))
+    return decoded.substr(start, F.lit(1 << 30))
+
+
+def scan_files(spark, store_root: str, pattern: str, schema: T.StructType = BASE_SCHEMA) -> DataFrame:
+    """Measurements of the files under ``store_root`` matching the path glob ``pattern``, with their key.
+
+    Spark's JSON reader parses the files (same tolerance as :func:`parse_measurements`);
+    ``object_key`` is derived from the file's metadata path, so filters on it prune files
+    before they are opened.
+    """
+    base = store_root.rstrip("/")
+    df = spark.read.schema(schema).options(**JSON_OPTIONS).json(f"{base}/{pattern}")
+    return df.select(key_of_file(F.col("_metadata.file_path"), base).alias("object_key"), *schema.fieldNames())
