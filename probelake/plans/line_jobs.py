@@ -166,16 +166,16 @@ def upsert_lines(
         "overwrite"
     ).parquet(quarantine_path)
     good = parsed.where(F.col("id").isNotNull())
+    # Object key breaks ties between objects uploaded at the same instant.
     order = F.struct(
         F.coalesce(F.unix_micros("last_modified"), F.lit(-(1 << 62))),
         F.col("line_no"),
         F.col("element"),
+        F.col("object_key"),
     )
     best_parsed = good.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in meas_cols if c != "id"]), order).alias("p"))
     stored_cols = [c for c in meas_cols if c != "id"] + ["batch_id"]
-    best_stored = existing.groupBy("id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in stored_cols]), F.col("batch_id")).alias("e")
-    )
+    best_stored = latest_per_id(existing, stored_cols).select("id", F.struct(*stored_cols).alias("e"))
     next_batch = existing.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).collect()[0][0]
     both = best_parsed.join(best_stored, "id", "full_outer")
     same = F.col("p").isNotNull() & F.col("e").isNotNull() & F.col("p").eqNullSafe(
