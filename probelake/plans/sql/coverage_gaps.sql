@@ -1,10 +1,11 @@
 WITH {{wanted}},
-rows AS (
-  SELECT DISTINCT probe_cc, test_name, bucket_date FROM measurements
+present AS (
+  SELECT probe_cc, test_name, list(DISTINCT bucket_date) AS days FROM measurements
   WHERE probe_cc IS NOT NULL AND test_name IN (SELECT test_name FROM wanted)
     AND bucket_date BETWEEN DATE '2024-01-01' AND DATE '2024-02-29'
-), pairs AS (SELECT DISTINCT probe_cc, test_name FROM rows),
-days AS (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 1 DAY))::DATE AS d)
-SELECT p.probe_cc, p.test_name, days.d AS missing_day
-FROM pairs p, days
-WHERE NOT EXISTS (SELECT 1 FROM rows r WHERE r.probe_cc = p.probe_cc AND r.test_name = p.test_name AND r.bucket_date = days.d)
+  GROUP BY probe_cc, test_name
+)
+SELECT probe_cc, test_name,
+       unnest(list_filter(generate_series(DATE '2024-01-01', DATE '2024-02-29', INTERVAL 1 DAY)::DATE[],
+                          lambda d: NOT list_contains(days, d))) AS missing_day
+FROM present
