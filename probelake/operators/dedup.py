@@ -2,7 +2,7 @@
 
 Re-delivered data stores exact copies and revised versions of a measurement. The latest
 version is the row with the highest ``batch_id``, then the latest ``bucket_date``. The choice
-is an aggregation (``max_by``), not a window: partial aggregation collapses copies map-side,
+is an aggregation (a maximum over a struct), not a window: partial aggregation collapses copies map-side,
 so an id with a huge number of copies never lands whole in one task.
 """
 
@@ -32,10 +32,11 @@ def latest_per_id(
         columns = [c for c in df.columns if c != id_col]
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
     names = [c if isinstance(c, str) else None for c in columns]
-    packed = F.struct(*cols).alias("_row")
-    rank = F.struct(*[F.col(o) for o in order], packed)
-    picked = df.groupBy(id_col).agg(F.max_by(packed, rank).alias("_row"))
-    out = picked.select(id_col, "_row.*")
+    # One struct ordered by the version columns, then by the row itself: its maximum is the
+    # latest version, and the aggregation buffer holds a single copy of the row.
+    ranked = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.struct(*cols).alias("_row"))
+    picked = df.groupBy(id_col).agg(F.max(ranked).alias("_best"))
+    out = picked.select(id_col, "_best._row.*")
     if all(names):
         return out.select(id_col, *names)
     return out
