@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import folder
-from probelake.plans.counting import count_wanted_files, count_wanted_measurements
+from probelake.plans.counting import count_wanted_measurements
+from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, vanilla_tor_reports_files
+from probelake.plans import manifest_jobs, report_jobs
 from probelake.sources import tables
 from probelake.sources.archive import list_files, read_object_files
 from probelake.sources.scans import parse_measurements, scan_files
@@ -56,3 +58,24 @@ def test_file_scan_keys_round_trip(spark, tmp_path):
     back = read_object_files(listed, str(root), partitions=4)
     want = tables.measurement_lines(spark, path).join(listed.select(F.col("key").alias("object_key")), "object_key", "left_semi")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.select("object_key", "line_no", "line").collect()))
+
+
+def test_file_archive_manifests_and_reports_equal_table_jobs(spark, tmp_path):
+    path = folder("sf0.01")
+    root = tmp_path / "store"
+    written_keys = _materialise(path, root)
+    names = tables.wanted_test_names(tables.test_catalog(spark, path))
+    shards = tables.prefix_shards(spark, path)
+    # Spark's file listing leaves out empty files and hidden names, as documented.
+    empty = [k for k in written_keys if os.path.getsize(root / k) == 0]
+    written = shard_manifests_files(spark, str(root), shards, names, str(tmp_path / "manifests"))
+    hidden = F.substring_index("key", "/", -1).rlike(r"^[._]")
+    want = manifest_jobs.write_key_manifests(spark, path).where(~hidden & ~F.col("key").isin(empty))
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, want.collect()))
+    counts, runtimes = vanilla_tor_reports_files(spark, str(root), report_jobs.REPORT_DAY, str(tmp_path / "reports"))
+    assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in report_jobs.vanilla_tor_outcome_report(spark, path).collect()]
+    got = {tuple(r)[:3]: r[3] for r in runtimes.collect()}
+    exp = {tuple(r)[:3]: r[3] for r in report_jobs.vanilla_tor_runtime_report(spark, path).collect()}
+    assert got.keys() == exp.keys()
+    for k, v in exp.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
