@@ -198,3 +198,38 @@ def cross_test_reachability_pivot(m: DataFrame, tests: Sequence[str] = ("tor", "
         *[_ratio(F.col(f"_{t}_ok"), F.col(f"_{t}_known")).alias(f"{t}_rate") for t in tests],
         "known_total",
     )
+
+
+# Progress percentages at which Tor reports its bootstrap phases (conn_dir, handshake_dir,
+# loading_status, requesting_descriptors, enough_dirinfo, ap_conn, circuit_create, done).
+BOOTSTRAP_STEPS = (5, 10, 25, 45, 75, 85, 90, 100)
+
+
+def bootstrap_phase_funnel(m: DataFrame, steps: Sequence[int] = BOOTSTRAP_STEPS) -> DataFrame:
+    """Per country, the share of Vanilla Tor runs (each id once) whose bootstrap reached each phase.
+
+    Where the funnel drops shows the phase at which a network stops Tor (directory fetches,
+    relay handshakes, circuit building).
+    """
+    latest = latest_vanilla_tor(
+        m,
+        ["probe_cc", F.col("test_keys.tor_progress").alias("progress")],
+        F.col("test_keys.tor_progress").isNotNull(),
+    )
+    per = latest.groupBy("probe_cc").agg(
+        F.count(F.lit(1)).alias("runs"), *[F.count_if(F.col("progress") >= s).alias(f"_r{s}") for s in steps]
+    )
+    return per.select("probe_cc", "runs", *[(F.col(f"_r{s}") / F.col("runs")).alias(f"reached_{s}") for s in steps])
+
+
+def transport_success_by_country(m: DataFrame) -> DataFrame:
+    """Per country and pluggable transport over Tor-family tests (each id once): attempts, known, successes, rate."""
+    latest = latest_per_id(
+        filter_tests(m, TOR_FAMILY),
+        ["probe_cc", F.col("test_keys.transport_name").alias("transport"), _success().alias("success")],
+    )
+    return latest.groupBy("probe_cc", "transport").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count("success").alias("known"),
+        F.count_if(F.col("success")).alias("successes"),
+    ).withColumn("success_rate", _ratio(F.col("successes"), F.col("known")))

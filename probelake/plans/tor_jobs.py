@@ -38,3 +38,11 @@ def success_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def cross_test_reachability_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return tor_stats.cross_test_reachability_pivot(Warehouse(spark, folder).measurements)
+
+
+def bootstrap_phase_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return tor_stats.bootstrap_phase_funnel(Warehouse(spark, folder).measurements)
+
+
+def transport_success_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return tor_stats.transport_success_by_country(Warehouse(spark, folder).measurements)
