@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,8 +12,6 @@ from probelake.functions.json_lines import (
     array_length,
     id_text,
     is_blank,
-    is_empty_doc,
-    is_valid_json,
     json_value,
     member_is_nonempty_string,
     parse_lines,
@@ -36,58 +34,83 @@ TEST_NAME_ONLY = T.StructType([T.StructField("test_name", T.StringType())])
 BUCKET_DATE_ONLY = T.StructType([T.StructField("bucket_date", T.DateType())])
 
 
+# Leading characters of a valid JSON text tell its top-level kind without building it.
+_WS = r"[ \t\r\n]*"
+_STARTS_OBJECT = "^" + _WS + r"\{"
+_STARTS_ARRAY = "^" + _WS + r"\["
+_EMPTY_DOC = "^" + _WS + r"(null|\{" + _WS + r"\})" + _WS + "$"
+
+
+def _judged_lines(content: DataFrame) -> DataFrame:
+    """Content with ``_blank``, ``_v`` (the line as a variant when valid) and kind flags, one parse per line."""
+    blank = is_blank("line")
+    with_v = content.withColumn("_blank", blank).withColumn("_v", F.when(~F.col("_blank"), json_value("line")))
+    valid = F.col("_v").isNotNull()
+    return (
+        with_v.withColumn("_valid", valid)
+        .withColumn("_object", valid & F.col("line").rlike(_STARTS_OBJECT))
+        .withColumn("_array", valid & F.col("line").rlike(_STARTS_ARRAY))
+    )
+
+
 def parse_error_summary(content: DataFrame) -> DataFrame:
     """Per object: lines, blank, invalid JSON, array and empty-document lines, and rows a tolerant parse yields."""
-    # Each line is parsed once into a variant; the checks below read that value.
-    blank = is_blank("line")
-    per_line = content.select(
-        "object_key",
-        blank.alias("_blank"),
-        F.when(~blank, json_value("line")).alias("_v"),
-    ).select(
+    judged = _judged_lines(content).select(
         "object_key",
         "_blank",
-        F.col("_v").isNotNull().alias("_valid"),
-        F.size(F.try_variant_get("_v", "$", "array<variant>")).alias("_alen"),
-        (F.is_variant_null("_v") | (F.schema_of_variant("_v") == F.lit("OBJECT<>"))).alias("_empty"),
+        "_valid",
+        "_array",
+        F.when(F.col("_array"), array_length("line")).alias("_alen"),
+        (F.col("_valid") & F.col("line").rlike(_EMPTY_DOC)).alias("_empty"),
     )
-    is_array = F.col("_valid") & (F.col("_alen") >= 0)
-    rows_out = F.when(F.col("_blank"), F.lit(0)).when(is_array, F.col("_alen")).otherwise(F.lit(1))
-    return per_line.groupBy("object_key").agg(
+    rows_out = F.when(F.col("_blank"), F.lit(0)).when(F.col("_array"), F.col("_alen")).otherwise(F.lit(1))
+    return judged.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_blank")).alias("blank_lines"),
         F.count_if(~F.col("_blank") & ~F.col("_valid")).alias("invalid_lines"),
-        F.count_if(is_array).alias("array_lines"),
-        F.count_if(F.col("_valid") & F.col("_empty")).alias("empty_docs"),
+        F.count_if(F.col("_array")).alias("array_lines"),
+        F.count_if(F.col("_empty")).alias("empty_docs"),
         F.sum(rows_out).cast("bigint").alias("rows_out"),
     )
 
 
+def _verdict(v: Column, line: Column) -> Column:
+    """``struct(skip, reason)`` of one line from its variant ``v`` (NULL when not valid JSON)."""
+    valid = v.isNotNull()
+    is_object = valid & line.rlike(_STARTS_OBJECT)
+    is_array = valid & line.rlike(_STARTS_ARRAY)
+    elems = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
+
+    def records_lack(name: str) -> Column:
+        on_object = ~member_is_nonempty_string(v, name)
+        on_array = F.exists(elems, lambda e: ~member_is_nonempty_string(e, name))
+        return F.when(is_object, on_object).otherwise(on_array)
+
+    reason = (
+        F.when(~valid, F.lit("invalid_json"))
+        .when(~is_object & ~(is_array & F.forall(elems, variant_is_object)), F.lit("not_object"))
+        .when(records_lack("id"), F.lit("bad_id"))
+        .when(records_lack("test_name"), F.lit("bad_test_name"))
+    )
+    skip = is_blank(line) | (is_array & (F.size(elems) == 0))
+    return F.struct(skip.alias("skip"), F.when(~skip, reason).alias("reason"))
+
+
 def line_verdicts(content: DataFrame) -> DataFrame:
-    """Content with a ``reason`` column: NULL for good or skipped lines, else the first failed rule.
+    """Content with ``skip`` and ``reason``: the first failed rule of each line, NULL for good lines.
 
     Rules in order: ``invalid_json``, ``not_object`` (neither an object nor an array of
     objects), ``bad_id`` and ``bad_test_name`` (a record lacks a non-empty string member).
-    Blank lines and empty arrays are skipped, not bad; they get ``skip`` set.
+    Blank lines and empty arrays are skipped, not bad.
+
+    Each line is parsed once: the variant is bound to a lambda variable, and the verdict is
+    produced by a generator, so later filters on it are not pushed down (which would repeat
+    the parse inside the predicate).
     """
-    blank = is_blank("line")
-    parsed = content.withColumn("_blank", blank).withColumn("_v", F.when(~F.col("_blank"), json_value("line")))
-    v = F.col("_v")
-    parsed = parsed.withColumn(
-        "_elems", F.when(variant_is_object(v), F.array(v)).otherwise(F.try_variant_get(v, "$", "array<variant>"))
-    )
-    elems = F.col("_elems")
-    empty_array = v.isNotNull() & (F.size(elems) == 0)
-    reason = (
-        F.when(v.isNull(), F.lit("invalid_json"))
-        .when(elems.isNull() | ~F.forall(elems, variant_is_object), F.lit("not_object"))
-        .when(F.exists(elems, lambda e: ~member_is_nonempty_string(e, "id")), F.lit("bad_id"))
-        .when(F.exists(elems, lambda e: ~member_is_nonempty_string(e, "test_name")), F.lit("bad_test_name"))
-    )
-    judged = parsed.withColumn("skip", F.col("_blank") | empty_array).withColumn(
-        "reason", F.when(~F.col("skip"), reason)
-    )
-    return judged.drop("_blank", "_v", "_elems")
+    line = F.col("line")
+    parsed = F.array(F.when(~is_blank(line), json_value(line)))
+    judged = content.select("*", F.explode(F.transform(parsed, lambda v: _verdict(v, line))).alias("_j"))
+    return judged.select(*content.columns, F.col("_j.skip").alias("skip"), F.col("_j.reason").alias("reason"))
 
 
 def quarantine_split(content: DataFrame) -> tuple[DataFrame, DataFrame]:
