@@ -18,6 +18,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for a large cluster reading a very large archive (a starting point, per job):
+# many initial shuffle partitions that adaptive execution coalesces to ~256 MB each; file
+# splits of 256 MB; a RocksDB state store so streaming de-duplication state can exceed memory;
+# broadcast joins only below 64 MB measured at run time.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "probelake", **extra: str) -> SparkSession:
     """Start or reuse a session with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")

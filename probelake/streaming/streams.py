@@ -25,9 +25,13 @@ from probelake.schemas import ARCHIVE_ROOT, MEASUREMENT_SCHEMA
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = 1000
 ) -> DataFrame:
-    """A stream of the Parquet files arriving under ``path`` (optionally only names matching ``file_glob``)."""
+    """A stream of the Parquet files arriving under ``path`` (optionally only names matching ``file_glob``).
+
+    Each micro-batch takes at most ``max_files`` new files, so a backlog is worked off in
+    bounded batches rather than one huge one.
+    """
     reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
