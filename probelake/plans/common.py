@@ -23,7 +23,7 @@ class Warehouse:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return tables.measurement_lines(self.spark, self.folder)
+        return tables.measurement_lines_for_parsing(self.spark, self.folder)
 
     @cached_property
     def listing(self) -> DataFrame:

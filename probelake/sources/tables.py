@@ -23,6 +23,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the session has cores over all cores.
+
+    Parquet splits by row group, so a table written as a few large row groups reads in a few
+    tasks however many cores there are; for CPU-heavy work such as JSON parsing the rows are
+    then redistributed round-robin. A scan with at least as many splits as cores (any large
+    table) is returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def measurements(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measurements")
 
@@ -31,6 +45,11 @@ def measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measurement_lines")
 
 
+def measurement_lines_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines, spread over all cores when the table has fewer splits than cores."""
+    return spread_small_scan(measurement_lines(spark, folder))
+
+
 def archive_objects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "archive_objects")
 

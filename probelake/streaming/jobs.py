@@ -19,7 +19,7 @@ from probelake.sources.sinks import read_key_manifests
 from probelake.streaming import streams
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1000) -> DataFrame:
     """One warehouse table of ``folder`` read as a file stream."""
     schema = tables.read_table(spark, folder, name).schema
     return streams.parquet_stream(spark, folder, schema, file_glob=f"{name}.parquet", max_files=max_files)
