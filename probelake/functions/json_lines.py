@@ -70,6 +70,7 @@ def json_value(line: str | Column) -> Column:
 
 
 def is_valid_json(line: str | Column) -> Column:
+    """True when the line is one valid JSON value."""
     return json_value(line).isNotNull()
 
 
@@ -85,6 +86,7 @@ def is_empty_doc(line: str | Column) -> Column:
 
 
 def variant_is_object(v: Column) -> Column:
+    """True when a variant holds a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 

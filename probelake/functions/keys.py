@@ -79,6 +79,7 @@ def stamped_day_glob(date: str, keyword: str, root: str = ARCHIVE_ROOT) -> str:
 
 
 def matches_glob(key: str | Column, glob: str) -> Column:
+    """True when the key matches a file-name glob."""
     return _col(key).rlike(glob_to_regex(glob))
 
 

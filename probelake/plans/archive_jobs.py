@@ -38,31 +38,38 @@ def read_object_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_layout_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Layout parts of every key under the archive root, with a validity flag."""
     return archive_stats.key_layout_parse(Warehouse(spark, folder).listing)
 
 
 def object_size_by_day_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Object counts and byte totals per day folder and the test named in each key."""
     return archive_stats.object_size_by_day_test(Warehouse(spark, folder).listing)
 
 
 def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects uploaded after their folder's day, and the largest upload delay, per day folder."""
     return archive_stats.late_uploads(Warehouse(spark, folder).listing)
 
 
 def shard_volume_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects, bytes and wanted-test objects under each configured shard prefix."""
     wh = Warehouse(spark, folder)
     return archive_stats.shard_volume_summary(wh.listing, wh.shards, wh.wanted)
 
 
 def top_objects_by_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 objects with the most lines, to see skew before reading."""
     return archive_stats.top_objects_by_lines(Warehouse(spark, folder).lines, 20)
 
 
 def listing_content_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed sizes against the bytes of each object's lines, and lines of unlisted objects."""
     wh = Warehouse(spark, folder)
     return archive_stats.listing_content_reconciliation(wh.listing, wh.lines)
 
 
 def glob_missed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day folder and keyword, the files the timestamped glob skips and their lines."""
     wh = Warehouse(spark, folder)
     return archive_stats.glob_missed_files(wh.listing, wh.lines, wh.keywords)

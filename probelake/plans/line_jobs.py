@@ -38,6 +38,7 @@ def scan_vanilla_tor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Blank, invalid, array and empty lines per object, and the rows a tolerant parse yields."""
     return line_stats.parse_error_summary(Warehouse(spark, folder).lines)
 
 
@@ -56,20 +57,24 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_filter_false_positives(spark: SparkSession, folder: str) -> DataFrame:
+    """Unwanted-test rows that the loose key filter lets through, by key test and row test."""
     wh = Warehouse(spark, folder)
     return line_stats.key_filter_false_positives(wh.listing, wh.lines, wh.wanted)
 
 
 def wanted_rows_in_unmatched_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Wanted-test rows in objects whose key the key filter rejects."""
     wh = Warehouse(spark, folder)
     return line_stats.wanted_rows_in_unmatched_files(wh.listing, wh.lines, wh.wanted)
 
 
 def bucket_date_key_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed rows whose bucket date matches, differs from or lacks their object's day folder."""
     return line_stats.bucket_date_key_mismatch(Warehouse(spark, folder).lines)
 
 
 def object_share_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of objects linked, directly or transitively, by shared measurement ids."""
     return line_stats.object_share_components(Warehouse(spark, folder).lines)
 
 
@@ -211,4 +216,5 @@ def upsert_lines_into_measurements(spark: SparkSession, folder: str) -> DataFram
 
 
 def stored_schema() -> T.StructType:
+    """The stored measurement table's schema (every nested column and ``batch_id``)."""
     return STORED_MEASUREMENT_SCHEMA

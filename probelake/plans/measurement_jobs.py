@@ -18,30 +18,37 @@ SAMPLE_SEED = 20240101
 
 
 def daily_counts_by_country_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct measurements and rows per bucket date, country and test."""
     return ms.daily_counts_by_country_test(Warehouse(spark, folder).measurements)
 
 
 def hourly_measurement_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct measurements per UTC start hour and test."""
     return ms.hourly_measurement_volume(Warehouse(spark, folder).measurements)
 
 
 def measurements_per_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct measurements, start-time span and bucket days of each report."""
     return ms.measurements_per_report(Warehouse(spark, folder).measurements)
 
 
 def first_last_seen_networks(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last start time, active days, reports and measurements per network."""
     return ms.first_last_seen_networks(Warehouse(spark, folder).measurements)
 
 
 def software_version_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily share of distinct measurements by probe software name and version."""
     return ms.software_version_adoption(Warehouse(spark, folder).measurements)
 
 
 def options_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses and distinct measurements of each probe option string, per test."""
     return ms.options_usage(Warehouse(spark, folder).measurements)
 
 
 def upload_lag_by_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from start time to bucket date per test, each measurement once."""
     return ms.upload_lag_by_test(Warehouse(spark, folder).measurements)
 
 
@@ -52,10 +59,12 @@ def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_measurement_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids stored more than once, with copies, distinct versions, batches and bucket range."""
     return duplicate_id_summary(Warehouse(spark, folder).measurements)
 
 
 def report_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of each report, split at start-time gaps of more than 30 minutes."""
     return report_sessions_op(Warehouse(spark, folder).measurements, 30)
 
 

@@ -49,20 +49,24 @@ def count_measurements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_test_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored measurement rows per bucket date and test name."""
     return aggregates.daily_test_counts(Warehouse(spark, folder).measurements)
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Vanilla Tor attempts per country, platform and outcome."""
     m = vanilla_tor_rows(Warehouse(spark, folder).measurements)
     return aggregates.outcome_counts(outcome_columns(m))
 
 
 def outcome_avg_runtime(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean Vanilla Tor runtime per country, platform and outcome."""
     m = vanilla_tor_rows(Warehouse(spark, folder).measurements)
     return aggregates.outcome_avg_runtime(outcome_columns(m))
 
 
 def filter_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Base columns of the stored rows of the wanted tests."""
     wh = Warehouse(spark, folder)
     return filter_tests_op(wh.measurements, wh.wanted).select("id", "bucket_date", "probe_cc", "test_name")
 
@@ -79,6 +83,7 @@ def filter_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_vanilla_tor(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored Vanilla Tor rows as the ten-column flat report row."""
     return flatten_op(vanilla_tor_rows(Warehouse(spark, folder).measurements))
 
 

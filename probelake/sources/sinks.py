@@ -58,4 +58,5 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str], m
 
 
 def manifest_schema() -> T.StructType:
+    """The ``(shard, key)`` schema of key manifests."""
     return MANIFEST_SCHEMA

@@ -20,6 +20,7 @@ MAX_CONFIG_ROWS = 10_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table ``name`` of a warehouse folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -80,6 +81,7 @@ def wanted_test_names(catalog: DataFrame) -> list[str]:
 
 
 def glob_keywords(catalog: DataFrame) -> list[str]:
+    """File-name glob keywords of a test catalog."""
     return _bounded_values(catalog, "glob_keyword")
 
 
