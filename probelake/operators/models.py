@@ -108,7 +108,8 @@ def network_profiles(m: DataFrame, top_errors: int = 6) -> tuple[DataFrame, list
     Returns the profiles and the error texts behind ``error_share_0``, ``error_share_1``, ...
 
     The error profile uses the ``top_errors`` most frequent normalised error texts overall
-    (found with a distributed top-k); each becomes the share of the network's failures.
+    (found with a distributed top-k); each becomes the share of the network's failures, and
+    ``error_share_other`` holds the share of all remaining failures (other or missing text).
     """
     rows = filter_tests(m, TOR_FAMILY).where(F.col("probe_asn").isNotNull()).select(
         "probe_asn",
@@ -134,6 +135,8 @@ def network_profiles(m: DataFrame, top_errors: int = 6) -> tuple[DataFrame, list
         F.avg(F.log1p(F.greatest(F.col("test_runtime"), F.lit(0.0)))).alias("log_runtime"),
     ]
     aggs += [F.count_if(failed & (F.col("error") == F.lit(e))).alias(f"_err{i}") for i, e in enumerate(errors)]
+    common_error = F.col("error").isin(errors) if errors else F.lit(False)
+    aggs.append(F.count_if(failed & ~F.coalesce(common_error, F.lit(False))).alias("_err_other"))
     per = rows.groupBy("probe_asn").agg(*aggs)
 
     def share(c: str):
@@ -145,6 +148,7 @@ def network_profiles(m: DataFrame, top_errors: int = 6) -> tuple[DataFrame, list
         F.when(F.col("known") > 0, F.col("successes") / F.col("known")).otherwise(F.lit(0.0)).alias("success_rate"),
         F.coalesce(F.col("log_runtime"), F.lit(0.0)).alias("log_runtime"),
         *[share(f"_err{i}").alias(f"error_share_{i}") for i in range(len(errors))],
+        share("_err_other").alias("error_share_other"),
     ), errors
 
 

@@ -22,5 +22,5 @@ def tor_failure_model(spark: SparkSession, folder: str) -> DataFrame:
 def network_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster networks by Tor-family success rate, runtime and error profile with k-means."""
     profiles, errors = models.network_profiles(Warehouse(spark, folder).measurements)
-    features = ["success_rate", "log_runtime", *[f"error_share_{i}" for i in range(len(errors))]]
+    features = ["success_rate", "log_runtime", *[f"error_share_{i}" for i in range(len(errors))], "error_share_other"]
     return models.cluster_networks(profiles, features, k=4)
