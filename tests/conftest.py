@@ -23,7 +23,7 @@ def folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "probelake-tests", **{"spark.sql.shuffle.partitions": "8"})
+    session = build_session("local[*]", "probelake-tests", **{"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="probelake-tests-"))
