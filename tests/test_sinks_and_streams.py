@@ -184,3 +184,30 @@ def test_key_manifest_stream_writes_each_key_once(spark, landing, tmp_path):
     streams.key_manifest_stream(src(), ["tor", "psiphon"], out, ck)
     got = sorted(tuple(r) for r in read_key_manifests(spark, out).collect())
     assert got == [("2024-01-0", k1), ("2024-02-1", k2)]
+
+
+def test_watermark_drops_rows_later_than_two_days(spark, landing, tmp_path):
+    schema = "measurement_start_time timestamp, probe_cc string, test_name string"
+    t0 = dt.datetime(2024, 1, 10, 12, 0)
+
+    def src():
+        return streams.parquet_stream(spark, landing + "/*", spark.createDataFrame([], schema).schema, max_files=1)
+
+    out, ck = str(tmp_path / "windows"), str(tmp_path / "ck")
+    # Made-up arrivals: on time, then the clock jumps five days, then a row three days late
+    # (dropped) and one a day late (kept), then a far-future row that closes every window.
+    batches = [
+        [(t0, "DE", "tor"), (t0 + dt.timedelta(minutes=10), "DE", "tor")],
+        [(t0 + dt.timedelta(days=5), "DE", "tor")],
+        [(t0 + dt.timedelta(days=2), "DE", "tor"), (t0 + dt.timedelta(days=4), "DE", "tor")],
+        [(t0 + dt.timedelta(days=30), "DE", "tor")],
+    ]
+    for i, rows in enumerate(batches):
+        _write_batch(spark, landing, f"b{i}", rows, schema)
+        streams.windowed_counts(src(), "measurement_start_time", ["probe_cc", "test_name"], out, ck)
+    got = {r["window_start"]: r["count"] for r in spark.read.parquet(out).collect()}
+    assert got == {
+        dt.datetime(2024, 1, 10, 12): 2,
+        dt.datetime(2024, 1, 14, 12): 1,
+        dt.datetime(2024, 1, 15, 12): 1,
+    }
