@@ -179,3 +179,21 @@ def object_share_components(content: DataFrame) -> DataFrame:
     )
     out = connected_components(nodes, edges)
     return out.select(F.col("node").alias("object_key"), "component", "component_size")
+
+
+def repeated_lines(content: DataFrame) -> DataFrame:
+    """Non-blank lines stored more than once verbatim, within one object or across objects.
+
+    Lines are grouped by their SHA-256 digest (32 bytes per key in the shuffle instead of the
+    whole text), with copies, distinct objects and the first object by key.
+    """
+    hashed = content.where(~is_blank("line")).select(
+        F.sha2("line", 256).alias("line_sha256"), F.octet_length("line").alias("_bytes"), "object_key"
+    )
+    per_line = hashed.groupBy("line_sha256").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count_distinct("object_key").alias("objects"),
+        F.min("object_key").alias("first_object"),
+        F.max("_bytes").alias("line_bytes"),
+    )
+    return per_line.where(F.col("copies") > 1)

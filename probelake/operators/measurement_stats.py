@@ -113,3 +113,25 @@ def coverage_gaps(m: DataFrame, test_names: Iterable[str], start: str, end: str)
     return present.select(
         "probe_cc", "test_name", F.explode(F.array_except(period, F.col("_days"))).alias("missing_day")
     )
+
+
+# The address probes write in place of their own (the scrubbed value).
+SCRUBBED_PROBE_IP = "127.0.0.1"
+
+
+def probe_ip_exposure(m: DataFrame) -> DataFrame:
+    """Per probe software name and version: measurements that carry a real probe address.
+
+    A stored address other than the scrubbed placeholder (NULL aside) would publish the
+    volunteer's IP; the counts are of distinct ids, with the countries they come from.
+    """
+    exposed = F.col("probe_ip").isNotNull() & (F.col("probe_ip") != F.lit(SCRUBBED_PROBE_IP))
+    rows = m.select("software_name", "software_version", "id", "probe_cc", exposed.alias("_exposed"))
+    out = rows.groupBy("software_name", "software_version").agg(
+        F.count_distinct("id").alias("measurements"),
+        F.count_distinct(F.when(F.col("_exposed"), F.col("id"))).alias("exposed"),
+        F.count_distinct(F.when(F.col("_exposed"), F.col("probe_cc"))).alias("exposed_countries"),
+    )
+    return out.withColumn(
+        "exposed_share", F.when(F.col("measurements") > 0, F.col("exposed") / F.col("measurements"))
+    )

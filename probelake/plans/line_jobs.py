@@ -218,3 +218,8 @@ def upsert_lines_into_measurements(spark: SparkSession, folder: str) -> DataFram
 def stored_schema() -> T.StructType:
     """The stored measurement table's schema (every nested column and ``batch_id``)."""
     return STORED_MEASUREMENT_SCHEMA
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-zone lines stored more than once verbatim, with copies and objects."""
+    return line_stats.repeated_lines(Warehouse(spark, folder).lines)

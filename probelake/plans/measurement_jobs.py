@@ -102,3 +102,8 @@ def sample_per_test(spark: SparkSession, folder: str) -> DataFrame:
     """A Bernoulli 1% sample: every row kept independently, so each test is sampled at the same rate."""
     m = Warehouse(spark, folder).measurements
     return m.where(F.rand(SAMPLE_SEED) < F.lit(SAMPLE_FRACTION)).select("id", "test_name", "bucket_date")
+
+
+def probe_ip_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements carrying a real probe address, per probe software name and version."""
+    return ms.probe_ip_exposure(Warehouse(spark, folder).measurements)
