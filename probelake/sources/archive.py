@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -221,3 +221,37 @@ def read_object_files(keys: DataFrame, root: str, partitions: int | None = None,
     if partitions:
         src = src.repartition(partitions)
     return src.mapInArrow(read, CONTENT_SCHEMA)
+
+
+def read_text_lines(spark: SparkSession, store_root: str, pattern: str, line_numbers: bool = True) -> DataFrame:
+    """``(key, line_no, line)`` of the files matching ``pattern`` under ``store_root``, split by block.
+
+    Spark's text source splits large files into blocks read by different tasks (lines are
+    split on LF, CR and CRLF), so one huge object does not serialise the read. Line numbers
+    come from a small per-block table: each block's line count and first row position give
+    the block's offset within its file, and a row's number is the offset plus its place in
+    the block. The blocks table has one row per block and is joined back on (key, block).
+    """
+    from probelake.sources.scans import key_of_file
+
+    base = store_root.rstrip("/")
+    raw = spark.read.text(f"{base}/{pattern}").select(
+        key_of_file(F.col("_metadata.file_path"), base).alias("key"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"),
+    )
+    if not line_numbers:
+        return raw.select("key", F.lit(None).cast("int").alias("line_no"), "line")
+    # Positions must be the same in both uses of the scan, so the rows are checkpointed once.
+    from probelake.session import work_dir
+
+    work_dir(spark)
+    raw = raw.checkpoint()
+    blocks = raw.groupBy("key", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    per_file = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("key", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"))
+    numbered = raw.join(offsets, ["key", "_block"])
+    return numbered.select(
+        "key", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
+    )

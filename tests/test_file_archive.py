@@ -12,7 +12,7 @@ from probelake.plans.counting import count_wanted_measurements
 from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, vanilla_tor_reports_files
 from probelake.plans import manifest_jobs, report_jobs
 from probelake.sources import tables
-from probelake.sources.archive import list_files, read_object_files
+from probelake.sources.archive import list_files, read_object_files, read_text_lines
 from probelake.sources.scans import parse_measurements, scan_files
 
 
@@ -79,3 +79,21 @@ def test_file_archive_manifests_and_reports_equal_table_jobs(spark, tmp_path):
     assert got.keys() == exp.keys()
     for k, v in exp.items():
         assert (v is None and got[k] is None) or abs(got[k] - v) <= 1e-9 * max(1.0, abs(v))
+
+
+def test_block_split_text_read_numbers_lines_like_the_table(spark, tmp_path):
+    path = folder("odd")
+    root = tmp_path / "store"
+    _materialise(path, root)
+    listed = list_files(spark, str(root), "autoclaved/jsonl/2024-")
+    want = sorted(map(tuple, read_object_files(listed, str(root)).collect()))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    # Tiny splits force many blocks per object, so offsets between blocks are exercised.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_text_lines(spark, str(root), "autoclaved/jsonl/2024-*")
+        assert got.sparkSession.conf.get("spark.sql.files.maxPartitionBytes") == "2048"
+        rows = sorted(map(tuple, got.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert rows == want
