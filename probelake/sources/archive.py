@@ -255,3 +255,67 @@ def read_text_lines(spark: SparkSession, store_root: str, pattern: str, line_num
     return numbered.select(
         "key", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"), "line"
     )
+
+
+LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("size_bytes", T.LongType()),
+        T.StructField("last_modified", T.TimestampType()),
+    ]
+)
+
+
+def list_files_distributed(spark: SparkSession, store_root: str, prefix: str, partitions: int | None = None) -> DataFrame:
+    """Listing of every object whose key starts with ``prefix``, listed on the executors.
+
+    The driver lists only the folder that holds the prefix (one entry per day folder); each
+    matching folder is then listed recursively by an executor task, so an archive with very
+    many objects is never enumerated in one process. Unlike Spark's file index this keeps
+    empty objects and names starting with ``.`` or ``_``, as a raw object listing does.
+    """
+    import pyarrow.fs as pafs
+
+    fs, base = _filesystem(store_root.rstrip("/"))
+    parent, _, stem = prefix.rpartition("/")
+    parent_path = f"{base}/{parent}" if parent else base
+    entries = fs.get_file_info(pafs.FileSelector(parent_path, allow_not_found=True, recursive=False))
+
+    def rel(path: str) -> str:
+        return path[len(base) + 1 :]
+
+    folders = [rel(e.path) for e in entries if e.type == pafs.FileType.Directory and e.base_name.startswith(stem)]
+    files = [
+        (rel(e.path), e.size, e.mtime)
+        for e in entries
+        if e.type == pafs.FileType.File and e.base_name.startswith(stem)
+    ]
+    root = store_root.rstrip("/")
+
+    def list_folders(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        task_fs, task_base = _filesystem(root)
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                infos = task_fs.get_file_info(pafs.FileSelector(f"{task_base}/{folder}", recursive=True))
+                found = [i for i in infos if i.type == pafs.FileType.File]
+                if found:
+                    yield pa.RecordBatch.from_pydict(
+                        {
+                            "key": [i.path[len(task_base) + 1 :] for i in found],
+                            "size_bytes": pa.array([i.size for i in found], pa.int64()),
+                            "last_modified": pa.array([i.mtime for i in found], pa.timestamp("us", tz="UTC")),
+                        },
+                        schema=pa.schema(
+                            [("key", pa.string()), ("size_bytes", pa.int64()), ("last_modified", pa.timestamp("us", tz="UTC"))]
+                        ),
+                    )
+
+    folder_df = spark.createDataFrame([(f,) for f in folders], "folder string")
+    if partitions or folders:
+        folder_df = folder_df.repartition(partitions or max(1, min(len(folders), spark.sparkContext.defaultParallelism)))
+    listed = folder_df.mapInArrow(list_folders, LISTING_SCHEMA)
+    if files:
+        listed = listed.unionByName(spark.createDataFrame(files, LISTING_SCHEMA))
+    return listed.where(F.col("key").startswith(prefix))

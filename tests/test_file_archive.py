@@ -12,7 +12,7 @@ from probelake.plans.counting import count_wanted_measurements
 from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, vanilla_tor_reports_files
 from probelake.plans import manifest_jobs, report_jobs
 from probelake.sources import tables
-from probelake.sources.archive import list_files, read_object_files, read_text_lines
+from probelake.sources.archive import list_files, list_files_distributed, read_object_files, read_text_lines
 from probelake.sources.scans import parse_measurements, scan_files
 
 
@@ -97,3 +97,18 @@ def test_block_split_text_read_numbers_lines_like_the_table(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert rows == want
+
+
+def test_distributed_listing_equals_the_listing_table(spark, tmp_path):
+    path = folder("odd")
+    root = tmp_path / "store"
+    _materialise(path, root)
+    prefix = "autoclaved/jsonl/2024-01-0"
+    got = list_files_distributed(spark, str(root), prefix, partitions=3)
+    want = tables.archive_objects(spark, path).where(F.col("key").startswith(prefix)).select("key")
+    # Written objects hold only their stored lines, so keys (hidden and empty ones included) are compared.
+    assert sorted(r["key"] for r in got.collect()) == sorted(r["key"] for r in want.collect())
+    sizes = {r["key"]: r["size_bytes"] for r in got.collect()}
+    assert all(sizes[k] == os.path.getsize(root / k) for k in sizes)
+    assert list_files_distributed(spark, str(root), "autoclaved/jsonl/1999-").count() == 0
+    assert list_files_distributed(spark, str(tmp_path / "absent"), "x/").count() == 0
