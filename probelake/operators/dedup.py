@@ -45,21 +45,28 @@ def latest_per_id(
 def duplicate_id_summary(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids stored more than once: copies, distinct whole-row versions, batches, bucket range.
 
-    Versions compare every column, nested ones included, with NULLs equal: rows are first
-    collapsed to distinct (id, row hash, row) and counted per id, all with partial aggregation.
+    Versions compare every column, nested ones included, with NULLs equal. A row is keyed by
+    the SHA-256 digest of its JSON encoding (same schema, so equal rows and only equal rows
+    encode alike), which puts 32 bytes per row in the shuffle instead of the whole record.
+    Rows are collapsed to distinct (id, digest) with partial aggregation, then counted per id.
     """
     value_cols = [c for c in df.columns if c != id_col]
-    whole = F.struct(*[F.col(c) for c in value_cols])
-    per_version = df.groupBy(id_col, whole.alias("_v")).agg(F.count(F.lit(1)).alias("_copies"))
-    # batch_id and bucket_date are part of each version, so per-id figures follow from versions.
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in value_cols])), 256)
+    per_version = df.groupBy(id_col, digest.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min("bucket_date").alias("_first"),
+        F.max("bucket_date").alias("_last"),
+        F.first("batch_id").alias("_batch"),
+    )
+    # batch_id is part of each version, so one value per version is exact.
     return (
         per_version.groupBy(id_col)
         .agg(
             F.sum("_copies").alias("copies"),
             F.count(F.lit(1)).alias("versions"),
-            F.count_distinct(F.col("_v.batch_id")).alias("batches"),
-            F.min("_v.bucket_date").alias("first_bucket"),
-            F.max("_v.bucket_date").alias("last_bucket"),
+            F.count_distinct("_batch").alias("batches"),
+            F.min("_first").alias("first_bucket"),
+            F.max("_last").alias("last_bucket"),
         )
         .where(F.col("copies") > 1)
     )
