@@ -18,16 +18,34 @@ from pyspark.sql import functions as F
 from probelake.session import work_dir
 
 
+def _numbered(values: DataFrame, column: str, out: str) -> DataFrame:
+    """Distinct ``column`` values with a unique 64-bit id increasing in value order (checkpointed)."""
+    ordered = values.select(column).distinct().orderBy(column)
+    return ordered.withColumn(out, F.monotonically_increasing_id()).checkpoint()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has ``(node, link)`` pairs, where nodes
     sharing a link value are connected. Returns ``(node, component, component_size)``.
+
+    Nodes and links are first replaced by 64-bit ids (nodes numbered in key order, so the
+    smallest id is the smallest key); every round then shuffles pairs of longs only.
     """
     spark = nodes.sparkSession
     work_dir(spark)
-    pairs = edges.select("node", "link").where(F.col("link").isNotNull()).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    node_ids = _numbered(nodes, "node", "_nid")
+    link_ids = _numbered(edges.where(F.col("link").isNotNull()), "link", "_lid")
+    pairs = (
+        edges.where(F.col("link").isNotNull())
+        .join(node_ids, "node")
+        .join(link_ids, "link")
+        .select(F.col("_nid").alias("node"), F.col("_lid").alias("link"))
+        .distinct()
+        .checkpoint()
+    )
+    labels = node_ids.select(F.col("_nid").alias("node"), F.col("_nid").alias("label"))
     while True:
         per_link = pairs.join(labels, "node").groupBy("link").agg(F.min("label").alias("_m"))
         per_node = pairs.join(per_link, "link").groupBy("node").agg(F.min("_m").alias("_m"))
@@ -47,4 +65,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "component_size")
+    named = labels.join(sizes, "label")
+    names = node_ids.select(F.col("_nid").alias("node"), F.col("node").alias("_name"))
+    comp_names = node_ids.select(F.col("_nid").alias("label"), F.col("node").alias("component"))
+    return named.join(names, "node").join(comp_names, "label").select(
+        F.col("_name").alias("node"), "component", "component_size"
+    )
