@@ -51,8 +51,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+    parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"probelake-{args.job}")
+    builder = SparkSession.builder.appName(f"probelake-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
