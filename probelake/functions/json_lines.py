@@ -19,8 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader options: zone-less timestamps are UTC; dates must be exactly year-month-day
-# (without a pattern the reader also takes "2020-5-8", "2020-05-28T01:00" or "20200528").
-JSON_OPTIONS = {"timeZone": "UTC", "dateFormat": "yyyy-MM-dd"}
+# (without a pattern the reader also takes "2020-5-8", "2020-05-28T01:00" or "20200528");
+# only standard JSON is read (no single-quoted strings, no NaN or Infinity).
+JSON_OPTIONS = {
+    "timeZone": "UTC",
+    "dateFormat": "yyyy-MM-dd",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# Reader options for strict validation: no extensions beyond standard JSON.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 # Characters the JSON grammar treats as white space.
 BLANK_PATTERN = r"^[ \t\r\n]*$"
@@ -70,8 +79,17 @@ def json_value(line: str | Column) -> Column:
 
 
 def is_valid_json(line: str | Column) -> Column:
-    """True when the line is one valid JSON value."""
-    return json_value(line).isNotNull()
+    """True when the line is exactly one complete, standard JSON value (white space around it allowed).
+
+    The line is wrapped in brackets and must parse, with the reader's lenient extensions
+    (single quotes, NaN) switched off, as an array of exactly one element kept as raw text:
+    truncated text and anything after the value (``{"a":1} junk``, ``7 8``) fail, which a
+    plain parse of the first value would accept. Duplicate member names, allowed by the
+    standard, are accepted.
+    """
+    wrapped = F.concat(F.lit("["), _col(line), F.lit("]"))
+    parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    return F.coalesce(F.size(parsed) == F.lit(1), F.lit(False))
 
 
 def array_length(line: str | Column) -> Column:

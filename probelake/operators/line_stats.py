@@ -12,6 +12,7 @@ from probelake.functions.json_lines import (
     array_length,
     id_text,
     is_blank,
+    is_valid_json,
     json_value,
     member_is_nonempty_string,
     parse_lines,
@@ -41,30 +42,29 @@ _STARTS_ARRAY = "^" + _WS + r"\["
 _EMPTY_DOC = "^" + _WS + r"(null|\{" + _WS + r"\})" + _WS + "$"
 
 
-def _judged_lines(content: DataFrame) -> DataFrame:
-    """Content with ``_blank``, ``_v`` (the line as a variant when valid) and kind flags, one parse per line."""
-    blank = is_blank("line")
-    with_v = content.withColumn("_blank", blank).withColumn("_v", F.when(~F.col("_blank"), json_value("line")))
-    valid = F.col("_v").isNotNull()
-    return (
-        with_v.withColumn("_valid", valid)
-        .withColumn("_object", valid & F.col("line").rlike(_STARTS_OBJECT))
-        .withColumn("_array", valid & F.col("line").rlike(_STARTS_ARRAY))
-    )
-
-
 def parse_error_summary(content: DataFrame) -> DataFrame:
-    """Per object: lines, blank, invalid JSON, array and empty-document lines, and rows a tolerant parse yields."""
-    judged = _judged_lines(content).select(
+    """Per object: lines, blank, invalid JSON, array and empty-document lines, and rows a tolerant parse yields.
+
+    Only streaming tokenizer checks and anchored patterns are used; no line is materialised.
+    """
+    blank = is_blank("line")
+    valid = ~blank & is_valid_json("line")
+    flagged = content.select(
+        "object_key",
+        "line",
+        blank.alias("_blank"),
+        valid.alias("_valid"),
+    ).select(
         "object_key",
+        "line",
         "_blank",
         "_valid",
-        "_array",
-        F.when(F.col("_array"), array_length("line")).alias("_alen"),
+        (F.col("_valid") & F.col("line").rlike(_STARTS_ARRAY)).alias("_array"),
         (F.col("_valid") & F.col("line").rlike(_EMPTY_DOC)).alias("_empty"),
     )
+    counted = flagged.withColumn("_alen", F.when(F.col("_array"), array_length("line")))
     rows_out = F.when(F.col("_blank"), F.lit(0)).when(F.col("_array"), F.col("_alen")).otherwise(F.lit(1))
-    return judged.groupBy("object_key").agg(
+    return counted.groupBy("object_key").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("_blank")).alias("blank_lines"),
         F.count_if(~F.col("_blank") & ~F.col("_valid")).alias("invalid_lines"),
@@ -74,9 +74,12 @@ def parse_error_summary(content: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(v: Column, line: Column) -> Column:
-    """``struct(skip, reason)`` of one line from its variant ``v`` (NULL when not valid JSON)."""
-    valid = v.isNotNull()
+def _verdict(v: Column, valid: Column, line: Column) -> Column:
+    """``struct(skip, reason)`` of one line.
+
+    ``valid`` tells whether the line is one complete JSON value; ``v`` is the line as a
+    variant, used to look up members.
+    """
     is_object = valid & line.rlike(_STARTS_OBJECT)
     is_array = valid & line.rlike(_STARTS_ARRAY)
     elems = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
@@ -103,13 +106,21 @@ def line_verdicts(content: DataFrame) -> DataFrame:
     objects), ``bad_id`` and ``bad_test_name`` (a record lacks a non-empty string member).
     Blank lines and empty arrays are skipped, not bad.
 
-    Each line is parsed once: the variant is bound to a lambda variable, and the verdict is
-    produced by a generator, so later filters on it are not pushed down (which would repeat
-    the parse inside the predicate).
+    Each line is parsed once: the variant and the validity flag are bound to a lambda
+    variable, and the verdict is produced by a generator, so later filters on it are not
+    pushed down (which would repeat the parse inside the predicate).
     """
     line = F.col("line")
-    parsed = F.array(F.when(~is_blank(line), json_value(line)))
-    judged = content.select("*", F.explode(F.transform(parsed, lambda v: _verdict(v, line))).alias("_j"))
+    nonblank = ~is_blank(line)
+    parsed = F.array(
+        F.struct(
+            F.when(nonblank, json_value(line)).alias("v"),
+            (nonblank & is_valid_json(line)).alias("ok"),
+        )
+    )
+    judged = content.select(
+        "*", F.explode(F.transform(parsed, lambda r: _verdict(r["v"], r["ok"], line))).alias("_j")
+    )
     return judged.select(*content.columns, F.col("_j.skip").alias("skip"), F.col("_j.reason").alias("reason"))
 
 

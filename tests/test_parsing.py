@@ -94,3 +94,33 @@ def test_timestamps_ignore_session_zone(spark):
 def test_blank_only_json_whitespace(spark):
     df = spark.createDataFrame([("",), (" \t\r\n",), (" ",), ("x",)], "line string")
     assert [r[0] for r in df.select(is_blank("line")).collect()] == [True, True, False, False]
+
+
+def test_validity_needs_one_complete_value(spark):
+    from probelake.functions.json_lines import is_valid_json
+
+    # Made-up lines: trailing text after a value, two values, truncated text, duplicates.
+    cases = {
+        '{"a":1}': True,
+        ' [1, {"b": null}] ': True,
+        '"s"': True,
+        "null": True,
+        '{"id":"x","id":"y"}': True,
+        '{"a":1} junk': False,
+        "7 8": False,
+        '{"a":1}{"b":2}': False,
+        '{"a":1': False,
+        "NaN": False,
+        "{'a':1}": False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "line string")
+    got = {r["line"]: r["ok"] for r in df.select("line", is_valid_json("line").alias("ok")).collect()}
+    assert got == cases
+
+
+def test_non_standard_json_is_unparsable(spark):
+    # Made-up lines in JSON dialects the archive format does not use.
+    lines = ["{'id':'single','test_name':'tor'}", '{"id":"nan","test_runtime":NaN}', '{"id":"std","test_runtime":1.5}']
+    rows = parse_measurements(_lines(spark, lines), BASE_SCHEMA, keep=["line_no"]).collect()
+    by_line = {r["line_no"]: r for r in rows}
+    assert by_line[1]["id"] is None and by_line[2]["id"] is None and by_line[3]["id"] == "std"
