@@ -71,7 +71,7 @@ def scan_inferred(lines: DataFrame, staging_path: str, line_col: str = "line") -
     """
     lines.where(~is_blank(line_col)).select(F.col(line_col).alias("value")).write.mode("overwrite").text(staging_path)
     spark = lines.sparkSession
-    return spark.read.option("timeZone", "UTC").json(staging_path)
+    return spark.read.options(**JSON_OPTIONS).json(staging_path)
 
 
 def key_of_file(file_path: str | Column, store_root: str) -> Column:
