@@ -2,7 +2,7 @@
 
 * :func:`count_wanted_files`: the count job as one lazy plan, a JSON scan of ``prefix*``
   with the key filter on each file's metadata path (files that fail it are never opened).
-* :func:`shard_manifests_files`: list shard prefixes with the file source, keep wanted keys
+* :func:`shard_manifests_files`: list shard prefixes on the executors, keep wanted keys
   and write one text manifest per shard.
 * :func:`vanilla_tor_reports_files`: one day's Vanilla Tor files by stamped glob, flattened
   and reported by country, platform and outcome, exported as headerless CSV.
@@ -21,8 +21,9 @@ from probelake.operators.filters import filter_countries, filter_tests
 from probelake.operators.flatten import flatten_vanilla_tor
 from probelake.operators.reports import sort_report
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA, VANILLA_TOR_SCHEMA
-from probelake.sources.archive import glob_escape, list_files, list_shards, wanted_in_shard
+from probelake.sources.archive import glob_escape, list_files_distributed, list_shards, wanted_in_shard
 from probelake.sources.scans import scan_files
+from probelake.sources.tables import shard_rows
 from probelake.sources.sinks import write_key_manifests, write_report_csv
 
 
@@ -40,12 +41,14 @@ def shard_manifests_files(
 ) -> DataFrame:
     """List every shard prefix of the store, keep wanted keys, and write per-shard manifests.
 
-    One listing of the common prefix serves all shards; returns the ``(shard, key)`` rows written.
+    One listing per prefix root serves all its shards; folders are listed by executor tasks,
+    and empty objects and names starting with ``.`` or ``_`` are kept. Returns the
+    ``(shard, key)`` rows written.
     """
-    roots = {r["prefix_root"] for r in shards.select("prefix_root").distinct().collect()}
+    roots = {root for _, root in shard_rows(shards)}
     listing = None
     for prefix_root in sorted(roots):
-        part = list_files(spark, store_root, prefix_root)
+        part = list_files_distributed(spark, store_root, prefix_root)
         listing = part if listing is None else listing.unionByName(part)
     if listing is None:
         return spark.createDataFrame([], "shard string, key string")

@@ -63,14 +63,11 @@ def test_file_scan_keys_round_trip(spark, tmp_path):
 def test_file_archive_manifests_and_reports_equal_table_jobs(spark, tmp_path):
     path = folder("sf0.01")
     root = tmp_path / "store"
-    written_keys = _materialise(path, root)
+    _materialise(path, root)
     names = tables.wanted_test_names(tables.test_catalog(spark, path))
     shards = tables.prefix_shards(spark, path)
-    # Spark's file listing leaves out empty files and hidden names, as documented.
-    empty = [k for k in written_keys if os.path.getsize(root / k) == 0]
     written = shard_manifests_files(spark, str(root), shards, names, str(tmp_path / "manifests"))
-    hidden = F.substring_index("key", "/", -1).rlike(r"^[._]")
-    want = manifest_jobs.write_key_manifests(spark, path).where(~hidden & ~F.col("key").isin(empty))
+    want = manifest_jobs.write_key_manifests(spark, path)
     assert sorted(map(tuple, written.collect())) == sorted(map(tuple, want.collect()))
     counts, runtimes = vanilla_tor_reports_files(spark, str(root), report_jobs.REPORT_DAY, str(tmp_path / "reports"))
     assert [tuple(r) for r in counts.collect()] == [tuple(r) for r in report_jobs.vanilla_tor_outcome_report(spark, path).collect()]
