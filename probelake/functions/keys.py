@@ -23,6 +23,10 @@ KEY_LAYOUT_PATTERN = (
 )
 
 
+# Up to this many names the filter is a plain OR of substring tests (pushable, codegen-friendly).
+MAX_OR_TERMS = 32
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -47,6 +51,9 @@ def names_any_substring(text: str | Column, names: Iterable[str]) -> Column:
     names = [n for n in dict.fromkeys(names) if n is not None]
     if not names:
         return F.lit(True)
+    if len(names) > MAX_OR_TERMS:
+        # One higher-order test instead of a very deep OR tree.
+        return F.exists(F.array(*[F.lit(n) for n in names]), lambda n: F.instr(t, n) > 0)
     return reduce(lambda a, b: a | b, [t.contains(n) for n in names])
 
 

@@ -131,3 +131,8 @@ def test_line_splitting_across_chunks(chunk):
     assert list(iter_lines(io.BytesIO(b"x\r\n"), chunk)) == [b"x"]
     assert list(iter_lines(io.BytesIO(b"x\r"), chunk)) == [b"x"]
     assert list(iter_lines(io.BytesIO(b""), chunk)) == []
+
+
+def test_many_names_give_the_same_filter(spark, listing):
+    names = ["tor"] + [f"name{i}" for i in range(100)]
+    assert _keys(filter_keys(listing, names)) == _keys(filter_keys(listing, ["tor"]))
