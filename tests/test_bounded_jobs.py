@@ -22,9 +22,11 @@ def sf01():
     return folder("sf0.01")
 
 
-def test_approx_distinct_within_five_percent(spark, sf01):
-    est = measurement_jobs.approx_distinct_measurements(spark, sf01)
-    m = tables.measurements(spark, sf01)
+@pytest.mark.parametrize("warehouse", ["odd", "sf0.01"])
+def test_approx_distinct_within_five_percent(spark, warehouse):
+    path = folder(warehouse)
+    est = measurement_jobs.approx_distinct_measurements(spark, path)
+    m = tables.measurements(spark, path)
     exact = m.groupBy("bucket_date", "test_name").agg(F.count_distinct("id").alias("d"), F.count(F.lit(1)).alias("r"))
     joined = est.join(exact, [est.bucket_date.eqNullSafe(exact.bucket_date), est.test_name.eqNullSafe(exact.test_name)])
     rows = joined.collect()
@@ -34,10 +36,12 @@ def test_approx_distinct_within_five_percent(spark, sf01):
         assert abs(r["estimate"] - r["d"]) <= 0.05 * r["d"]
 
 
-def test_approx_quantiles_rank_bounds(spark, sf01):
-    got = {r["test_name"]: r for r in measurement_jobs.approx_runtime_quantiles(spark, sf01).collect()}
+@pytest.mark.parametrize("warehouse", ["odd", "sf0.01"])
+def test_approx_quantiles_rank_bounds(spark, warehouse):
+    path = folder(warehouse)
+    got = {r["test_name"]: r for r in measurement_jobs.approx_runtime_quantiles(spark, path).collect()}
     values = defaultdict(list)
-    for r in tables.measurements(spark, sf01).select("test_name", "test_runtime").collect():
+    for r in tables.measurements(spark, path).select("test_name", "test_runtime").collect():
         if r["test_runtime"] is not None:
             values[r["test_name"]].append(r["test_runtime"])
     for name, row in got.items():
