@@ -208,3 +208,24 @@ def repeated_lines(content: DataFrame) -> DataFrame:
         F.max("_bytes").alias("line_bytes"),
     )
     return per_line.where(F.col("copies") > 1)
+
+
+ID_ONLY = T.StructType([T.StructField("id", T.StringType())])
+
+
+def pending_measurements(content: DataFrame, stored: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
+    """Per day folder: distinct measurement ids in the landing zone, how many are already stored, how many wait.
+
+    Ids are parsed from every line (NULL ids ignored) and counted once per folder; the check
+    against the stored table is a left join on id with the stored ids de-duplicated, so a
+    stored id with many copies counts once.
+    """
+    parsed = parse_lines(content, ID_ONLY, keep=["object_key"]).where(F.col("id").isNotNull())
+    per_folder = parsed.select(folder_date("object_key", root).alias("folder_date"), "id").distinct()
+    stored_ids = stored.select("id").where(F.col("id").isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    joined = per_folder.join(stored_ids, "id", "left")
+    return joined.groupBy("folder_date").agg(
+        F.count(F.lit(1)).alias("landing_ids"),
+        F.count_if(F.col("_stored").isNotNull()).alias("stored"),
+        F.count_if(F.col("_stored").isNull()).alias("pending"),
+    )

@@ -223,3 +223,9 @@ def stored_schema() -> T.StructType:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landing-zone lines stored more than once verbatim, with copies and objects."""
     return line_stats.repeated_lines(Warehouse(spark, folder).lines)
+
+
+def pending_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing-zone ids per day folder that the measurement table already holds, and those still to load."""
+    wh = Warehouse(spark, folder)
+    return line_stats.pending_measurements(wh.lines, wh.measurements)
