@@ -67,12 +67,18 @@ def prefix_shards(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "prefix_shards")
 
 
+def _bounded_rows(df: DataFrame, what: str) -> list:
+    """Rows of a small configuration table, refusing one larger than ``MAX_CONFIG_ROWS``."""
+    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
+    if len(rows) > MAX_CONFIG_ROWS:
+        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows")
+    return rows
+
+
 def _bounded_values(df: DataFrame, column: str) -> list:
     """Distinct values of a small configuration column, refusing unbounded input."""
-    rows = df.select(column).distinct().limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"configuration column {column} holds more than {MAX_CONFIG_ROWS} values")
-    return sorted(r[0] for r in rows if r[0] is not None)
+    rows = _bounded_rows(df.select(column), f"configuration column {column}")
+    return sorted({r[0] for r in rows if r[0] is not None})
 
 
 def wanted_test_names(catalog: DataFrame) -> list[str]:
@@ -87,7 +93,5 @@ def glob_keywords(catalog: DataFrame) -> list[str]:
 
 def shard_rows(shards: DataFrame) -> list[tuple[str, str]]:
     """``(shard, prefix_root)`` pairs of a shard table (bounded)."""
-    rows = shards.select("shard", "prefix_root").distinct().limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"shard table holds more than {MAX_CONFIG_ROWS} rows")
-    return sorted((r["shard"], r["prefix_root"]) for r in rows)
+    rows = _bounded_rows(shards.select("shard", "prefix_root"), "shard table")
+    return sorted({(r["shard"], r["prefix_root"]) for r in rows})
