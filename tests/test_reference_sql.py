@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the rows the SQL states, on two warehouses."""
+"""Every job with reference SQL returns exactly the rows the SQL states, on three warehouses."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ def job(name: str):
 ORDERED = {"sort_report", "daily_test_counts_report", "head_report", "top_asns_by_failure_rate", "top_objects_by_lines"}
 
 
-@pytest.mark.parametrize("warehouse", ["odd", "sf0.01"])
+@pytest.mark.parametrize("warehouse", ["odd", "sf0.001", "sf0.01"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
 def test_job_matches_reference_sql(spark, duck_cache, name, warehouse):
     path = folder(warehouse)
