@@ -6,6 +6,7 @@
   and write one text manifest per shard.
 * :func:`vanilla_tor_reports_files`: one day's Vanilla Tor files by stamped glob, flattened
   and reported by country, platform and outcome, exported as headerless CSV.
+* :func:`snapshot_archive`: the listing and lines of a prefix written as warehouse tables.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from probelake.operators.filters import filter_countries, filter_tests
 from probelake.operators.flatten import flatten_vanilla_tor
 from probelake.operators.reports import sort_report
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA, VANILLA_TOR_SCHEMA
-from probelake.sources.archive import glob_escape, list_files_distributed, list_shards, wanted_in_shard
+from probelake.sources.archive import glob_escape, list_files_distributed, list_shards, read_text_lines, wanted_in_shard
 from probelake.sources.scans import scan_files
 from probelake.sources.tables import shard_rows
 from probelake.sources.sinks import write_key_manifests, write_report_csv
@@ -73,3 +74,21 @@ def vanilla_tor_reports_files(
     write_report_csv(counts, f"{out_dir}/outcome_counts")
     write_report_csv(runtimes, f"{out_dir}/avg_runtime")
     return counts, runtimes
+
+
+def snapshot_archive(spark: SparkSession, store_root: str, prefix: str, out_folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write the listing and the lines of the objects under ``prefix`` as warehouse tables.
+
+    ``<out_folder>/archive_objects.parquet`` gets ``(key, size_bytes, last_modified)`` from the
+    executor-side listing and ``<out_folder>/measurement_lines.parquet`` gets
+    ``(object_key, line_no, line)`` from the block-split reader, so every table job can then
+    run on the snapshot. Returns both tables as read back.
+    """
+    base = out_folder.rstrip("/")
+    listing = list_files_distributed(spark, store_root, prefix)
+    listing.write.mode("overwrite").parquet(f"{base}/archive_objects.parquet")
+    lines = read_text_lines(spark, store_root, glob_escape(prefix) + "*").select(
+        F.col("key").alias("object_key"), "line_no", "line"
+    )
+    lines.write.mode("overwrite").parquet(f"{base}/measurement_lines.parquet")
+    return spark.read.parquet(f"{base}/archive_objects.parquet"), spark.read.parquet(f"{base}/measurement_lines.parquet")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import folder
 from probelake.plans.counting import count_wanted_measurements
-from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, vanilla_tor_reports_files
+from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, snapshot_archive, vanilla_tor_reports_files
 from probelake.plans import manifest_jobs, report_jobs
 from probelake.sources import tables
 from probelake.sources.archive import list_files, list_files_distributed, read_object_files, read_text_lines
@@ -109,3 +109,17 @@ def test_distributed_listing_equals_the_listing_table(spark, tmp_path):
     assert all(sizes[k] == os.path.getsize(root / k) for k in sizes)
     assert list_files_distributed(spark, str(root), "autoclaved/jsonl/1999-").count() == 0
     assert list_files_distributed(spark, str(tmp_path / "absent"), "x/").count() == 0
+
+
+def test_snapshot_round_trip(spark, tmp_path):
+    path = folder("odd")
+    root = tmp_path / "store"
+    _materialise(path, root)
+    prefix = "autoclaved/jsonl/2024-01-1"
+    listing, lines = snapshot_archive(spark, str(root), prefix, str(tmp_path / "snapshot"))
+    want_keys = tables.archive_objects(spark, path).where(F.col("key").startswith(prefix)).select("key")
+    assert sorted(r["key"] for r in listing.collect()) == sorted(r["key"] for r in want_keys.collect())
+    want_lines = tables.measurement_lines(spark, path).join(
+        want_keys.select(F.col("key").alias("object_key")), "object_key", "left_semi"
+    )
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, want_lines.select("object_key", "line_no", "line").collect()))
