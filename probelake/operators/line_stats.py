@@ -106,9 +106,10 @@ def line_verdicts(content: DataFrame) -> DataFrame:
     objects), ``bad_id`` and ``bad_test_name`` (a record lacks a non-empty string member).
     Blank lines and empty arrays are skipped, not bad.
 
-    Each line is parsed once: the variant and the validity flag are bound to a lambda
-    variable, and the verdict is produced by a generator, so later filters on it are not
-    pushed down (which would repeat the parse inside the predicate).
+    The validity flag (a strict tokenizer pass) and the variant (for member lookups) are
+    computed once per line and bound to a lambda variable, and the verdict is produced by a
+    generator, so later filters on it are not pushed down (which would repeat both inside
+    the predicate).
     """
     line = F.col("line")
     nonblank = ~is_blank(line)
