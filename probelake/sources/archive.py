@@ -243,11 +243,8 @@ def read_text_lines(spark: SparkSession, store_root: str, pattern: str, line_num
     )
     if not line_numbers:
         return raw.select("key", F.lit(None).cast("int").alias("line_no"), "line")
-    # Positions must be the same in both uses of the scan, so the rows are checkpointed once.
-    from probelake.session import work_dir
-
-    work_dir(spark)
-    raw = raw.checkpoint()
+    # Both uses of the scan see the same row positions: archive objects are immutable, and a
+    # file scan splits and orders them the same way each time, so no copy of the lines is kept.
     blocks = raw.groupBy("key", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
     per_file = Window.partitionBy("key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("key", "_block", "_first", F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_offset"))
