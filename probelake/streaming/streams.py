@@ -56,10 +56,24 @@ def ingest_lines(lines: DataFrame, table_path: str, checkpoint: str) -> Streamin
     return run_until_caught_up(writer.outputMode("append"))
 
 
-def dedup_ids(lines: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
-    """Emit each measurement id of the arriving lines once; seen ids live in the state store."""
-    id_only = T.StructType([T.StructField("id", T.StringType())])
-    ids = parse_lines(lines, id_only).where(F.col("id").isNotNull()).dropDuplicates(["id"])
+def dedup_ids(
+    lines: DataFrame, table_path: str, checkpoint: str, event_time: str | None = None, delay: str | None = None
+) -> StreamingQuery:
+    """Emit each measurement id of the arriving lines once; seen ids live in the state store.
+
+    By default every id ever seen is remembered (exact over the whole stream; use the RocksDB
+    state store at scale). With ``event_time`` and ``delay`` (such as ``"2 days"``), copies
+    are dropped only within that delay of each other and older ids leave the state, which
+    bounds it; the emitted rows then carry the event time too.
+    """
+    fields = [T.StructField("id", T.StringType())]
+    if event_time:
+        fields.append(T.StructField(event_time, T.TimestampType()))
+    ids = parse_lines(lines, T.StructType(fields)).where(F.col("id").isNotNull())
+    if event_time and delay:
+        ids = ids.where(F.col(event_time).isNotNull()).withWatermark(event_time, delay).dropDuplicatesWithinWatermark(["id"])
+    else:
+        ids = ids.dropDuplicates(["id"])
     writer = ids.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     return run_until_caught_up(writer.outputMode("append"))
 

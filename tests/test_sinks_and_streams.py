@@ -211,3 +211,22 @@ def test_watermark_drops_rows_later_than_two_days(spark, landing, tmp_path):
         dt.datetime(2024, 1, 14, 12): 1,
         dt.datetime(2024, 1, 15, 12): 1,
     }
+
+
+def test_dedup_within_watermark_keeps_state_bounded(spark, landing, tmp_path):
+    t = "2024-01-10 12:00:00"
+    later = "2024-01-20 12:00:00"
+    # Made-up lines: a copy within the delay is dropped; the same id far later is emitted again
+    # because its first sighting has left the bounded state.
+    batches = [
+        [("k1", 1, '{"id":"a","measurement_start_time":"%s"}' % t), ("k1", 2, '{"id":"b","measurement_start_time":"%s"}' % t)],
+        [("k2", 1, '{"id":"a","measurement_start_time":"2024-01-10 13:00:00"}')],
+        [("k3", 1, '{"id":"c","measurement_start_time":"%s"}' % later)],
+        [("k4", 1, '{"id":"a","measurement_start_time":"2024-01-20 13:00:00"}')],
+    ]
+    out, ck = str(tmp_path / "ids"), str(tmp_path / "ck")
+    for i, rows in enumerate(batches):
+        _write_batch(spark, landing, f"b{i}", rows, LINE_SCHEMA)
+        streams.dedup_ids(_line_stream(spark, landing), out, ck, event_time="measurement_start_time", delay="2 days")
+    got = sorted(r["id"] for r in spark.read.parquet(out).collect())
+    assert got == ["a", "a", "b", "c"]
