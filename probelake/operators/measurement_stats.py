@@ -135,3 +135,24 @@ def probe_ip_exposure(m: DataFrame) -> DataFrame:
     return out.withColumn(
         "exposed_share", F.when(F.col("measurements") > 0, F.col("exposed") / F.col("measurements"))
     )
+
+
+def network_country_conflicts(m: DataFrame) -> DataFrame:
+    """Networks measured from more than one country code, with the codes and distinct ids per code.
+
+    A network normally sits in one country; several codes point at probe geolocation errors
+    or at lower-case and placeholder codes, and affect every per-country report.
+    """
+    per_pair = (
+        m.where(F.col("probe_asn").isNotNull() & F.col("probe_cc").isNotNull())
+        .groupBy("probe_asn", "probe_cc")
+        .agg(F.count_distinct("id").alias("measurements"))
+    )
+    per_asn = per_pair.groupBy("probe_asn").agg(
+        F.count(F.lit(1)).alias("countries"),
+        F.sum("measurements").alias("measurements"),
+        F.array_sort(F.collect_list("probe_cc")).alias("country_codes"),
+    )
+    return per_asn.where(F.col("countries") > 1).select(
+        "probe_asn", "countries", "measurements", F.concat_ws(",", "country_codes").alias("country_codes")
+    )

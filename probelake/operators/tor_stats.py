@@ -233,3 +233,20 @@ def transport_success_by_country(m: DataFrame) -> DataFrame:
         F.count("success").alias("known"),
         F.count_if(F.col("success")).alias("successes"),
     ).withColumn("success_rate", _ratio(F.col("successes"), F.col("known")))
+
+
+def network_daily_success_rate(m: DataFrame) -> DataFrame:
+    """Per network and bucket date: known Vanilla Tor outcomes, successes and rate, each id once.
+
+    Blocking is usually decided per provider, so a network's daily rate shows where and when
+    Tor became unreachable for its users.
+    """
+    latest = latest_vanilla_tor(
+        m,
+        ["probe_asn", "bucket_date", _success().alias("success")],
+        F.col("probe_asn").isNotNull() & _success().isNotNull(),
+    )
+    per_day = latest.groupBy("probe_asn", "bucket_date").agg(
+        F.count(F.lit(1)).alias("known"), F.count_if(F.col("success")).alias("successes")
+    )
+    return per_day.withColumn("success_rate", F.col("successes") / F.col("known"))

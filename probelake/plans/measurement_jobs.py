@@ -107,3 +107,8 @@ def sample_per_test(spark: SparkSession, folder: str) -> DataFrame:
 def probe_ip_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements carrying a real probe address, per probe software name and version."""
     return ms.probe_ip_exposure(Warehouse(spark, folder).measurements)
+
+
+def network_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Networks seen under more than one country code."""
+    return ms.network_country_conflicts(Warehouse(spark, folder).measurements)

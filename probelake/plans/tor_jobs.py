@@ -56,3 +56,8 @@ def bootstrap_phase_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def transport_success_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Success rate per country and pluggable transport over Tor-family tests."""
     return tor_stats.transport_success_by_country(Warehouse(spark, folder).measurements)
+
+
+def network_daily_success_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Vanilla Tor success rate per network and day, each measurement once."""
+    return tor_stats.network_daily_success_rate(Warehouse(spark, folder).measurements)
