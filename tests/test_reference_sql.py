@@ -22,7 +22,15 @@ def job(name: str):
     raise LookupError(name)
 
 
-ORDERED = {"sort_report", "daily_test_counts_report", "head_report", "top_asns_by_failure_rate", "top_objects_by_lines"}
+ORDERED = {
+    "sort_report",
+    "daily_test_counts_report",
+    "head_report",
+    "top_asns_by_failure_rate",
+    "top_objects_by_lines",
+    "vanilla_tor_outcome_report",
+    "vanilla_tor_runtime_report",
+}
 
 
 @pytest.mark.parametrize("warehouse", ["odd", "sf0.001", "sf0.01"])
