@@ -42,21 +42,25 @@ def top_ranked(df: DataFrame, n: int, order: Sequence[Column], rank_col: str = "
 def with_position(df: DataFrame, keys: Sequence[str | Column], position_col: str = "position") -> DataFrame:
     """Global sort with a 1-based position, numbered without moving all rows to one task.
 
-    Rows are range-partitioned and sorted by the keys; each partition counts its rows, and a
-    row's position is its rank within the partition plus the rows of all earlier partitions.
-    The per-partition counts (one row per partition) are broadcast.
+    Rows are range-partitioned and sorted by the keys. A row's id from
+    ``monotonically_increasing_id`` holds its partition in the upper bits and its place
+    within the partition in the lower 33, so no second shuffle is needed: the position is the
+    place within the partition plus the rows of all earlier partitions, taken from a small
+    per-partition count table (one row per partition, broadcast).
     """
     order = _order(keys)
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    local = sorted_df.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_local", (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     )
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
     )
-    numbered = local.join(F.broadcast(offsets), "_part").select(
-        (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int").alias(position_col), *df.columns
+    numbered = tagged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_local")).cast("int").alias(position_col), *df.columns
     )
     return numbered.orderBy(position_col)
