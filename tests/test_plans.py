@@ -44,3 +44,10 @@ def test_measurement_filters_and_nested_pruning(spark):
 def test_head_report_is_a_top_k(spark):
     plan = _plan(report_jobs.head_report(spark, folder("sf0.01")))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_latest_version_is_combined_before_the_shuffle(spark):
+    plan = _plan(tor_jobs.country_platform_success_rate(spark, folder("sf0.01")))
+    # A partial maximum keyed by id runs before the exchange that hash-partitions by id.
+    assert re.search(r"Keys \[1\]: \[id#\d+\]\nFunctions \[1\]: \[partial_max\(struct", plan)
+    assert re.search(r"Arguments: hashpartitioning\(id#\d+", plan)
