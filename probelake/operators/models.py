@@ -52,7 +52,7 @@ def failure_examples(m: DataFrame, holdout_percent: int = 20) -> DataFrame:
     )
 
 
-def feature_pipeline(features: Sequence[str] = FAILURE_FEATURES) -> Pipeline:
+def feature_encoder(features: Sequence[str] = FAILURE_FEATURES) -> Pipeline:
     """Index and one-hot encode the categorical features into one ``features`` vector."""
     idx = StringIndexer(
         inputCols=list(features), outputCols=[f"{c}_idx" for c in features], handleInvalid="keep"
@@ -76,7 +76,7 @@ def train_failure_model(examples: DataFrame, reg_grid: Sequence[float] = REG_GRI
     the candidate fits running in parallel.
     """
     train = examples.where(F.col("split") == F.lit("train"))
-    encoder = feature_pipeline().fit(train)
+    encoder = feature_encoder().fit(train)
     encoded = encoder.transform(train).select("features", "label").cache()
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
