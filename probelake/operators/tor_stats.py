@@ -250,3 +250,38 @@ def network_daily_success_rate(m: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("known"), F.count_if(F.col("success")).alias("successes")
     )
     return per_day.withColumn("success_rate", F.col("successes") / F.col("known"))
+
+
+def blocking_onsets(m: DataFrame, min_known: int = 10, min_baseline_days: int = 3, drop: float = 0.5) -> DataFrame:
+    """Per network, the first day its Vanilla Tor success rate falls ``drop`` below the week before.
+
+    The baseline is the mean daily rate over the seven days before the day that have known
+    outcomes (at least ``min_baseline_days`` of them); the day needs ``min_known`` outcomes.
+    The range window runs over one row per network and day, and the first qualifying day is
+    picked with an aggregation, not a sort.
+    """
+    daily = network_daily_success_rate(m).withColumn("_day", day_number("bucket_date"))
+    w = Window.partitionBy("probe_asn").orderBy("_day").rangeBetween(-7, -1)
+    scored = daily.select(
+        "probe_asn",
+        "bucket_date",
+        "known",
+        F.col("success_rate").alias("rate"),
+        F.avg("success_rate").over(w).alias("baseline"),
+        F.count(F.lit(1)).over(w).alias("_days"),
+    )
+    onsets = scored.where(
+        (F.col("known") >= min_known)
+        & (F.col("_days") >= min_baseline_days)
+        & (F.col("rate") <= F.col("baseline") - F.lit(drop))
+    )
+    first = onsets.groupBy("probe_asn").agg(
+        F.min_by(F.struct("bucket_date", "known", "rate", "baseline"), F.col("bucket_date")).alias("_f")
+    )
+    return first.select(
+        "probe_asn",
+        F.col("_f.bucket_date").alias("onset_day"),
+        F.col("_f.known").alias("known"),
+        F.col("_f.rate").alias("rate"),
+        F.col("_f.baseline").alias("baseline"),
+    )

@@ -61,3 +61,8 @@ def transport_success_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def network_daily_success_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Vanilla Tor success rate per network and day, each measurement once."""
     return tor_stats.network_daily_success_rate(Warehouse(spark, folder).measurements)
+
+
+def blocking_onsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per network, the first day its Vanilla Tor success rate collapses against the week before."""
+    return tor_stats.blocking_onsets(Warehouse(spark, folder).measurements)
