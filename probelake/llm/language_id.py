@@ -12,7 +12,7 @@ same time.
 
 from __future__ import annotations
 
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from probelake.llm.common import free_name
 
 UNDETERMINED = "und"
 LONGEST_WORD = 32
+TEXTS_AT_ONCE = 2_000
 PREDICTION = "lang_pred string, score double"
 
 
@@ -98,14 +99,15 @@ class CrossParser:
 
     def __init__(self, references: tuple[tuple[str, str], ...]):
         self.languages = [x for x, _ in references]
-        self.alphabet = np.unique(np.array([ord(c) for _, text in references for c in text] + [32], np.uint32))
-        self.automata = [SuffixAutomaton(self.codes(np.array([text]))[0], len(self.alphabet) + 1) for _, text in references]
+        alphabet = sorted({ord(c) for _, text in references for c in text})
+        self.code = np.full(0x110000, len(alphabet), np.int16)
+        self.code[alphabet] = np.arange(len(alphabet))
+        self.code[0] = -1
+        self.automata = [SuffixAutomaton(self.codes(np.array([text]))[0], len(alphabet) + 1) for _, text in references]
         self.bits = np.log2([max(2, len(text)) for _, text in references])
 
     def codes(self, words: np.ndarray) -> np.ndarray:
-        chars = words.view(np.uint32).reshape(len(words), -1)
-        place = np.minimum(np.searchsorted(self.alphabet, chars), len(self.alphabet) - 1)
-        return np.where(chars == 0, -1, np.where(self.alphabet[place] == chars, place, len(self.alphabet)))
+        return self.code[words.view(np.uint32).reshape(len(words), -1)]
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of the best language (-1 without letters) and its share of the belief."""
@@ -125,7 +127,7 @@ class CrossParser:
         return np.where(empty, -1, best), np.where(empty, 0.0, belief)
 
 
-@cache
+@lru_cache(maxsize=1)
 def shared_parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
     """One parser per worker process, kept between tasks."""
     return CrossParser(references)
@@ -169,10 +171,10 @@ def language_of(references: tuple[tuple[str, str], ...]) -> Column:
     @F.arrow_udf(PREDICTION)
     def predict(texts: pa.Array) -> pa.Array:
         parser = shared_parser(references)
-        if not parser.languages:
-            best, score = np.full(len(texts), -1), np.zeros(len(texts))
-        else:
-            best, score = parser.predict(texts)
+        best, score = np.full(len(texts), -1), np.zeros(len(texts))
+        for first in range(0, len(texts) if parser.languages else 0, TEXTS_AT_ONCE):
+            part = slice(first, first + TEXTS_AT_ONCE)
+            best[part], score[part] = parser.predict(texts[part])
         names = pa.array([*parser.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)], ["lang_pred", "score"])
 
