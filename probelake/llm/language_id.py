@@ -134,7 +134,7 @@ def shared_parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def reference_texts(
-    docs: DataFrame, documents: int = 400, characters: int = 150
+    docs: DataFrame, documents: int = 200, characters: int = 120
 ) -> tuple[tuple[str, str], ...]:
     """Labelled text per language: words of up to ``documents`` documents, up to ``characters`` of each.
 

@@ -37,7 +37,7 @@ class WordTokenizer:
 
     MARK_AFTER_LETTER = r"([A-Za-z])([.,;:!?|#$%&*)]+)"
 
-    def __init__(self, path: str, most_words: int = 400_000):
+    def __init__(self, path: str, most_words: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
