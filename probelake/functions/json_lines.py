@@ -1,13 +1,14 @@
 """Tolerant JSON-lines parsing and line classification, all as JVM-side expressions.
 
 Parsing follows Spark's permissive JSON reader: blank lines give no row, a top-level array
-gives one row per element, unparsable text, ``null`` and ``{}`` give one all-NULL row, a
+gives one row per element, unparsable text (also a value with text after it), ``null``, ``{}``
+and elements that aren't objects give one all-NULL row, a
 member of the wrong type is NULL alone, and non-string JSON in a string field keeps its JSON
 text. Timestamps accept ``YYYY-MM-DD HH:MM:SS``, ``YYYY-MM-DDTHH:MM:SSZ`` and epoch seconds,
 read in UTC whatever the session time zone; dates must be exactly ``YYYY-MM-DD``.
 
-``from_json`` with an array-of-struct schema wraps a single object into a one-element array,
-so one expression covers objects and arrays; a failed parse is replaced by one NULL record.
+An array is first split into its elements as raw text and each element is parsed alone, so one
+odd element doesn't spoil its neighbours.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 JSON_OPTIONS = {
     "timeZone": "UTC",
     "dateFormat": "yyyy-MM-dd",
+    "timestampFormat": "[yyyy-MM-dd HH:mm:ss][yyyy-MM-dd'T'HH:mm:ss'Z']",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
@@ -46,8 +48,21 @@ def is_blank(line: str | Column) -> Column:
 
 def records(line: str | Column, schema: T.StructType) -> Column:
     """Array of parsed records of one non-blank line (never NULL)."""
-    parsed = F.from_json(_col(line), T.ArrayType(schema), JSON_OPTIONS)
-    return F.coalesce(parsed, F.array(F.lit(None).cast(schema)))
+    text = _col(line)
+    nothing = F.lit(None).cast(schema)
+    each = F.transform(elements(text), lambda e: F.from_json(e, schema, JSON_OPTIONS))
+    one = F.array(F.from_json(text, schema, JSON_OPTIONS))
+    return F.when(is_valid_json(text), F.when(is_array(text), each).otherwise(one)).otherwise(F.array(nothing))
+
+
+def is_array(text: Column) -> Column:
+    """True when a valid JSON text is an array."""
+    return text.rlike(r"^[ \t\r\n]*\[")
+
+
+def elements(text: Column) -> Column:
+    """The elements of a JSON array as raw text; a JSON null is NULL."""
+    return F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
 
 
 def parse_lines(
@@ -73,23 +88,22 @@ def parse_lines(
     return exploded.select(*lead, *[F.col("_rec").getField(f.name).alias(f.name) for f in schema.fields])
 
 
-def json_value(line: str | Column) -> Column:
-    """The line as a variant, NULL when it is not valid JSON."""
-    return F.try_parse_json(_col(line))
-
-
 def is_valid_json(line: str | Column) -> Column:
     """True when the line is exactly one complete, standard JSON value (white space around it allowed).
 
     The line is wrapped in brackets and must parse, with the reader's lenient extensions
     (single quotes, NaN) switched off, as an array of exactly one element kept as raw text:
     truncated text and anything after the value (``{"a":1} junk``, ``7 8``) fail, which a
-    plain parse of the first value would accept. Duplicate member names, allowed by the
+    plain parse of the first value would accept. Wrapped as an object's member it must parse
+    too, which a stray closing bracket prevents. Duplicate member names, allowed by the
     standard, are accepted.
     """
     wrapped = F.concat(F.lit("["), _col(line), F.lit("]"))
     parsed = F.from_json(wrapped, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
-    return F.coalesce(F.size(parsed) == F.lit(1), F.lit(False))
+    member = F.from_json(
+        F.concat(F.lit('{"v":'), _col(line), F.lit("}")), "v string, broken string", STRICT_JSON_OPTIONS | {"columnNameOfCorruptRecord": "broken"}
+    )
+    return F.coalesce((F.size(parsed) == F.lit(1)) & member["broken"].isNull(), F.lit(False))
 
 
 def array_length(line: str | Column) -> Column:
@@ -97,25 +111,17 @@ def array_length(line: str | Column) -> Column:
     return F.json_array_length(_col(line))
 
 
-def is_empty_doc(line: str | Column) -> Column:
-    """True for a JSON ``null`` or an object without members."""
-    v = json_value(line)
-    return F.is_variant_null(v) | (F.schema_of_variant(v) == F.lit("OBJECT<>"))
-
-
-def variant_is_object(v: Column) -> Column:
-    """True when a variant holds a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
-
-
 def variant_type(v: Column) -> Column:
     """The top-level type name of a variant (``OBJECT``, ``ARRAY``, ``STRING``, ...)."""
     return F.regexp_extract(F.schema_of_variant(v), r"^([A-Z]+)", 1)
 
 
-def member_is_nonempty_string(v: Column, name: str) -> Column:
-    """True when the object variant ``v`` has member ``name`` holding a non-empty JSON string."""
-    m = F.try_variant_get(v, f"$.{name}", "variant")
+def member_is_nonempty_string(text: Column, name: str) -> Column:
+    """True when the JSON object ``text`` has member ``name`` holding a non-empty JSON string.
+
+    Only that member is built, so the object may repeat other names or be of any size.
+    """
+    m = F.from_json(text, f"{name} variant", STRICT_JSON_OPTIONS)[name]
     return (
         m.isNotNull()
         & (variant_type(m) == F.lit("STRING"))

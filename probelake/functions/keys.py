@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,14 +18,10 @@ from probelake.schemas import ARCHIVE_ROOT
 # Full key layout: root, day folder, file stamp, country, network, test, report id, suffix.
 KEY_LAYOUT_PATTERN = (
     r"^autoclaved/jsonl/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{8}T[0-9]{6}Z)-([A-Z]{2})-(AS[0-9]+)"
-    r"-([a-z_]+)-([^/ -]+)-0\.2\.0-probe\.json$"
+    r"-([a-z_]+)-([^/ -]+)-0\.2\.0-probe\.json\z"
 )
 
 
-# Up to this many names the filter is a plain OR of substring tests (pushable, codegen-friendly).
-MAX_OR_TERMS = 32
-
-
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -51,10 +46,7 @@ def names_any_substring(text: str | Column, names: Iterable[str]) -> Column:
     names = [n for n in dict.fromkeys(names) if n is not None]
     if not names:
         return F.lit(True)
-    if len(names) > MAX_OR_TERMS:
-        # One higher-order test instead of a very deep OR tree.
-        return F.exists(F.array(*[F.lit(n) for n in names]), lambda n: F.instr(t, n) > 0)
-    return reduce(lambda a, b: a | b, [t.contains(n) for n in names])
+    return t.rlike("|".join(re.escape(n) for n in names))
 
 
 def key_names_wanted_test(key: str | Column, names: Iterable[str], root: str = ARCHIVE_ROOT) -> Column:

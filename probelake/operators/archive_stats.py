@@ -26,8 +26,7 @@ from probelake.functions.keys import (
 from probelake.functions.time import utc_date
 from probelake.operators.reports import top_ranked
 from probelake.schemas import ARCHIVE_ROOT
-from probelake.sources.archive import list_shards
-from probelake.sources.tables import shard_rows
+from probelake.sources.archive import keys_of_shards
 
 
 def key_layout_parse(listing: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
@@ -45,7 +44,7 @@ def key_layout_parse(listing: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
         stamp.substr(7, 2).cast("int"),
         stamp.substr(10, 2).cast("int"),
         stamp.substr(12, 2).cast("int"),
-        stamp.substr(14, 2).cast("decimal(16,6)"),
+        F.when(stamp.substr(14, 2) < "60", stamp.substr(14, 2)).cast("decimal(16,6)"),
         F.lit("UTC"),
     )
     return keys.select(
@@ -91,14 +90,10 @@ def late_uploads(listing: DataFrame, root: str = ARCHIVE_ROOT) -> DataFrame:
 
 def shard_volume_summary(listing: DataFrame, shards: DataFrame, test_names: Iterable[str]) -> DataFrame:
     """Objects, bytes, empty objects and wanted-test objects under each shard prefix (every shard listed)."""
-    names = list(test_names)
-    per_shard_root = {shard: root for shard, root in shard_rows(shards)}
-    tagged = list_shards(listing, shards, with_listing=True)
-    root_of = F.create_map(*[x for s, r in per_shard_root.items() for x in (F.lit(s), F.lit(r))])
-    root_col = F.element_at(root_of, F.col("shard")) if per_shard_root else F.lit(None)
-    rel = F.expr("substring(key, length(_root) + 1)")
-    wanted = names_any_substring(rel, names)
-    sized = tagged.withColumn("_root", root_col).withColumn("_wanted", wanted)
+    below = F.substr("key", F.length("prefix_root") + 1)
+    sized = keys_of_shards(listing.select("key", "size_bytes"), shards).withColumn(
+        "_wanted", names_any_substring(below, list(test_names))
+    )
     agg = sized.groupBy("shard").agg(
         F.count(F.lit(1)).alias("objects"),
         F.sum("size_bytes").alias("total_bytes"),
@@ -167,19 +162,17 @@ def glob_missed_files(listing: DataFrame, content: DataFrame, keywords: Iterable
     def tail(k: str) -> str:
         return "^[^/]*-" + re.escape(k) + r"[^/]*-0\.2\.0-probe\.json$"
 
-    # The stamp of a valid day is 8 digits, so the glob's tail starts at character 14.
+    # The day's stamp, a T and four more characters.
     stamped = F.col("_name").startswith(F.concat(F.regexp_replace("_day", "-", ""), F.lit("T"))) & (
         F.length("_name") >= 13
     )
-    rest = F.col("_name").substr(14, 1 << 30)
     all_kw = F.array_compact(F.array(*[F.when(F.col("_name").rlike(tail(k)), F.lit(k)) for k in kws]))
-    time_kw = F.array_compact(F.array(*[F.when(stamped & rest.rlike(tail(k)), F.lit(k)) for k in kws]))
-    per_key = objs.select("key", "_day", all_kw.alias("_all"), time_kw.alias("_time")).select(
+    per_key = objs.select("key", "_day", all_kw.alias("_all"), stamped.alias("_kept")).select(
         "key",
         F.to_date("_day", "yyyy-MM-dd").alias("folder_date"),
         F.explode("_all").alias("keyword"),
-        "_time",
-    ).withColumn("_kept", F.array_contains("_time", F.col("keyword")))
+        "_kept",
+    )
     nonblank = content.groupBy("object_key").agg(F.count_if(~is_blank("line")).alias("_lines"))
     joined = per_key.join(nonblank, per_key["key"] == nonblank["object_key"], "left")
     return joined.groupBy("folder_date", "keyword").agg(

@@ -42,6 +42,10 @@ def latest_per_id(
     return out
 
 
+# Timestamps to the microsecond; the default stops at milliseconds.
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def duplicate_id_summary(df: DataFrame, id_col: str = "id") -> DataFrame:
     """Ids stored more than once: copies, distinct whole-row versions, batches, bucket range.
 
@@ -51,7 +55,7 @@ def duplicate_id_summary(df: DataFrame, id_col: str = "id") -> DataFrame:
     Rows are collapsed to distinct (id, digest) with partial aggregation, then counted per id.
     """
     value_cols = [c for c in df.columns if c != id_col]
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in value_cols])), 256)
+    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in value_cols]), EXACT_TIMES), 256)
     per_version = df.groupBy(id_col, digest.alias("_v")).agg(
         F.count(F.lit(1)).alias("_copies"),
         F.min("bucket_date").alias("_first"),

@@ -10,13 +10,13 @@ from pyspark.sql import types as T
 
 from probelake.functions.json_lines import (
     array_length,
+    elements,
     id_text,
+    is_array,
     is_blank,
     is_valid_json,
-    json_value,
     member_is_nonempty_string,
     parse_lines,
-    variant_is_object,
 )
 from probelake.functions.keys import (
     file_name,
@@ -74,28 +74,21 @@ def parse_error_summary(content: DataFrame) -> DataFrame:
     )
 
 
-def _verdict(v: Column, valid: Column, line: Column) -> Column:
-    """``struct(skip, reason)`` of one line.
+def _verdict(valid: Column, line: Column) -> Column:
+    """``struct(skip, reason)`` of one line; ``valid`` tells whether it is one complete JSON value."""
+    array = valid & is_array(line)
+    records = F.when(array, elements(line)).otherwise(F.array(line))
 
-    ``valid`` tells whether the line is one complete JSON value; ``v`` is the line as a
-    variant, used to look up members.
-    """
-    is_object = valid & line.rlike(_STARTS_OBJECT)
-    is_array = valid & line.rlike(_STARTS_ARRAY)
-    elems = F.when(is_array, F.try_variant_get(v, "$", "array<variant>"))
-
-    def records_lack(name: str) -> Column:
-        on_object = ~member_is_nonempty_string(v, name)
-        on_array = F.exists(elems, lambda e: ~member_is_nonempty_string(e, name))
-        return F.when(is_object, on_object).otherwise(on_array)
+    def lack(name: str) -> Column:
+        return F.exists(records, lambda e: ~F.coalesce(member_is_nonempty_string(e, name), F.lit(False)))
 
     reason = (
         F.when(~valid, F.lit("invalid_json"))
-        .when(~is_object & ~(is_array & F.forall(elems, variant_is_object)), F.lit("not_object"))
-        .when(records_lack("id"), F.lit("bad_id"))
-        .when(records_lack("test_name"), F.lit("bad_test_name"))
+        .when(~F.forall(records, lambda e: F.coalesce(e.rlike(_STARTS_OBJECT), F.lit(False))), F.lit("not_object"))
+        .when(lack("id"), F.lit("bad_id"))
+        .when(lack("test_name"), F.lit("bad_test_name"))
     )
-    skip = is_blank(line) | (is_array & (F.size(elems) == 0))
+    skip = is_blank(line) | (array & (F.size(records) == 0))
     return F.struct(skip.alias("skip"), F.when(~skip, reason).alias("reason"))
 
 
@@ -106,22 +99,13 @@ def line_verdicts(content: DataFrame) -> DataFrame:
     objects), ``bad_id`` and ``bad_test_name`` (a record lacks a non-empty string member).
     Blank lines and empty arrays are skipped, not bad.
 
-    The validity flag (a strict tokenizer pass) and the variant (for member lookups) are
-    computed once per line and bound to a lambda variable, and the verdict is produced by a
-    generator, so later filters on it are not pushed down (which would repeat both inside
-    the predicate).
+    The validity flag is computed once per line and bound to a lambda variable, and the verdict
+    is produced by a generator, so later filters on it are not pushed down (which would repeat
+    the work inside the predicate).
     """
     line = F.col("line")
-    nonblank = ~is_blank(line)
-    parsed = F.array(
-        F.struct(
-            F.when(nonblank, json_value(line)).alias("v"),
-            (nonblank & is_valid_json(line)).alias("ok"),
-        )
-    )
-    judged = content.select(
-        "*", F.explode(F.transform(parsed, lambda r: _verdict(r["v"], r["ok"], line))).alias("_j")
-    )
+    valid = F.array(~is_blank(line) & is_valid_json(line))
+    judged = content.select("*", F.explode(F.transform(valid, lambda ok: _verdict(ok, line))).alias("_j"))
     return judged.select(*content.columns, F.col("_j.skip").alias("skip"), F.col("_j.reason").alias("reason"))
 
 

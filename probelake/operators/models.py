@@ -103,7 +103,7 @@ def score_failures(model: PipelineModel, examples: DataFrame) -> DataFrame:
 
 
 def network_profiles(m: DataFrame, top_errors: int = 6) -> tuple[DataFrame, list[str]]:
-    """Per network over Tor-family tests: volume, success rate, mean log runtime and error shares.
+    """Per network with a known outcome over Tor-family tests: volume, success rate, mean log runtime and error shares.
 
     Returns the profiles and the error texts behind ``error_share_0``, ``error_share_1``, ...
 
@@ -142,10 +142,10 @@ def network_profiles(m: DataFrame, top_errors: int = 6) -> tuple[DataFrame, list
     def share(c: str):
         return F.when(F.col("failures") > 0, F.col(c) / F.col("failures")).otherwise(F.lit(0.0))
 
-    return per.select(
+    return per.where(F.col("known") > 0).select(
         "probe_asn",
         "measurements",
-        F.when(F.col("known") > 0, F.col("successes") / F.col("known")).otherwise(F.lit(0.0)).alias("success_rate"),
+        (F.col("successes") / F.col("known")).alias("success_rate"),
         F.coalesce(F.col("log_runtime"), F.lit(0.0)).alias("log_runtime"),
         *[share(f"_err{i}").alias(f"error_share_{i}") for i in range(len(errors))],
         share("_err_other").alias("error_share_other"),
@@ -156,6 +156,11 @@ def cluster_networks(profiles: DataFrame, feature_cols: Sequence[str], k: int =
     """K-means (iterated to convergence) over standardised network features; adds ``cluster``."""
     vec = VectorAssembler(inputCols=list(feature_cols), outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
-    km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=100, tol=1e-6)
-    model = Pipeline(stages=[vec, scaler, km]).fit(profiles)
+    rounds = 100
+    while True:
+        km = KMeans(featuresCol="_features", predictionCol="cluster", k=k, seed=seed, maxIter=rounds, tol=1e-6)
+        model = Pipeline(stages=[vec, scaler, km]).fit(profiles)
+        if model.stages[-1].summary.numIter < rounds:
+            break
+        rounds *= 2
     return model.transform(profiles).drop("_raw", "_features")

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from probelake.session import work_dir
+
 
 def _order(keys: Sequence[str | Column]) -> list[Column]:
     return [F.asc_nulls_first(k) if isinstance(k, str) else k for k in keys]
@@ -46,10 +48,12 @@ def with_position(df: DataFrame, keys: Sequence[str | Column], position_col: str
     ``monotonically_increasing_id`` holds its partition in the upper bits and its place
     within the partition in the lower 33, so no second shuffle is needed: the position is the
     place within the partition plus the rows of all earlier partitions, taken from a small
-    per-partition count table (one row per partition, broadcast).
+    per-partition count table (one row per partition, broadcast). The sorted rows are stored
+    first: sorting again for the counts could split them at other places.
     """
     order = _order(keys)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    work_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
     )
@@ -61,6 +65,6 @@ def with_position(df: DataFrame, keys: Sequence[str | Column], position_col: str
         ).alias("_offset"),
     )
     numbered = tagged.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + F.col("_local")).cast("int").alias(position_col), *df.columns
+        (F.col("_offset") + F.col("_local")).cast("long").alias(position_col), *df.columns
     )
     return numbered.orderBy(position_col)

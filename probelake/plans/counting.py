@@ -78,7 +78,8 @@ def manifest_driven_count(spark: SparkSession, folder: str) -> DataFrame:
     status.where(F.col("_listed").isNull()).select("key").write.mode("overwrite").text(
         run_dir(spark, "manifest_driven_count") + "/missing_keys"
     )
-    per_obj = wanted_rows_per_object(wh.lines, wh.wanted).withColumnRenamed("object_key", "key")
+    named = wh.lines.join(keys.withColumnRenamed("key", "object_key"), "object_key", "left_semi")
+    per_obj = wanted_rows_per_object(named, wh.wanted).withColumnRenamed("object_key", "key")
     joined = status.join(per_obj, "key", "left")
     return joined.agg(
         F.count_if(F.col("_listed").isNotNull()).alias("keys_read"),

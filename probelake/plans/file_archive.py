@@ -22,9 +22,8 @@ from probelake.operators.filters import filter_countries, filter_tests
 from probelake.operators.flatten import flatten_vanilla_tor
 from probelake.operators.reports import sort_report
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA, VANILLA_TOR_SCHEMA
-from probelake.sources.archive import glob_escape, list_files_distributed, list_shards, read_text_lines, wanted_in_shard
+from probelake.sources.archive import glob_escape, list_files_distributed, read_text_lines, wanted_in_shards
 from probelake.sources.scans import scan_files
-from probelake.sources.tables import shard_rows
 from probelake.sources.sinks import write_key_manifests, write_report_csv
 
 
@@ -46,14 +45,14 @@ def shard_manifests_files(
     and empty objects and names starting with ``.`` or ``_`` are kept. Returns the
     ``(shard, key)`` rows written.
     """
-    roots = {root for _, root in shard_rows(shards)}
+    roots = shards.select("prefix_root").where("prefix_root is not null").distinct().orderBy("prefix_root")
     listing = None
-    for prefix_root in sorted(roots):
+    for (prefix_root,) in roots.collect():
         part = list_files_distributed(spark, store_root, prefix_root)
         listing = part if listing is None else listing.unionByName(part)
     if listing is None:
         return spark.createDataFrame([], "shard string, key string")
-    keys = wanted_in_shard(list_shards(listing, shards), shards, list(names))
+    keys = wanted_in_shards(listing, shards, list(names))
     write_key_manifests(keys, manifest_path, mode="overwrite")
     return keys
 

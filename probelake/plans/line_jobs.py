@@ -114,12 +114,14 @@ COMPACT_SCHEMA = T.StructType(
 
 
 def compact_lines(content: DataFrame, path: str) -> None:
-    """Write every parsed line as a nested Parquet table partitioned by bucket date and test name.
+    """Write every parsed line as a nested Parquet table in folders per bucket date and test name.
 
-    A rerun replaces only the partitions it writes.
+    The files keep both columns, as a folder name can't tell an empty test name from NULL. A
+    rerun replaces only the partitions it writes.
     """
     parsed = parse_measurements(content, MEASUREMENT_SCHEMA, keep=["object_key", "line_no"])
-    write_partitioned_table(parsed, path, ["bucket_date", "test_name"])
+    folders = {"bucket_day": F.col("bucket_date"), "test": F.col("test_name")}
+    write_partitioned_table(parsed.withColumns(folders), path, list(folders))
 
 
 def compact_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:

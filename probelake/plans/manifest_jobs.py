@@ -10,7 +10,7 @@ from probelake.functions.keys import key_names_wanted_test, shard_of
 from probelake.plans.common import Warehouse
 from probelake.schemas import ARCHIVE_ROOT
 from probelake.session import run_dir
-from probelake.sources.archive import list_shards, wanted_in_shard
+from probelake.sources.archive import wanted_in_shards
 from probelake.sources.sinks import read_key_manifests
 from probelake.sources.sinks import write_key_manifests as write_key_manifests_op
 
@@ -19,7 +19,7 @@ REFRESH_PREFIX = "autoclaved/jsonl/2024-"
 
 def shard_manifest_keys(listing: DataFrame, shards: DataFrame, test_names: list[str]) -> DataFrame:
     """``(shard, key)`` of every listed key under a shard prefix that names a wanted test."""
-    return wanted_in_shard(list_shards(listing, shards), shards, test_names)
+    return wanted_in_shards(listing, shards, test_names)
 
 
 def write_key_manifests(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,14 +24,6 @@ from probelake.sources.sinks import read_report_csv, write_report_csv as write_r
 
 REPORT_DAY = "2024-01-28"
 
-OUTCOME_COUNT_SCHEMA = T.StructType(
-    [
-        T.StructField("country", T.StringType()),
-        T.StructField("platform", T.StringType()),
-        T.StructField("success", T.BooleanType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
 AVG_RUNTIME_SCHEMA = T.StructType(
     [
         T.StructField("country", T.StringType()),
@@ -117,14 +109,16 @@ def day_flat_vanilla_tor(wh: Warehouse, day: str = REPORT_DAY, countries=None) -
 def vanilla_tor_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
     """One day's Vanilla Tor outcome counts, sorted and exported as headerless CSV under the run folder."""
     wh = Warehouse(spark, folder)
-    report = sort_report_op(aggregates.outcome_counts(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS))
-    write_report_csv_op(report, run_dir(spark, "vanilla_tor_outcome_report") + "/report")
+    out = run_dir(spark, "vanilla_tor_outcome_report")
+    report = sort_report_op(aggregates.outcome_counts(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS)).checkpoint()
+    write_report_csv_op(report, out + "/report")
     return report
 
 
 def vanilla_tor_runtime_report(spark: SparkSession, folder: str) -> DataFrame:
     """One day's Vanilla Tor mean runtimes, sorted and exported as headerless CSV under the run folder."""
     wh = Warehouse(spark, folder)
-    report = sort_report_op(aggregates.outcome_avg_runtime(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS))
-    write_report_csv_op(report, run_dir(spark, "vanilla_tor_runtime_report") + "/report")
+    out = run_dir(spark, "vanilla_tor_runtime_report")
+    report = sort_report_op(aggregates.outcome_avg_runtime(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS)).checkpoint()
+    write_report_csv_op(report, out + "/report")
     return report

@@ -1,6 +1,6 @@
 -- Tolerant parse of raw lines: one record per object line or array element.
 -- Blank lines give nothing; invalid text, null and scalars give one NULL record;
--- an array of objects (or nulls) gives one record per element, any other array one NULL record.
+-- an array gives one record per element, a NULL one for elements that aren't objects.
 _docs AS (
   SELECT object_key, line_no, line,
          CASE WHEN regexp_full_match(line, '[ \t\r\n]*') THEN 'blank'
@@ -17,10 +17,5 @@ records AS (
   FROM _docs WHERE kind NOT IN ('blank', 'ARRAY')
   UNION ALL
   SELECT object_key, line_no, element, CASE WHEN json_type(v) = 'OBJECT' THEN v END AS rec
-  FROM (SELECT object_key, line_no, unnest(elems) AS v, generate_subscripts(elems, 1) - 1 AS element
-        FROM _arrays
-        WHERE len(list_filter(elems, lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))) = 0)
-  UNION ALL
-  SELECT object_key, line_no, 0 AS element, NULL AS rec
-  FROM _arrays WHERE len(list_filter(elems, lambda x: json_type(x) NOT IN ('OBJECT', 'NULL'))) > 0
+  FROM (SELECT object_key, line_no, unnest(elems) AS v, generate_subscripts(elems, 1) - 1 AS element FROM _arrays)
 )

@@ -7,8 +7,7 @@ o AS (
 ),
 m AS (
   SELECT o.key, o.d::DATE AS folder_date, kw.keyword,
-         starts_with(o.name, replace(o.d, '-', '') || 'T') AND length(o.name) >= 13
-           AND regexp_full_match(substr(o.name, 14), '[^/]*-' || regexp_escape(kw.keyword) || '[^/]*-0\.2\.0-probe\.json') AS kept
+         starts_with(o.name, replace(o.d, '-', '') || 'T') AND length(o.name) >= 13 AS kept
   FROM o JOIN kw ON regexp_full_match(o.name, '[^/]*-' || regexp_escape(kw.keyword) || '[^/]*-0\.2\.0-probe\.json')
 ),
 nb AS (

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.keys import names_any_substring, relative_key
-from probelake.sources.tables import shard_rows
 
 CONTENT_SCHEMA = T.StructType(
     [
@@ -40,31 +39,30 @@ def list_shards(listing: DataFrame, shards: DataFrame, with_listing: bool = Fals
     """``(shard, key)`` for every key under ``prefix_root + shard`` of each shard row.
 
     Overlapping shards repeat a key. Instead of a nested-loop join of keys and prefixes, each
-    key is expanded into its prefixes of the (few) configured prefix lengths and equi-joined
-    with the shard table, so the work stays one pass over the listing.
+    key is expanded into its prefixes of the configured prefix lengths and equi-joined with the
+    shard table, so the work stays one pass over the listing.
     """
-    spark = listing.sparkSession
-    rows = shard_rows(shards)
-    if not rows:
-        cols = ["shard", "key"] + (["size_bytes", "last_modified"] if with_listing else [])
-        return listing.where(F.lit(False)).select(F.lit(None).cast("string").alias("shard"), *cols[1:])
-    table = spark.createDataFrame([(root + shard, shard) for shard, root in rows], "prefix string, shard string")
-    lengths = sorted({len(root + shard) for shard, root in rows})
     keep = ["key", "size_bytes", "last_modified"] if with_listing else ["key"]
-    cands = listing.select(
-        *keep, F.explode(F.array_distinct(F.array(*[F.col("key").substr(1, n) for n in lengths]))).alias("prefix")
+    return keys_of_shards(listing.select(*keep), shards).select("shard", *keep)
+
+
+def keys_of_shards(listing: DataFrame, shards: DataFrame) -> DataFrame:
+    """``listing`` with ``shard`` and ``prefix_root`` of each shard row whose prefix a key has."""
+    table = (
+        shards.where(F.col("shard").isNotNull() & F.col("prefix_root").isNotNull())
+        .select(F.concat("prefix_root", "shard").alias("prefix"), "shard", "prefix_root")
+        .distinct()
     )
-    return cands.join(F.broadcast(table), "prefix").select("shard", *keep)
+    lengths = sorted(r[0] for r in table.select(F.length("prefix")).distinct().collect())
+    cuts = F.array(*[F.col("key").substr(1, n) for n in lengths]).cast("array<string>")
+    return listing.withColumn("prefix", F.explode(F.array_distinct(cuts))).join(table, "prefix").drop("prefix")
 
 
-def wanted_in_shard(shard_keys: DataFrame, shards: DataFrame, test_names: list[str]) -> DataFrame:
-    """Keys of a shard listing whose text after their shard's prefix root names a wanted test."""
-    roots = {root for _, root in shard_rows(shards)}
-    cond = None
-    for root in roots:
-        c = F.col("key").startswith(root) & names_any_substring(relative_key("key", root), test_names)
-        cond = c if cond is None else cond | c
-    return shard_keys.where(cond if cond is not None else F.lit(False))
+def wanted_in_shards(listing: DataFrame, shards: DataFrame, test_names: list[str]) -> DataFrame:
+    """``(shard, key)`` of each shard's keys whose text after the shard's own prefix root names a wanted test."""
+    found = keys_of_shards(listing.select("key"), shards)
+    below = F.substr("key", F.length("prefix_root") + 1)
+    return found.where(names_any_substring(below, test_names)).select("shard", "key")
 
 
 def read_object_lines(keys: DataFrame, listing: DataFrame, content: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from probelake.schemas import MANIFEST_SCHEMA
+
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_key_manifests(keys: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -33,12 +34,12 @@ def read_key_manifests(spark: SparkSession, path: str) -> DataFrame:
 
 def write_report_csv(df: DataFrame, path: str) -> None:
     """Overwrite a folder with the report as headerless CSV parts; no old part survives."""
-    df.write.mode("overwrite").option("header", "false").csv(path)
+    df.write.mode("overwrite").options(header=False, **KEEP_SPACES).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a headerless CSV report back with its column names and types (empty text reads as NULL)."""
-    return spark.read.schema(schema).option("header", "false").csv(path)
+    return spark.read.schema(schema).options(header=False, multiLine=True, **KEEP_SPACES).csv(path)
 
 
 def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite") -> None:
@@ -55,8 +56,3 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str], m
         .partitionBy(*partition_by)
         .parquet(path)
     )
-
-
-def manifest_schema() -> T.StructType:
-    """The ``(shard, key)`` schema of key manifests."""
-    return MANIFEST_SCHEMA

@@ -15,29 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on configuration tables that are read into driver memory to build predicates.
-MAX_CONFIG_ROWS = 10_000
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` of a warehouse folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores over all cores.
-
-    Parquet splits by row group, so a table written as a few large row groups reads in a few
-    tasks however many cores there are; for CPU-heavy work such as JSON parsing the rows are
-    then redistributed round-robin. A scan with at least as many splits as cores (any large
-    table) is returned unchanged, so this never adds a shuffle at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def measurements(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measurements")
 
@@ -46,11 +28,6 @@ def measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measurement_lines")
 
 
-def measurement_lines_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines, spread over all cores when the table has fewer splits than cores."""
-    return spread_small_scan(measurement_lines(spark, folder))
-
-
 def archive_objects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "archive_objects")
 
@@ -67,31 +44,16 @@ def prefix_shards(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "prefix_shards")
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    """Rows of a small configuration table, refusing one larger than ``MAX_CONFIG_ROWS``."""
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows")
-    return rows
-
-
-def _bounded_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a small configuration column, refusing unbounded input."""
-    rows = _bounded_rows(df.select(column), f"configuration column {column}")
-    return sorted({r[0] for r in rows if r[0] is not None})
+def _distinct_values(df: DataFrame, column: str) -> list:
+    """Distinct values of a configuration column, such as the test names."""
+    return sorted(r[0] for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
 def wanted_test_names(catalog: DataFrame) -> list[str]:
     """Names of the tests the count job keeps (``wanted`` true) from a test catalog."""
-    return _bounded_values(catalog.where(F.col("wanted")), "test_name")
+    return _distinct_values(catalog.where(F.col("wanted")), "test_name")
 
 
 def glob_keywords(catalog: DataFrame) -> list[str]:
     """File-name glob keywords of a test catalog."""
-    return _bounded_values(catalog, "glob_keyword")
-
-
-def shard_rows(shards: DataFrame) -> list[tuple[str, str]]:
-    """``(shard, prefix_root)`` pairs of a shard table (bounded)."""
-    rows = _bounded_rows(shards.select("shard", "prefix_root"), "shard table")
-    return sorted({(r["shard"], r["prefix_root"]) for r in rows})
+    return _distinct_values(catalog, "glob_keyword")

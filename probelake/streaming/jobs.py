@@ -20,8 +20,11 @@ from probelake.streaming import streams
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1000) -> DataFrame:
-    """One warehouse table of ``folder`` read as a file stream."""
+    """One warehouse table of ``folder`` read as a file stream, whether it is a folder of parts or one file."""
     schema = tables.read_table(spark, folder, name).schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return streams.parquet_stream(spark, path.toString(), schema, max_files=max_files)
     return streams.parquet_stream(spark, folder, schema, file_glob=f"{name}.parquet", max_files=max_files)
 
 

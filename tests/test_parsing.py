@@ -124,3 +124,44 @@ def test_non_standard_json_is_unparsable(spark):
     rows = parse_measurements(_lines(spark, lines), BASE_SCHEMA, keep=["line_no"]).collect()
     by_line = {r["line_no"]: r for r in rows}
     assert by_line[1]["id"] is None and by_line[2]["id"] is None and by_line[3]["id"] == "std"
+
+
+# Made-up lines and the rows that they give: an array with other elements, text after a value,
+# a stray bracket, a repeated member name.
+ODD_LINES = {
+    '[{"id":"a","test_name":"tor"},5,null]': [("a", "tor"), (None, None), (None, None)],
+    '{"id":"a","test_name":"tor"} junk': [(None, None)],
+    '{"id":"a","test_name":"tor"}]': [(None, None)],
+    '{"id":"a","id":"b","test_name":"tor"}': [("b", "tor")],
+    "[]": [],
+    "null": [(None, None)],
+}
+
+
+def test_odd_lines_give_whole_rows(spark):
+    from collections import Counter
+
+    from pyspark.sql import types as T
+
+    from probelake.functions.json_lines import parse_lines
+    from probelake.operators.line_stats import line_verdicts
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "test_name")])
+    lines = spark.createDataFrame([(x,) for x in ODD_LINES], "line string")
+    got = Counter((r.line, r.id, r.test_name) for r in parse_lines(lines, schema, keep=["line"]).collect())
+    assert got == Counter((line, *row) for line, rows in ODD_LINES.items() for row in rows)
+    assert [r.reason for r in line_verdicts(lines).collect()] == [
+        "not_object", "invalid_json", "invalid_json", None, None, "not_object"
+    ]
+
+
+def test_only_the_known_timestamp_forms_are_read(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from probelake.functions.json_lines import parse_lines
+
+    forms = ['"2024-01-05 10:10:10"', '"2024-01-05T10:10:10Z"', "1704449410", '"2024"', '"2024-01-05"', '"2024-01-05T10:10:10+02:00"']
+    lines = spark.createDataFrame([(i, f'{{"t":{x}}}') for i, x in enumerate(forms)], "n int, line string")
+    rows = parse_lines(lines, T.StructType([T.StructField("t", T.TimestampType())]), keep=["n"])
+    assert [r.s for r in rows.orderBy("n").select(F.unix_seconds("t").alias("s")).collect()] == [1704449410] * 3 + [None] * 3
