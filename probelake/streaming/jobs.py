@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.json_lines import parse_lines
+from probelake.functions.time import utc_date
 from probelake.schemas import BASE_SCHEMA
 from probelake.session import run_dir
 from probelake.sources import tables
-from probelake.sources.sinks import read_key_manifests
+from probelake.sources.sinks import read_key_manifests, write_partitioned_table
 from probelake.streaming import streams
 
 
@@ -81,12 +82,25 @@ def stream_key_manifests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time counts per country and test over the line stream of listed objects, two-day watermark."""
+    """Hourly event-time counts per country and test, replayed in order of upload with a two-day watermark.
+
+    A stored line table has no order of arrival. Its lines are therefore written once into a
+    folder per upload week of their object, and the weeks reach the stream one after the other,
+    each as one batch of many files. Every week's run continues from the same checkpoint, so a
+    row counts if no earlier week has moved the watermark past its window.
+    """
     base = run_dir(spark, "stream_windowed_counts_watermark")
-    listing = tables.archive_objects(spark, folder).select(F.col("key").alias("object_key"))
-    lines = table_stream(spark, folder, "measurement_lines").join(listing, "object_key", "left_semi")
+    uploads = tables.archive_objects(spark, folder).select(
+        F.col("key").alias("object_key"), F.date_trunc("week", utc_date("last_modified")).cast("date").alias("week")
+    )
+    lines = tables.measurement_lines(spark, folder).join(uploads, "object_key")
+    write_partitioned_table(lines, f"{base}/weeks", ["week"])
+    weeks = sorted(r["week"] for r in uploads.select("week").distinct().collect() if r["week"])
+    stored = spark.read.parquet(f"{base}/weeks")
     schema = T.StructType(list(BASE_SCHEMA.fields) + [T.StructField("measurement_start_time", T.TimestampType())])
-    rows = parse_lines(lines, schema)
-    streams.windowed_counts(rows, "measurement_start_time", ["probe_cc", "test_name"], f"{base}/counts",
-                            f"{base}/checkpoint")
+    for number, week in enumerate(weeks):
+        stored.where(F.col("week") == F.lit(week)).drop("week").write.parquet(f"{base}/landing/{number:05d}")
+        arrived = streams.parquet_stream(spark, f"{base}/landing/*", stored.drop("week").schema, max_files=None)
+        streams.windowed_counts(parse_lines(arrived, schema), "measurement_start_time", ["probe_cc", "test_name"],
+                                f"{base}/counts", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/counts")
