@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.operators import tor_stats
+from probelake.operators import reachability, tor_stats
 from probelake.plans.common import Warehouse
 
 
@@ -66,3 +66,18 @@ def network_daily_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 def blocking_onsets(spark: SparkSession, folder: str) -> DataFrame:
     """Per network, the first day its Vanilla Tor success rate collapses against the week before."""
     return tor_stats.blocking_onsets(Warehouse(spark, folder).measurements)
+
+
+def bootstrap_phase_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """Time that Vanilla Tor takes from one bootstrap phase to the next, per country."""
+    return reachability.bootstrap_phase_timing(Warehouse(spark, folder).measurements)
+
+
+def bridge_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Bridges blocked in one country told from dead ones, by how others reach them."""
+    return reachability.bridge_country_matrix(Warehouse(spark, folder).measurements)
+
+
+def tor_failure_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Per failed Vanilla Tor run, whether other tests worked on its network around that time."""
+    return reachability.tor_failure_context(Warehouse(spark, folder).measurements)
