@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.keys import day_glob, stamped_day_glob
-from probelake.operators import line_stats
+from probelake.operators import line_stats, raw_members
 from probelake.operators.dedup import latest_per_id
 from probelake.plans.common import Warehouse
 from probelake.schemas import BASE_SCHEMA, MEASUREMENT_SCHEMA, STORED_MEASUREMENT_SCHEMA
@@ -231,3 +231,13 @@ def pending_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Landing-zone ids per day folder that the measurement table already holds, and those still to load."""
     wh = Warehouse(spark, folder)
     return line_stats.pending_measurements(wh.lines, wh.measurements)
+
+
+def blocked_sites_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Web sites found blocked per country, with means, networks and days, from the raw results."""
+    return raw_members.blocked_sites_report(Warehouse(spark, folder).lines)
+
+
+def json_member_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON member of the landing zone's measurements per test, with kinds and frequency."""
+    return raw_members.json_member_catalog(Warehouse(spark, folder).lines)
