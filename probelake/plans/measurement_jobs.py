@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.operators import history
 from probelake.operators import measurement_stats as ms
 from probelake.operators.dedup import duplicate_id_summary
 from probelake.operators.quantiles import approx_quantiles, median_and_mad
 from probelake.operators.sessions import report_sessions as report_sessions_op
 from probelake.plans.common import Warehouse
+from probelake.session import run_dir
 
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-02-29"
@@ -112,3 +114,15 @@ def probe_ip_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def network_country_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Networks seen under more than one country code."""
     return ms.network_country_conflicts(Warehouse(spark, folder).measurements)
+
+
+def measurement_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every loaded version of each measurement with the batches it was valid for.
+
+    With ``target``, the history kept there takes in the folder's batches.
+    """
+    base = target or run_dir(spark, "measurement_history")
+    versions = history.load_versions(Warehouse(spark, folder).measurements, f"{base}/history")
+    return versions.select(
+        "id", "version", "valid_from", "valid_to", "bucket_date", "test_name", "test_runtime", F.col("test_keys.success").alias("success")
+    )
