@@ -2,6 +2,7 @@
 
 * :func:`count_wanted_files`: the count job as one lazy plan, a JSON scan of ``prefix*``
   with the key filter on each file's metadata path (files that fail it are never opened).
+* :func:`count_files_by_shard`: the count job once per configured prefix, saved in a folder.
 * :func:`shard_manifests_files`: list shard prefixes on the executors, keep wanted keys
   and write one text manifest per shard.
 * :func:`vanilla_tor_reports_files`: one day's Vanilla Tor files by stamped glob, flattened
@@ -22,8 +23,16 @@ from probelake.operators.filters import filter_countries, filter_tests
 from probelake.operators.flatten import flatten_vanilla_tor
 from probelake.operators.reports import sort_report
 from probelake.schemas import ARCHIVE_ROOT, BASE_SCHEMA, VANILLA_TOR_SCHEMA
-from probelake.sources.archive import glob_escape, list_files_distributed, read_text_lines, wanted_in_shards
-from probelake.sources.scans import scan_files
+from probelake.session import work_dir
+from probelake.sources.archive import (
+    LISTING_SCHEMA,
+    glob_escape,
+    list_files_distributed,
+    read_listed_lines,
+    read_text_lines,
+    wanted_in_shards,
+)
+from probelake.sources.scans import parse_measurements, scan_files
 from probelake.sources.sinks import write_key_manifests, write_report_csv
 
 
@@ -36,6 +45,36 @@ def count_wanted_files(
     return kept.agg(F.count(F.lit(1)).alias("row_count"))
 
 
+def count_files_by_shard(
+    spark: SparkSession, store_root: str, shards: DataFrame, names: Sequence[str], out_dir: str
+) -> DataFrame:
+    """Per shard, the files whose key names a wanted test and their rows of wanted tests.
+
+    Keys are listed from storage, names starting with ``.`` or ``_`` included, and each wanted file
+    is read once, however many shards it lies in. The counts replace those saved in ``out_dir``.
+    """
+    work_dir(spark)
+    listing = list_prefix_roots(spark, store_root, shards)
+    wanted = wanted_in_shards(listing, shards, list(names)).checkpoint()
+    files = listing.join(wanted.select("key").distinct(), "key")
+    lines = read_listed_lines(files, store_root)
+    rows = filter_tests(parse_measurements(lines, BASE_SCHEMA, keep=["key"]), names)
+    found = wanted.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")), "key", "left")
+    per_shard = found.groupBy("shard").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("row_count"))
+    every = shards.select("shard").distinct().join(per_shard, "shard", "left")
+    every.fillna(0, ["files", "row_count"]).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def list_prefix_roots(spark: SparkSession, store_root: str, shards: DataFrame) -> DataFrame:
+    """Every object under the prefix roots of ``shards``, each listed once."""
+    roots = shards.select("prefix_root").where("prefix_root is not null").distinct().orderBy("prefix_root")
+    listing = spark.createDataFrame([], LISTING_SCHEMA)
+    for (prefix_root,) in roots.collect():
+        listing = listing.unionByName(list_files_distributed(spark, store_root, prefix_root))
+    return listing.dropDuplicates(["key"])
+
+
 def shard_manifests_files(
     spark: SparkSession, store_root: str, shards: DataFrame, names: Sequence[str], manifest_path: str, root: str = ARCHIVE_ROOT
 ) -> DataFrame:
@@ -45,13 +84,7 @@ def shard_manifests_files(
     and empty objects and names starting with ``.`` or ``_`` are kept. Returns the
     ``(shard, key)`` rows written.
     """
-    roots = shards.select("prefix_root").where("prefix_root is not null").distinct().orderBy("prefix_root")
-    listing = None
-    for (prefix_root,) in roots.collect():
-        part = list_files_distributed(spark, store_root, prefix_root)
-        listing = part if listing is None else listing.unionByName(part)
-    if listing is None:
-        return spark.createDataFrame([], "shard string, key string")
+    listing = list_prefix_roots(spark, store_root, shards)
     keys = wanted_in_shards(listing, shards, list(names))
     write_key_manifests(keys, manifest_path, mode="overwrite")
     return keys

@@ -44,3 +44,8 @@ def reference_sql() -> dict[str, str]:
 def flat_reference_sql() -> dict[str, str]:
     """Job name to DuckDB SQL over the job's output with nested columns flattened (``a.b`` as ``a_b``)."""
     return _collect(".flat.sql")
+
+
+def reference_fragment(name: str) -> str:
+    """A shared fragment of the reference SQL, with the fragments that it names spliced in."""
+    return _expand("{{%s}}" % name)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -164,7 +165,7 @@ def iter_lines(stream, chunk_bytes: int = 8 << 20) -> Iterator[bytes]:
         yield carry
 
 
-def _filesystem(root: str):
+def filesystem(root: str):
     """A pyarrow file system and base path for a root URI or plain local path."""
     from urllib.parse import quote, unquote, urlsplit
 
@@ -190,7 +191,7 @@ def read_object_files(keys: DataFrame, root: str, partitions: int | None = None,
     def read(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        fs, path = _filesystem(base)
+        fs, path = filesystem(base)
 
         def emit(key: str, first: int, chunk: list[bytes]):
             return pa.RecordBatch.from_pydict(
@@ -221,6 +222,48 @@ def read_object_files(keys: DataFrame, root: str, partitions: int | None = None,
     return src.mapInArrow(read, CONTENT_SCHEMA)
 
 
+def line_start(file, position: int, chunk_bytes: int = 1 << 16) -> int:
+    """The first position from ``position`` on at which a line of an open file begins."""
+    if position == 0:
+        return 0
+    at = position - 1
+    file.seek(at)
+    while chunk := file.read(chunk_bytes):
+        found = chunk.find(b"\n")
+        if found >= 0:
+            return at + found + 1
+        at += len(chunk)
+    return at
+
+
+def read_listed_lines(listing: DataFrame, root: str, block_bytes: int = 128 << 20, batch_lines: int = 10_000) -> DataFrame:
+    """``(key, line)`` of every object of a listing ``(key, size_bytes)``, whatever its name.
+
+    Large objects are read in blocks by several tasks; a line belongs to the block in which it
+    begins. An object that can't be opened, an empty one included, fails the job. Bytes that aren't
+    UTF-8 are replaced.
+    """
+    base = root.rstrip("/")
+    blocks = listing.select(
+        "key",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("size_bytes") - 1, F.lit(0)), F.lit(block_bytes))).alias("start"),
+    )
+
+    def read(batches: Iterator) -> Iterator:
+        import pyarrow as pa
+
+        fs, path = filesystem(base)
+        for batch in batches:
+            for key, start in zip(batch["key"].to_pylist(), batch["start"].to_pylist(), strict=True):
+                with fs.open_input_file(f"{path}/{key}") as file:
+                    first, end = line_start(file, start), line_start(file, min(start + block_bytes, file.size()))
+                    lines = iter_lines(file.get_stream(first, max(0, end - first)))
+                    while chunk := [x.decode("utf-8", "replace") for x in islice(lines, batch_lines)]:
+                        yield pa.RecordBatch.from_pydict({"key": [key] * len(chunk), "line": chunk})
+
+    return blocks.repartition("key", "start").mapInArrow(read, "key string, line string")
+
+
 def read_text_lines(spark: SparkSession, store_root: str, pattern: str, line_numbers: bool = True) -> DataFrame:
     """``(key, line_no, line)`` of the files matching ``pattern`` under ``store_root``, split by block.
 
@@ -271,7 +314,7 @@ def list_files_distributed(spark: SparkSession, store_root: str, prefix: str, pa
     """
     import pyarrow.fs as pafs
 
-    fs, base = _filesystem(store_root.rstrip("/"))
+    fs, base = filesystem(store_root.rstrip("/"))
     parent, _, stem = prefix.rpartition("/")
     parent_path = f"{base}/{parent}" if parent else base
     entries = fs.get_file_info(pafs.FileSelector(parent_path, allow_not_found=True, recursive=False))
@@ -290,7 +333,7 @@ def list_files_distributed(spark: SparkSession, store_root: str, prefix: str, pa
     def list_folders(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        task_fs, task_base = _filesystem(root)
+        task_fs, task_base = filesystem(root)
         for batch in batches:
             for folder in batch.column("folder").to_pylist():
                 infos = task_fs.get_file_info(pafs.FileSelector(f"{task_base}/{folder}", recursive=True))

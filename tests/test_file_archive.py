@@ -5,14 +5,21 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder
 from probelake.plans.counting import count_wanted_measurements
-from probelake.plans.file_archive import count_wanted_files, shard_manifests_files, snapshot_archive, vanilla_tor_reports_files
+from probelake.plans.file_archive import (
+    count_files_by_shard,
+    count_wanted_files,
+    shard_manifests_files,
+    snapshot_archive,
+    vanilla_tor_reports_files,
+)
 from probelake.plans import manifest_jobs, report_jobs
 from probelake.sources import tables
-from probelake.sources.archive import list_files, list_files_distributed, read_object_files, read_text_lines
+from probelake.sources.archive import list_files, list_files_distributed, read_listed_lines, read_object_files, read_text_lines
 from probelake.sources.scans import parse_measurements, scan_files
 
 
@@ -123,3 +130,39 @@ def test_snapshot_round_trip(spark, tmp_path):
         want_keys.select(F.col("key").alias("object_key")), "object_key", "left_semi"
     )
     assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, want_lines.select("object_key", "line_no", "line").collect()))
+
+
+def test_blocks_of_any_size_give_the_same_lines(spark, tmp_path):
+    # Made-up text with every kind of line break and no final one.
+    (tmp_path / "_a").write_bytes("one\r\ntwo\n\nthree   é\rfour\n".encode() * 7 + b"last \xff")
+    (tmp_path / ".empty").write_bytes(b"")
+    listing = list_files_distributed(spark, str(tmp_path), "")
+    want = ["one", "two", "", "three   é", "four"] * 7 + ["last �"]
+    for size in (1, 3, 10, 64, 1 << 20):
+        got = [r["line"] for r in read_listed_lines(listing, str(tmp_path), block_bytes=size, batch_lines=2).collect()]
+        assert sorted(got) == sorted(want)
+
+
+def test_counts_by_shard_read_every_listed_file_and_replace_the_saved_counts(spark, tmp_path):
+    root, out = tmp_path / "store+tor", str(tmp_path / "counts")
+    files = {
+        "in/2024-01/_tor": '{"test_name":"tor"}\n[{"test_name":"tor"},{"test_name":"ndt"}]\nnot json\n',
+        "in/2024-01/.tor x": "",
+        "in/2024-01/ndt": '{"test_name":"tor"}\n',
+        "in/2024-02/a-tor": '{"test_name":"tor"}\n{"TEST_NAME":"tor"}\n',
+        "other/2024-01/tor": '{"test_name":"tor"}\n',
+    }
+    for key, text in files.items():
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).write_text(text)
+    shards = spark.createDataFrame([(x, "in/") for x in ("2024", "2024-01", "2024-01", "2023")], "shard string, prefix_root string")
+    for _ in range(2):
+        got = count_files_by_shard(spark, str(root), shards, ["tor"], out)
+        assert sorted(map(tuple, got.collect())) == [("2023", 0, 0), ("2024", 3, 3), ("2024-01", 2, 2)]
+        assert sorted(map(tuple, spark.read.parquet(out).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_a_listed_file_that_is_gone_fails_the_read(spark, tmp_path):
+    listing = spark.createDataFrame([("gone", 0)], "key string, size_bytes long")
+    with pytest.raises(Exception, match="gone"):
+        read_listed_lines(listing, str(tmp_path)).collect()
