@@ -1,5 +1,7 @@
 """Run one job over a warehouse folder: ``python -m probelake JOB FOLDER [--output PATH] [--format FMT]``.
 
+Jobs that take a prefix, day, tests, countries or target folder have an option for each; a job
+run again with the same target replaces what it wrote there or goes on where it stopped.
 With ``--output`` the result is written (Parquet by default, or CSV with a header);
 without it the first rows are shown. Under ``spark-submit`` the submitted session is used.
 """
@@ -30,6 +32,19 @@ JOB_MODULES = (counting, archive_jobs, line_jobs, report_jobs, measurement_jobs,
                stream_jobs)
 
 
+OPTIONS = {
+    "prefix": "key prefix of the objects to read",
+    "day": "day to report, as YYYY-MM-DD",
+    "tests": "test names, separated by commas",
+    "countries": "country codes, separated by commas",
+    "target": "folder that the job writes to",
+}
+
+
+def names(text: str) -> list[str]:
+    return text.split(",")
+
+
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job function ``(spark, folder) -> DataFrame`` defined in the job modules, by name."""
     jobs = {}
@@ -52,12 +67,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--ui", action="store_true", help="start the Spark web UI (off by default)")
+    for name, about in OPTIONS.items():
+        parser.add_argument(f"--{name}", help=about, type=names if name in ("tests", "countries") else str)
     args = parser.parse_args(argv)
+    given = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
+    if unknown := sorted(given.keys() - inspect.signature(jobs[args.job]).parameters.keys()):
+        parser.error(f"{args.job} takes no option {', '.join(unknown)}")
     builder = SparkSession.builder.appName(f"probelake-{args.job}").config("spark.ui.enabled", str(args.ui).lower())
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
-    result = jobs[args.job](spark, args.folder)
+    result = jobs[args.job](spark, args.folder, **given)
     if args.output:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

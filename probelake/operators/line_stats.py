@@ -109,14 +109,6 @@ def line_verdicts(content: DataFrame) -> DataFrame:
     return judged.select(*content.columns, F.col("_j.skip").alias("skip"), F.col("_j.reason").alias("reason"))
 
 
-def quarantine_split(content: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(bad, good)``: bad lines with their reason and text, and the good lines passed on."""
-    judged = line_verdicts(content)
-    bad = judged.where(F.col("reason").isNotNull()).drop("skip")
-    good = judged.where(~F.col("skip") & F.col("reason").isNull()).drop("skip", "reason")
-    return bad, good
-
-
 def _listed_objects(listing: DataFrame, condition) -> DataFrame:
     return listing.where(condition).select(F.col("key").alias("object_key")).distinct()
 

@@ -28,10 +28,7 @@ FAILURE_FEATURES = ("country", "network", "platform", "software_version", "start
 
 
 def failure_examples(m: DataFrame, holdout_percent: int = 20) -> DataFrame:
-    """Vanilla Tor measurements with a known outcome, each id once, with features and a failure label.
-
-    The train/test split is a hash of the id, so it is the same on every run and retry.
-    """
+    """Vanilla Tor measurements with a known outcome, each id once, with features and a failure label."""
     latest = latest_per_id(
         filter_tests(m, ["vanilla_tor"]).where(F.col("test_keys.success").isNotNull()),
         [
@@ -43,8 +40,27 @@ def failure_examples(m: DataFrame, holdout_percent: int = 20) -> DataFrame:
             F.col("test_keys.success").alias("success"),
         ],
     )
+    return labelled_examples(latest, holdout_percent)
+
+
+def run_examples(runs: DataFrame, holdout_percent: int = 20) -> DataFrame:
+    """The same examples from a table of Vanilla Tor runs, one row per ``run_id``."""
+    known = runs.where(F.col("success").isNotNull()).select(
+        F.col("run_id").alias("id"),
+        F.col("probe_cc").alias("country"),
+        F.col("probe_asn").alias("network"),
+        "platform",
+        "software_version",
+        utc_hour_of_day("measurement_start_time").alias("start_hour"),
+        "success",
+    )
+    return labelled_examples(known, holdout_percent)
+
+
+def labelled_examples(known: DataFrame, holdout_percent: int) -> DataFrame:
+    """Features as text, the failure label, and a split by a hash of the id, which is the same on every run."""
     bucket = F.pmod(F.xxhash64("id"), F.lit(100))
-    return latest.select(
+    return known.select(
         "id",
         *[F.coalesce(F.col(c).cast("string"), F.lit("(none)")).alias(c) for c in FAILURE_FEATURES],
         F.when(F.col("success"), 0.0).otherwise(1.0).alias("label"),

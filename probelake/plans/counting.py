@@ -50,17 +50,21 @@ def count_wanted_in(listing: DataFrame, content: DataFrame, names: Sequence[str]
     return restrict_to_objects(per_obj, keys)
 
 
-def count_wanted_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Count wanted-test measurements in the archive objects under the 2024 prefix whose key names a wanted test."""
+def count_wanted_measurements(
+    spark: SparkSession, folder: str, prefix: str = COUNT_PREFIX, tests: Sequence[str] | None = None
+) -> DataFrame:
+    """Count wanted-test measurements in the archive objects under a prefix whose key names a wanted test."""
     wh = Warehouse(spark, folder)
-    per_obj = count_wanted_in(wh.listing, wh.lines, wh.wanted)
+    per_obj = count_wanted_in(wh.listing, wh.lines, tests or wh.wanted, prefix)
     return per_obj.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"))
 
 
-def daily_test_counts_report(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+def daily_test_counts_report(
+    spark: SparkSession, folder: str, n: int = 100, prefix: str = COUNT_PREFIX, tests: Sequence[str] | None = None
+) -> DataFrame:
     """First ``n`` (bucket date, test) groups of the counted rows, sorted by date (NULL first) then test."""
     wh = Warehouse(spark, folder)
-    per_obj = count_wanted_in(wh.listing, wh.lines, wh.wanted, groups=DAILY_KEYS)
+    per_obj = count_wanted_in(wh.listing, wh.lines, tests or wh.wanted, prefix, groups=DAILY_KEYS)
     daily = per_obj.groupBy(*DAILY_KEYS).agg(F.sum("n").cast("bigint").alias("count"))
     return head_report(daily, n, list(DAILY_KEYS))
 

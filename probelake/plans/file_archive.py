@@ -54,7 +54,7 @@ def count_files_by_shard(
     is read once, however many shards it lies in. The counts replace those saved in ``out_dir``.
     """
     work_dir(spark)
-    listing = list_prefix_roots(spark, store_root, shards)
+    listing = list_prefix_roots(spark, store_root, shards).checkpoint()
     wanted = wanted_in_shards(listing, shards, list(names)).checkpoint()
     files = listing.join(wanted.select("key").distinct(), "key")
     lines = read_listed_lines(files, store_root)

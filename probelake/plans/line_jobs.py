@@ -42,18 +42,17 @@ def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     return line_stats.parse_error_summary(Warehouse(spark, folder).lines)
 
 
-def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Set aside lines that cannot yield a usable measurement, with the first failed rule.
 
-    Bad lines (with text and reason) are written to a quarantine folder under the run folder;
-    the returned table lists them. The good lines are what
-    :func:`probelake.operators.line_stats.quarantine_split` passes on to loading.
+    Lines are judged once and written with their text to a folder per reason. Those without a
+    reason are good and can be loaded from there. The returned table lists the bad ones.
     """
-    wh = Warehouse(spark, folder)
-    bad, _good = line_stats.quarantine_split(wh.lines)
-    out = run_dir(spark, "quarantine_bad_lines")
-    bad.select("object_key", "line_no", "reason", "line").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine").select("object_key", "line_no", "reason")
+    path = run_dir(spark, "quarantine_bad_lines", target) + "/lines"
+    judged = line_stats.line_verdicts(Warehouse(spark, folder).lines).where("reason is not null or not skip")
+    judged.select("object_key", "line_no", "line", "reason").write.mode("overwrite").partitionBy("reason").parquet(path)
+    schema = "object_key string, line_no int, reason string"
+    return spark.read.schema(schema).parquet(path).where("reason is not null").select("object_key", "line_no", "reason")
 
 
 def key_filter_false_positives(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,9 +123,9 @@ def compact_lines(content: DataFrame, path: str) -> None:
     write_partitioned_table(parsed.withColumns(folders), path, list(folders))
 
 
-def compact_lines_to_table(spark: SparkSession, folder: str) -> DataFrame:
+def compact_lines_to_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Convert the landing zone's lines into a columnar nested table and read its flat subset back."""
-    path = run_dir(spark, "compact_lines_to_table") + "/measurements"
+    path = run_dir(spark, "compact_lines_to_table", target) + "/measurements"
     compact_lines(Warehouse(spark, folder).lines, path)
     return spark.read.schema(COMPACT_SCHEMA).parquet(path).select(*flat_line_columns())
 
@@ -199,10 +198,10 @@ def upsert_lines(
     return spark.read.parquet(table_path)
 
 
-def upsert_lines_into_measurements(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_lines_into_measurements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse the landing zone's lines, quarantine rows without id, and upsert them into the measurements by id."""
     wh = Warehouse(spark, folder)
-    base = run_dir(spark, "upsert_lines_into_measurements")
+    base = run_dir(spark, "upsert_lines_into_measurements", target)
     merged = upsert_lines(wh.lines, wh.listing, wh.measurements, f"{base}/measurements", f"{base}/quarantine")
     return merged.select(
         "id",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +24,13 @@ def shard_manifest_keys(listing: DataFrame, shards: DataFrame, test_names: list[
     return wanted_in_shards(listing, shards, test_names)
 
 
-def write_key_manifests(spark: SparkSession, folder: str) -> DataFrame:
+def write_key_manifests(
+    spark: SparkSession, folder: str, tests: Sequence[str] | None = None, target: str | None = None
+) -> DataFrame:
     """Write one text manifest per configured shard and return the manifests as read back."""
     wh = Warehouse(spark, folder)
-    path = run_dir(spark, "write_key_manifests") + "/manifests"
-    write_key_manifests_op(shard_manifest_keys(wh.listing, wh.shards, wh.wanted), path, mode="overwrite")
+    path = run_dir(spark, "write_key_manifests", target) + "/manifests"
+    write_key_manifests_op(shard_manifest_keys(wh.listing, wh.shards, tests or wh.wanted), path, mode="overwrite")
     return read_key_manifests(spark, path)
 
 
@@ -82,8 +86,10 @@ def refresh_manifests(candidates: DataFrame, existing: DataFrame, manifest_path:
     return new
 
 
-def incremental_manifest_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def incremental_manifest_refresh(
+    spark: SparkSession, folder: str, prefix: str = REFRESH_PREFIX, tests: Sequence[str] | None = None, target: str | None = None
+) -> DataFrame:
     """Keys listed since the saved manifests, appended to a manifest folder; the appended rows."""
     wh = Warehouse(spark, folder)
-    path = run_dir(spark, "incremental_manifest_refresh") + "/manifests"
-    return refresh_manifests(refresh_candidates(wh.listing, wh.wanted), wh.manifests, path)
+    path = run_dir(spark, "incremental_manifest_refresh", target) + "/manifests"
+    return refresh_manifests(refresh_candidates(wh.listing, tests or wh.wanted, prefix), wh.manifests, path)

@@ -121,7 +121,7 @@ def measurement_history(spark: SparkSession, folder: str, target: str | None = N
 
     With ``target``, the history kept there takes in the folder's batches.
     """
-    base = target or run_dir(spark, "measurement_history")
+    base = run_dir(spark, "measurement_history", target)
     versions = history.load_versions(Warehouse(spark, folder).measurements, f"{base}/history")
     return versions.select(
         "id", "version", "valid_from", "valid_to", "bucket_date", "test_name", "test_runtime", F.col("test_keys.success").alias("success")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import models
 from probelake.plans.common import Warehouse
+from probelake.sources.tables import read_table
 
 
 def tor_failure_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +20,12 @@ def tor_failure_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.score_failures(model, examples)
 
 
+def tor_run_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The same classifier trained on the table of Vanilla Tor runs, each run scored."""
+    examples = models.run_examples(read_table(spark, folder, "tor_runs")).cache()
+    return models.score_failures(models.train_failure_model(examples), examples)
+
+
 def network_behavior_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster networks by Tor-family success rate, runtime and error profile with k-means."""
     profiles, errors = models.network_profiles(Warehouse(spark, folder).measurements)

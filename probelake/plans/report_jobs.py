@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,11 +93,11 @@ def head_report(spark: SparkSession, folder: str) -> DataFrame:
     return head_report_op(aggregates.outcome_counts(outcome_columns(m)), 20, list(aggregates.OUTCOME_KEYS))
 
 
-def write_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+def write_report_csv(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the mean-runtime report as headerless CSV and read the folder back."""
     m = vanilla_tor_rows(Warehouse(spark, folder).measurements)
     report = sort_report_op(aggregates.outcome_avg_runtime(outcome_columns(m)), list(aggregates.OUTCOME_KEYS))
-    path = run_dir(spark, "write_report_csv") + "/report"
+    path = run_dir(spark, "write_report_csv", target) + "/report"
     write_report_csv_op(report, path)
     return read_report_csv(spark, path, AVG_RUNTIME_SCHEMA)
 
@@ -106,19 +108,23 @@ def day_flat_vanilla_tor(wh: Warehouse, day: str = REPORT_DAY, countries=None) -
     return filter_countries_op(flatten_op(rows), countries)
 
 
-def vanilla_tor_outcome_report(spark: SparkSession, folder: str) -> DataFrame:
+def vanilla_tor_outcome_report(
+    spark: SparkSession, folder: str, day: str = REPORT_DAY, countries: Sequence[str] | None = None, target: str | None = None
+) -> DataFrame:
     """One day's Vanilla Tor outcome counts, sorted and exported as headerless CSV under the run folder."""
     wh = Warehouse(spark, folder)
-    out = run_dir(spark, "vanilla_tor_outcome_report")
-    report = sort_report_op(aggregates.outcome_counts(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS)).checkpoint()
+    out = run_dir(spark, "vanilla_tor_outcome_report", target)
+    report = sort_report_op(aggregates.outcome_counts(day_flat_vanilla_tor(wh, day, countries)), list(aggregates.OUTCOME_KEYS)).checkpoint()
     write_report_csv_op(report, out + "/report")
     return report
 
 
-def vanilla_tor_runtime_report(spark: SparkSession, folder: str) -> DataFrame:
+def vanilla_tor_runtime_report(
+    spark: SparkSession, folder: str, day: str = REPORT_DAY, countries: Sequence[str] | None = None, target: str | None = None
+) -> DataFrame:
     """One day's Vanilla Tor mean runtimes, sorted and exported as headerless CSV under the run folder."""
     wh = Warehouse(spark, folder)
-    out = run_dir(spark, "vanilla_tor_runtime_report")
-    report = sort_report_op(aggregates.outcome_avg_runtime(day_flat_vanilla_tor(wh)), list(aggregates.OUTCOME_KEYS)).checkpoint()
+    out = run_dir(spark, "vanilla_tor_runtime_report", target)
+    report = sort_report_op(aggregates.outcome_avg_runtime(day_flat_vanilla_tor(wh, day, countries)), list(aggregates.OUTCOME_KEYS)).checkpoint()
     write_report_csv_op(report, out + "/report")
     return report

@@ -61,6 +61,7 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique output folder for one run of the job ``name`` under the work folder."""
-    return f"{work_dir(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
+def run_dir(spark: SparkSession, name: str, target: str | None = None) -> str:
+    """The output folder of a run of the job ``name``: ``target``, or a new one under the work folder."""
+    base = work_dir(spark)
+    return (target or f"{base.rstrip('/')}/{name}/run-{uuid.uuid4().hex}").rstrip("/")

@@ -1,8 +1,9 @@
 """Streaming jobs over a warehouse folder: each reads a table as a stream and returns the final result.
 
 The table files of the folder are the stream's input (new files arriving in the folder
-would be picked up by a later run with the same checkpoint). Outputs and checkpoints live
-under a run folder in the shared checkpoint directory.
+are picked up by a later run with the same checkpoint). Outputs and checkpoints live in the
+``target`` folder, and a later run with that folder goes on where the last one stopped. Without
+it each run starts anew in a folder of its own in the shared checkpoint directory.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | N
     return streams.parquet_stream(spark, folder, schema, file_glob=f"{name}.parquet", max_files=max_files)
 
 
-def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_lines(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Parse the landing-zone line stream into a nested table; the flat subset of the final table."""
-    base = run_dir(spark, "stream_ingest_lines")
+    base = run_dir(spark, "stream_ingest_lines", target)
     streams.ingest_lines(table_stream(spark, folder, "measurement_lines"), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(
         "object_key",
@@ -45,24 +46,24 @@ def stream_ingest_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_dedup_ids(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dedup_ids(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each measurement id of the parsed line stream, once."""
-    base = run_dir(spark, "stream_dedup_ids")
+    base = run_dir(spark, "stream_dedup_ids", target)
     streams.dedup_ids(table_stream(spark, folder, "measurement_lines"), f"{base}/ids", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/ids").select("id")
 
 
-def stream_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running counts per bucket date and test over the measurement stream; the final state."""
-    base = run_dir(spark, "stream_daily_counts")
+    base = run_dir(spark, "stream_daily_counts", target)
     rows = table_stream(spark, folder, "measurements")
     streams.running_counts(rows, ["bucket_date", "test_name"], f"{base}/counts", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/counts").select("bucket_date", "test_name", "count")
 
 
-def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_outcome_counts(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Running Vanilla Tor outcome counts over the measurement stream; the final state."""
-    base = run_dir(spark, "stream_outcome_counts")
+    base = run_dir(spark, "stream_outcome_counts", target)
     rows = table_stream(spark, folder, "measurements").where(F.col("test_name") == F.lit("vanilla_tor")).select(
         F.col("probe_cc").alias("country"),
         F.col("annotations.platform").alias("platform"),
@@ -72,9 +73,9 @@ def stream_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{base}/counts").select("country", "platform", "success", "count")
 
 
-def stream_key_manifests(spark: SparkSession, folder: str) -> DataFrame:
+def stream_key_manifests(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Per-shard manifests kept current from the listing stream; the manifests as read back."""
-    base = run_dir(spark, "stream_key_manifests")
+    base = run_dir(spark, "stream_key_manifests", target)
     wanted = tables.wanted_test_names(tables.test_catalog(spark, folder))
     streams.key_manifest_stream(table_stream(spark, folder, "archive_objects"), wanted, f"{base}/manifests",
                                 f"{base}/checkpoint")
