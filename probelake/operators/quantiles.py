@@ -2,22 +2,18 @@
 
 ``approx_quantiles`` uses Spark's mergeable quantile summaries (bounded memory per group).
 
-``exact_median`` never gathers a group's values in one place. It brackets the middle rank
-of each group with approximate percentiles, verifies the bracket with exact counts, and
-ranks only the (value, count) pairs inside it; a group whose bracket misses (possible only
-for small groups, where the approximation is coarse) falls back to its full value range.
+``exact_median`` never gathers a group's values in one place: it sorts all rows by group and
+value over many tasks, numbers them, and looks up the middle numbers of each group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rank accuracy of the bracketing percentiles: relative rank error 1 / ACCURACY.
-ACCURACY = 100_000
-_EPS = 3.0 / ACCURACY
+from probelake.operators.reports import with_position
 
 
 def approx_quantiles(
@@ -42,65 +38,15 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
 
     Returns one row per group with at least one non-NULL value: ``keys`` and ``out``.
     """
-    vals = df.select(*keys, F.col(value).alias("_x")).where(F.col("_x").isNotNull())
-    stats = vals.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_x", [max(0.0, 0.5 - _EPS), min(1.0, 0.5 + _EPS)], ACCURACY).alias("_b"),
-        F.min("_x").alias("_min"),
-        F.max("_x").alias("_max"),
+    values = df.select(*keys, F.col(value).alias("_x")).where(F.col("_x").isNotNull())
+    # The last sort column lets several tasks share the rows of one very frequent value.
+    placed = with_position(values.withColumn("_tie", F.monotonically_increasing_id()), [*keys, "_x", "_tie"], "_at")
+    groups = placed.groupBy(*keys).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    middle = F.array(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
+    wanted = groups.select(*keys, F.explode(middle).alias("_rank"), "_first").select(
+        *keys, (F.col("_first") + F.col("_rank")).alias("_at")
     )
-    stats = stats.select(
-        *keys,
-        "_n",
-        ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
-        (F.col("_n") / 2 + 1).cast("long").alias("_k2"),
-        F.get("_b", 0).alias("_lo"),
-        F.get("_b", 1).alias("_hi"),
-        "_min",
-        "_max",
-    )
-    # Exact counts below and within the bracket check that ranks k1 and k2 fall inside it.
-    s = stats.alias("s")
-    v = vals.alias("v")
-    joined = v.join(s, _join_keys(v, s, keys))
-    check = joined.groupBy(*[F.col(f"s.{k}").alias(k) for k in keys]).agg(
-        F.count_if(F.col("_x") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_x") <= F.col("_hi")).alias("_upto"),
-    )
-    c = check.alias("c")
-    bounds = s.join(c, _join_keys(s, c, keys)).select(
-        *[F.col(f"s.{k}").alias(k) for k in keys],
-        "_k1",
-        "_k2",
-        F.when((F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2")), F.col("_lo"))
-        .otherwise(F.col("_min"))
-        .alias("_lo"),
-        F.when((F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2")), F.col("_hi"))
-        .otherwise(F.col("_max"))
-        .alias("_hi"),
-        F.when((F.col("_below") < F.col("_k1")) & (F.col("_upto") >= F.col("_k2")), F.col("_below"))
-        .otherwise(F.lit(0))
-        .alias("_below"),
-    )
-    b = bounds.alias("b")
-    v2 = vals.alias("v2")
-    inside = (
-        v2.join(b, _join_keys(v2, b, keys))
-        .where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*[F.col(f"b.{k}").alias(k) for k in keys], "_x", "_k1", "_k2", "_below")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("_cum", F.col("_below") + F.sum("_c").over(w))
-    def covers(k: str) -> Column:
-        # A value covers the ranks (cum - c, cum].
-        return (F.col("_cum") - F.col("_c") < F.col(k)) & (F.col("_cum") >= F.col(k))
-
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(covers("_k1"), F.col("_x"))).alias("_v1"),
-        F.max(F.when(covers("_k2"), F.col("_x"))).alias("_v2"),
-    )
-    return picked.select(*keys, ((F.col("_v1") + F.col("_v2")) / 2).alias(out))
+    return wanted.join(placed.select("_at", "_x"), "_at").groupBy(*keys).agg(F.avg("_x").alias(out))
 
 
 def median_and_mad(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from probelake.operators.dedup import duplicate_id_summary
 from probelake.operators.quantiles import approx_quantiles, median_and_mad
 from probelake.operators.sessions import report_sessions as report_sessions_op
 from probelake.plans.common import Warehouse
-from probelake.session import run_dir
+from probelake.session import run_dir, work_dir
 
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-02-29"
@@ -72,11 +72,13 @@ def report_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def runtime_outlier_flags(spark: SparkSession, folder: str, k: float = 5.0) -> DataFrame:
     """Distinct (test, id, runtime) whose runtime exceeds the test's median by more than ``k`` MADs."""
+    work_dir(spark)
     m = Warehouse(spark, folder).measurements
     pairs = (
         m.where(F.col("test_name").isNotNull() & F.col("test_runtime").isNotNull())
         .select("test_name", "id", "test_runtime")
         .distinct()
+        .checkpoint()
     )
     stats = median_and_mad(pairs, ["test_name"], "test_runtime")
     flagged = pairs.join(stats, "test_name").where(

@@ -123,6 +123,14 @@ def test_failure_model_beats_majority_on_held_out(spark, sf01):
     assert all(0.0 <= r["failure_probability"] <= 1.0 for r in test)
 
 
+def test_failure_model_learns_from_runs_that_fail_for_a_reason(spark, sf01):
+    scored = model_jobs.tor_run_failure_model(spark, sf01).where(F.col("split") == "test")
+    test = scored.select("label", "prediction").collect()
+    failed = sum(r["label"] for r in test) / len(test)
+    accuracy = sum(r["label"] == r["prediction"] for r in test) / len(test)
+    assert accuracy > max(failed, 1 - failed) + 0.04
+
+
 def test_clusters_are_a_lloyd_fixed_point(spark, sf01):
     out = model_jobs.network_behavior_clusters(spark, sf01)
     feats = ["success_rate", "log_runtime"] + [c for c in out.columns if c.startswith("error_share_")]
