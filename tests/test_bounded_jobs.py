@@ -158,26 +158,28 @@ def test_inferred_scan_counts_match_declared_parse(spark, sf01):
             assert "id:string" in row["inferred_schema"]
 
 
-def test_watermark_windows_match_batch_counts(spark, sf01):
+def test_watermark_windows_count_the_rows_that_were_on_time(spark, sf01):
     got = stream_jobs.stream_windowed_counts_watermark(spark, sf01)
-    rows = got.collect()
-    assert rows
+    windows = got.select(F.unix_seconds("window_end"), "probe_cc", "test_name", "count").collect()
     from probelake.schemas import BASE_SCHEMA
     from probelake.sources.scans import parse_measurements
     from pyspark.sql import types as T
 
     schema = T.StructType(list(BASE_SCHEMA.fields) + [T.StructField("measurement_start_time", T.TimestampType())])
-    listing = tables.archive_objects(spark, sf01).select(F.col("key").alias("object_key"))
-    lines = tables.measurement_lines(spark, sf01).join(listing, "object_key", "left_semi")
-    batch = (
-        parse_measurements(lines, schema)
-        .where(F.col("measurement_start_time").isNotNull())
-        .groupBy(F.window("measurement_start_time", "1 hour").alias("w"), "probe_cc", "test_name")
-        .count()
-        .select(F.col("w.start").alias("s"), "probe_cc", "test_name", "count")
-    )
-    want = {(r["s"], r["probe_cc"], r["test_name"]): r["count"] for r in batch.collect()}
-    for r in rows:
-        assert want[(r["window_start"], r["probe_cc"], r["test_name"])] == r["count"]
-    latest = max(k[0] for k in want)
-    assert all(r["window_end"] <= latest - dt.timedelta(days=2) + dt.timedelta(hours=1) for r in rows)
+    listing = tables.archive_objects(spark, sf01).select(F.col("key").alias("object_key"), "last_modified")
+    lines = tables.measurement_lines(spark, sf01).join(listing, "object_key")
+    parsed = parse_measurements(lines, schema, keep=["last_modified"]).where("measurement_start_time is not null")
+    # Weeks begin on Monday; day 0 of the Unix epoch was a Thursday.
+    week = F.floor((F.unix_seconds("last_modified") / 86400 + 3) / 7)
+    weeks = defaultdict(list)
+    for r in parsed.select(week.alias("week"), F.unix_seconds("measurement_start_time").alias("at"), "probe_cc", "test_name").collect():
+        weeks[r.week].append((r.at, r.probe_cc, r.test_name))
+    want, passed = defaultdict(int), 0
+    for _, rows in sorted(weeks.items()):
+        for at, *group in rows:
+            end = at - at % 3600 + 3600
+            if end > passed:
+                want[(end, *group)] += 1
+        passed = max(passed, max(at for at, *_ in rows) - 2 * 86400)
+    assert windows
+    assert {tuple(r)[:3]: r["count"] for r in windows} == {k: n for k, n in want.items() if k[0] <= passed}
