@@ -9,6 +9,7 @@ one that fits in logarithmic time. Groups share nothing, so a lost task is simpl
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 
@@ -33,14 +34,21 @@ class WordTokenizer:
     It serves tokenizers that ignore case and white space and never join characters across
     white space or between a letter and a following mark such as a comma, so the ids of a text
     are those of its parts in turn. Up to ``most_words`` parts are remembered between calls.
+
+    Two kinds of texts are no such sum of parts and are tokenised whole: those with the string of
+    an added token such as ``<|endoftext|>``, in any case, and those with a combining mark on a
+    capital, as composing the two can give another letter after lower-casing than before.
     """
 
     MARK_AFTER_LETTER = r"([A-Za-z])([.,;:!?|#$%&*)]+)"
+    MARKED_CAPITAL = r"[A-Z]\p{M}"
 
     def __init__(self, path: str, most_words: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        added = [f"(?i:{re.escape(x.content)})" for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.indivisible = "|".join([self.MARKED_CAPITAL, *added])
         self.most_words = most_words
         self.known: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
@@ -48,6 +56,22 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, ``end_id`` after each text, and the number of ids per text."""
+        apart = pc.match_substring_regex(texts, self.indivisible)
+        whole = np.flatnonzero(apart.to_numpy(zero_copy_only=False))
+        if not len(whole):
+            return self.encode_words(texts, end_id)
+        tokens, counts = self.encode_words(pc.if_else(apart, pa.scalar("", texts.type), texts), end_id)
+        codes = [self.whole_ids(texts[i].as_py()) for i in whole.tolist()]
+        lengths = np.fromiter(map(len, codes), np.int64, len(codes))
+        ends = np.cumsum(counts)[whole] - 1
+        counts[whole] += lengths
+        return np.insert(tokens, np.repeat(ends, lengths), np.concatenate(codes)), counts
+
+    def whole_ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_words(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encode()``, for texts whose ids are those of their words."""
         words = pc.ascii_split_whitespace(
             pc.replace_substring_regex(pc.ascii_lower(texts), self.MARK_AFTER_LETTER, r"\1 \2")
         )
@@ -72,9 +96,11 @@ class WordTokenizer:
         numbers[missing] = before + np.arange(len(new))
         ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(codes), np.uint32)])
         lengths = np.concatenate([self.lengths, np.fromiter(map(len, codes), np.int64, len(codes))])
-        if len(lengths) <= self.most_words:
-            self.known.update(zip(new, range(before, len(lengths)), strict=True))
-            self.ids, self.lengths = ids, lengths
+        upto = min(len(lengths), self.most_words)
+        if upto > before:
+            self.known.update(zip(new, range(before, upto)))
+            self.lengths = lengths[:upto].copy()
+            self.ids = ids[: self.lengths.sum()].copy()
         return numbers, ids, lengths
 
 

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,6 +134,22 @@ def test_packing_keeps_every_token(docs):
     assert len(sequences) == -(-used // 4096)
 
 
+def test_token_ids_are_those_of_the_whole_text():
+    """Made-up texts with added tokens, near misses of them, and combining marks."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    tokenizer = packing.WordTokenizer(path)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|EndOfText|>", "<|endoftext", "J\u030c", "H\u0331", "E\u0301", "e\u0301"]
+    parts += ["\u0301", "It's", "WORD", "word", ".", ",'s", "|>", "12", " ", "\n", "\u00a0", "\u0915\u093f", "\u0130", "\u212a", "=\u0338"]
+    rng = random.Random(6)
+    texts = ["one<|endoftext|>two", "J\u030c H\u0331", "", "plain words."]
+    texts += ["".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(3_000)]
+    texts += ["".join(rng.choices(parts[7:], k=rng.randint(1, 9))) for _ in range(3_000)]
+    tokens, counts = tokenizer.encode(pa.array(texts), 2)
+    got = np.split(tokens, np.cumsum(counts)[:-1])
+    for text, found in zip(texts, got, strict=True):
+        assert found.tolist() == [*tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     sizes = sorted(np.random.default_rng(1).integers(1, 100, 300).tolist(), reverse=True)
     free, want = [], []
