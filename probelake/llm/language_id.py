@@ -188,7 +188,13 @@ def document_languages(docs: DataFrame) -> DataFrame:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that have no language."""
+    """``docs`` without texts that have no language: null texts and those without letters.
+
+    Where no document is labelled, no language can be named, but texts with letters still have one.
+    """
+    references = reference_texts(docs)
+    if not references:
+        return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     name = free_name(docs, "_found")
-    found = docs.withColumn(name, language_of(reference_texts(docs)))
+    found = docs.withColumn(name, language_of(references))
     return found.where(F.col(f"{name}.lang_pred") != UNDETERMINED).select(*docs.columns)

@@ -215,6 +215,14 @@ def test_language_on_unseen_documents(docs):
     assert not {303, 304, 305, 306} & {r.doc_id for r in language_id.drop_undetermined(docs).collect()}
 
 
+def test_documents_without_labels_are_kept(docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language_id.drop_undetermined(unlabelled)
+    assert kept.columns == docs.columns
+    want = [str(r[0]) for r in rows() if any(c.isalpha() for c in r[1] or "")]
+    assert ids(kept) == sorted(want)
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = "abcbcabcab"
     automaton = language_id.SuffixAutomaton(np.array([ord(c) - 97 for c in text]), 3)
