@@ -1,15 +1,18 @@
 """Find credentials in texts: known forms by pattern, unknown ones by entropy.
 
-Long strings with digits are candidates. A window slides over each, and its Shannon entropy is
-kept up to date from the counts of the character that enters and the one that leaves. Random
-strings reach an entropy that words and numbers don't; how high depends on how many characters
-the string draws from, so each character class has its own threshold. Candidates that match the
-allow-list, such as placeholders and counting sequences, are not reported.
+Long strings are candidates. A window slides over each, and its Shannon entropy is kept up to
+date from the counts of the character that enters and the one that leaves. Random strings reach
+an entropy that words and dates don't; how high depends on how many characters the string draws
+from, so each character class has its own threshold. The window decides, so a key is found behind
+a path or a name too. Windows that touch a match of the allow-list, such as a placeholder or a
+counting sequence, don't count.
+
+Random letters of one case are hardly more mixed than long words; only the most mixed are reported.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import log2
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +30,19 @@ KNOWN_FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 20, 0),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}+", 24, 0),
 }
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
-# Character class of the whole candidate and the least entropy in bits of a reported window; the first that matches.
-CLASSES = [(r"^[0-9_=+/-]+$", 4.0), (r"^[0-9a-fA-F_-]+$", 2.9), (r"^.*$", 3.7)]
+# Character class of a window and the least entropy in bits with which it is reported; the first that matches.
+CLASSES = [
+    (r"^[0-9]+$", 2.8),
+    (r"^[0-9_=+/-]+$", 3.3),
+    (r"^[0-9a-fA-F_-]*[0-9][0-9a-fA-F_-]*$", 2.9),
+    # Letters whose case changes as it does not in names made of words.
+    (r"^(?=.*[A-Z]{2})(?=(?:.*?[a-z][A-Z]){3})[A-Za-z_=+/-]+$", 3.7),
+    (r"^(?:[a-z]+|[A-Z]+)$", 3.9),
+    (r"^[A-Za-z_=+/-]+$", 4.1),
+    (r"^[A-Za-z0-9_=+/-]+$", 3.7),
+]
 ALLOWED = (
     r"(?i)example|placeholder|changeme|your[_-]|dummy|sample",
     r"(?i)0123456789|123456789|abcdefghij|qwertyuiop",
@@ -65,8 +77,12 @@ def matches(text: Column, pattern: str, least: int, group: int, place: int) -> C
     return F.when(text.rlike(pattern), F.aggregate(parts, start, add, lambda x: x["spans"])).otherwise(none)
 
 
-def highest_entropy(value: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy in bits per character of any full window of ``value``.
+def highest_entropy(
+    value: Column, window: int = WINDOW, least: Callable[[Column], Column] = lambda part: F.lit(0.0)
+) -> Column:
+    """The highest Shannon entropy in bits per character of any full window of ``value``, less ``least(window)``.
+
+    Windows for which ``least`` is null don't count; the result is null if none counts.
 
     A window of ``n`` characters with counts ``c`` has entropy ``log2(n) - sum(c log2 c) / n``.
     The sum changes by one count's term when a character leaves and by one when one enters.
@@ -91,22 +107,27 @@ def highest_entropy(value: Column, window: int = WINDOW) -> Column:
             + term(enters + 1)
             - term(enters)
         )
-        lowest = F.when(at >= window, F.least(state["lowest"], total)).otherwise(state["lowest"])
-        return F.struct(total.alias("total"), lowest.alias("lowest"))
+        above = F.lit(log2(window)) - total / window - least(F.substring(value, at - window + 1, F.lit(window)))
+        highest = F.when(at >= window, F.greatest(state["highest"], above)).otherwise(state["highest"])
+        return F.struct(total.alias("total"), highest.alias("highest"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(float(window * log2(window))).alias("lowest"))
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("highest"))
     positions = F.sequence(F.lit(1), F.length(value))
-    return F.aggregate(positions, start, slide, lambda x: F.lit(log2(window)) - x["lowest"] / window)
+    return F.aggregate(positions, start, slide, lambda x: x["highest"])
 
 
-def looks_random(value: Column, allowed: Sequence[str]) -> Column:
+def least_entropy(part: Column) -> Column:
+    """The threshold of the window's character class; null if it has other characters."""
     least = F.lit(None).cast("double")
     for pattern, bits in reversed(CLASSES):
-        least = F.when(value.rlike(pattern), F.lit(bits)).otherwise(least)
-    ordinary = F.lit(False)
+        least = F.when(part.rlike(pattern), F.lit(bits)).otherwise(least)
+    return least
+
+
+def looks_random(value: Column, allowed: Sequence[str]) -> Column:
     for pattern in allowed:
-        ordinary = ordinary | value.rlike(pattern)
-    return ~ordinary & (highest_entropy(value) >= least)
+        value = F.regexp_replace(value, pattern, " ")
+    return F.coalesce(highest_entropy(value, least=least_entropy) >= 0, F.lit(False))
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:

@@ -306,6 +306,31 @@ def test_random_strings_are_found_and_placeholders_allowed(spark):
     assert [r.spans for r in secret_scan.document_secrets(table).orderBy("doc_id").collect()] == ["entropy:4:24", "", "", ""]
 
 
+def test_random_parts_of_longer_strings_are_found(spark):
+    """Made-up keys, none of them real, alone and inside paths, names and padding."""
+    key = "Zk3vQ9xT7mLp2RwY8sHd4NcB6"
+    found = [
+        "QzRkWvTnXbLmHgJdPsYc",
+        "qZxTbWkRMvLdYHnCsgPJ",
+        "83920174652839104756",
+        f"sample_app/signing_key={key}",
+        f"/srv/example/{key}",
+        f"{key}AAAAAAAA{key}",
+        "/srv/example/" + "7A1C9E0B4D8F2365" * 2,
+    ]
+    ordinary = [
+        "getElementsByTagNameFromDocument",
+        "kraftfahrzeughaftpflichtversicherung",
+        "/usr/local/share/applications/background",
+        "2023-11-05/2024-12-31",
+        "your_api_key_1234567890",
+        "=" * 60,
+    ]
+    table = spark.createDataFrame(list(enumerate(found + ordinary)), "doc_id long, text string")
+    got = secret_scan.find_secrets(table).orderBy("doc_id").collect()
+    assert [[(x.start, x.end) for x in r.entropy] for r in got] == [[(0, len(x))] for x in found] + [[]] * len(ordinary)
+
+
 def test_near_copies_match_a_plain_search(docs):
     got = simhash.near_duplicates(docs).collect()
     assert sorted(str(r.doc_id) for r in got) == ids(docs)
