@@ -152,7 +152,7 @@ def reference_texts(
         return ()
     limit = F.create_map(*[F.lit(x) for pair in up_to.items() for x in pair])
     words = F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ")
-    middle = F.greatest(F.lit(1), (F.length("text") / 2).cast("int"))
+    middle = F.greatest(F.lit(1), (F.length(words) / 2).cast("int"))
     sample = labelled.where(F.xxhash64("doc_id") <= limit[F.col("lang")]).select(
         "lang", F.substring(words, middle, F.lit(characters)).alias("words")
     )

@@ -223,6 +223,13 @@ def test_documents_without_labels_are_kept(docs):
     assert ids(kept) == sorted(want)
 
 
+def test_language_labelled_only_on_tables_of_figures_is_learned(spark):
+    texts = {"en": "the thing and other words", "fr": "eau " + "1,234.50 | " * 200 + "question"}
+    table = [(i, texts[lang], lang) for i in range(20) for lang in texts]
+    learned = language_id.reference_texts(spark.createDataFrame(table, "doc_id long, text string, lang string"))
+    assert [lang for lang, _ in learned] == ["en", "fr"]
+
+
 def test_automaton_accepts_exactly_the_substrings():
     text = "abcbcabcab"
     automaton = language_id.SuffixAutomaton(np.array([ord(c) - 97 for c in text]), 3)
