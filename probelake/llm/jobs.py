@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.llm import exact_dedup, language_id, mixing, packing, quality, secret_scan, sharding, simhash, vector_search
+from probelake.llm import (
+    exact_dedup,
+    language_id,
+    mixing,
+    packing,
+    phrase_index,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    vector_search,
+)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,3 +65,9 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies it belongs to."""
     return simhash.near_duplicates(documents(spark, folder))
+
+
+def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that repeat passages of benchmark items, which a model must not be trained on."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return phrase_index.contaminated_documents(documents(spark, folder), items)
