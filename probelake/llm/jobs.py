@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from probelake.llm import (
     exact_dedup,
@@ -15,6 +16,7 @@ from probelake.llm import (
     sharding,
     simhash,
     vector_search,
+    whitening,
 )
 
 
@@ -71,3 +73,9 @@ def find_test_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that repeat passages of benchmark items, which a model must not be trained on."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     return phrase_index.contaminated_documents(documents(spark, folder), items)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen strongest uncorrelated components of each embedding; a deviation too large for a long is NULL."""
+    whitened = whitening.whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
