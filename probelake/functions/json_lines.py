@@ -46,13 +46,23 @@ def is_blank(line: str | Column) -> Column:
     return _col(line).rlike(BLANK_PATTERN)
 
 
+# Follows a line in the array that it is parsed in, to show that the line was one value.
+LINE_END = T.StructField("_line_end", T.BooleanType())
+
+
 def records(line: str | Column, schema: T.StructType) -> Column:
-    """Array of parsed records of one non-blank line (never NULL)."""
+    """Array of parsed records of one non-blank line (never NULL), with LINE_END as a last, unused field.
+
+    A line is parsed once, as the first element of an array of two. If text follows the line's value, or
+    the value closes the array early, the second element isn't where it should be.
+    """
     text = _col(line)
-    nothing = F.lit(None).cast(schema)
-    each = F.transform(elements(text), lambda e: F.from_json(e, schema, JSON_OPTIONS))
-    one = F.array(F.from_json(text, schema, JSON_OPTIONS))
-    return F.when(is_valid_json(text), F.when(is_array(text), each).otherwise(one)).otherwise(F.array(nothing))
+    marked = T.StructType([*schema.fields, LINE_END])
+    nothing = F.array(F.lit(None).cast(marked))
+    each = F.transform(elements(text), lambda e: F.from_json(e, marked, JSON_OPTIONS))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{LINE_END.name}":true}}]')), T.ArrayType(marked), JSON_OPTIONS)
+    one = F.transform(F.array(pair), lambda p: F.when((F.size(p) == 2) & F.get(p, F.lit(1))[LINE_END.name], F.get(p, F.lit(0))))
+    return F.when(is_array(text), F.when(is_valid_json(text), each).otherwise(nothing)).otherwise(one)
 
 
 def is_array(text: Column) -> Column:
@@ -61,8 +71,19 @@ def is_array(text: Column) -> Column:
 
 
 def elements(text: Column) -> Column:
-    """The elements of a JSON array as raw text; a JSON null is NULL."""
-    return F.from_json(text, T.ArrayType(T.StringType()), STRICT_JSON_OPTIONS)
+    """The elements of a valid JSON array as JSON text; a JSON null is NULL.
+
+    Spark takes the quotes off text elements, which could then pass for objects. A second parse tells
+    them apart: with a space after every quote, only text starts with a space.
+    """
+    strings = T.ArrayType(T.StringType())
+    spaced = F.replace(F.regexp_replace(text, r"\\.", "__"), F.lit('"'), F.lit('" '))
+    quoted = lambda e: F.regexp_replace(F.to_json(F.array(e)), r"^\[|\]$", "")
+    return F.zip_with(
+        F.from_json(text, strings, STRICT_JSON_OPTIONS),
+        F.from_json(spaced, strings, STRICT_JSON_OPTIONS),
+        lambda e, seen: F.when(seen.startswith(" "), quoted(e)).otherwise(e),
+    )
 
 
 def parse_lines(

@@ -135,6 +135,12 @@ ODD_LINES = {
     '{"id":"a","id":"b","test_name":"tor"}': [("b", "tor")],
     "[]": [],
     "null": [(None, None)],
+    '["{\\"id\\":\\"x\\",\\"test_name\\":\\"tor\\"}", {"id":"a","id":"b"}]': [(None, None), ("b", None)],
+    '[ "{\\\\", {"id":"[\\",\\"]"} ]': [(None, None), ('[","]', None)],
+    '{"id":"a"},{"id":"b"}]': [(None, None)],
+    '{"id":"a"},{"id":"b"}': [(None, None)],
+    '{"id":"a"}}': [(None, None)],
+    '"{}"': [(None, None)],
 }
 
 
@@ -143,15 +149,18 @@ def test_odd_lines_give_whole_rows(spark):
 
     from pyspark.sql import types as T
 
-    from probelake.functions.json_lines import parse_lines
+    from probelake.functions.json_lines import id_text, parse_lines
     from probelake.operators.line_stats import line_verdicts
 
     schema = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "test_name")])
     lines = spark.createDataFrame([(x,) for x in ODD_LINES], "line string")
     got = Counter((r.line, r.id, r.test_name) for r in parse_lines(lines, schema, keep=["line"]).collect())
     assert got == Counter((line, *row) for line, rows in ODD_LINES.items() for row in rows)
+    ids = lines.select("line", id_text("line").alias("ids")).collect()
+    assert {r.line: r.ids for r in ids} == {line: [x for x, _ in rows] for line, rows in ODD_LINES.items()}
     assert [r.reason for r in line_verdicts(lines).collect()] == [
-        "not_object", "invalid_json", "invalid_json", None, None, "not_object"
+        *("not_object", "invalid_json", "invalid_json", None, None, "not_object"),
+        *("not_object", "not_object", "invalid_json", "invalid_json", "invalid_json", "not_object"),
     ]
 
 
@@ -165,3 +174,13 @@ def test_only_the_known_timestamp_forms_are_read(spark):
     lines = spark.createDataFrame([(i, f'{{"t":{x}}}') for i, x in enumerate(forms)], "n int, line string")
     rows = parse_lines(lines, T.StructType([T.StructField("t", T.TimestampType())]), keep=["n"])
     assert [r.s for r in rows.orderBy("n").select(F.unix_seconds("t").alias("s")).collect()] == [1704449410] * 3 + [None] * 3
+
+
+def test_plain_line_is_parsed_once(spark):
+    """Only lines that start an array reach the branch with more than one parse."""
+    from probelake.functions.json_lines import parse_lines
+
+    parsed = parse_lines(_lines(spark, ['{"id":"a"}']), BASE_SCHEMA)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN RLIKE") == 1
+    assert plan.rpartition(" ELSE transform(")[2].count("from_json") == 1
