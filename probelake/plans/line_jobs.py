@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,8 +12,9 @@ from probelake.functions.keys import day_glob, stamped_day_glob
 from probelake.operators import line_stats, raw_members
 from probelake.operators.dedup import latest_per_id
 from probelake.plans.common import Warehouse
-from probelake.schemas import BASE_SCHEMA, MEASUREMENT_SCHEMA, STORED_MEASUREMENT_SCHEMA
-from probelake.session import run_dir
+from probelake.schemas import BASE_SCHEMA, MEASUREMENT_SCHEMA
+from probelake.session import run_dir, work_dir
+from probelake.sources.id_table import merge_into_id_table, parts_for, read_id_table, table_exists, write_id_table
 from probelake.sources.scans import content_by_glob, parse_measurements, scan_by_glob as scan_by_glob_op
 from probelake.sources.scans import scan_inferred
 from probelake.sources.scans import scan_vanilla_tor as scan_vanilla_tor_op
@@ -148,58 +151,70 @@ def dedup_measurements(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def upsert_lines(
-    content: DataFrame, listing: DataFrame, existing: DataFrame, table_path: str, quarantine_path: str
-) -> DataFrame:
-    """Merge parsed lines into a measurement table by id and write the merged table.
+RECORD = [f.name for f in MEASUREMENT_SCHEMA.fields if f.name != "id"]
+
+
+def latest_parsed(content: DataFrame, listing: DataFrame) -> DataFrame:
+    """One parsed record ``p`` per id: from the object uploaded last, there the last line and array element.
+
+    Copies within an object are dropped before the upload times are joined.
+    """
+    place = F.struct("line_no", "element")
+    good = parse_measurements(content, MEASUREMENT_SCHEMA, keep=["object_key", "line_no"], position="element").where("id is not null")
+    per_object = good.groupBy("object_key", "id").agg(F.max(F.struct(place.alias("place"), F.struct(*RECORD).alias("p"))).alias("last"))
+    uploads = listing.select(F.col("key").alias("object_key"), F.unix_micros("last_modified").alias("uploaded"))
+    # The object key breaks ties between objects uploaded at the same instant.
+    order = F.struct(F.coalesce("uploaded", F.lit(-(1 << 62))), "last.place", "object_key")
+    return per_object.join(uploads, "object_key", "left").groupBy("id").agg(F.max_by("last.p", order).alias("p"))
+
+
+def upsert_lines(content: DataFrame, listing: DataFrame, existing: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
+    """Merge parsed lines by id into the measurement table at ``table_path``, which starts with the rows of ``existing``.
 
     * Lines are parsed with every measurement column; rows without id go to quarantine with
       their object key, line number and text.
-    * A parsed row beats any stored row; among parsed rows the object uploaded last wins, then
-      the higher line number, then the later array element. Among stored rows the highest
-      ``batch_id`` wins.
-    * Parsed winners get a new ``batch_id`` (one above the stored maximum) unless they equal
+    * A parsed row beats any stored row. Of the rows in ``existing`` the highest ``batch_id`` wins.
+    * Parsed rows get a new ``batch_id`` (one above the stored maximum) unless they equal
       the stored row, which then stays as it is, so rerunning a batch changes nothing.
+    * The table is split by id. Once it exists, only the parts that hold ids of the lines are read and rewritten.
 
-    Returns the merged table as read back, with ``from_batch``.
+    Returns the merged table as read back, with ``from_batch``: whether these lines held the row.
     """
     spark = content.sparkSession
-    meas_cols = [f.name for f in MEASUREMENT_SCHEMA.fields]
-    uploads = listing.select(F.col("key").alias("object_key"), "last_modified")
-    parsed = parse_measurements(content.join(uploads, "object_key", "left"), MEASUREMENT_SCHEMA,
-                                keep=["object_key", "line_no", "line", "last_modified"], position="element")
-    parsed.where(F.col("id").isNull()).select("object_key", "line_no", "element", "line").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-    good = parsed.where(F.col("id").isNotNull())
-    # Object key breaks ties between objects uploaded at the same instant.
-    order = F.struct(
-        F.coalesce(F.unix_micros("last_modified"), F.lit(-(1 << 62))),
-        F.col("line_no"),
-        F.col("element"),
-        F.col("object_key"),
-    )
-    best_parsed = good.groupBy("id").agg(F.max_by(F.struct(*[F.col(c) for c in meas_cols if c != "id"]), order).alias("p"))
-    stored_cols = [c for c in meas_cols if c != "id"] + ["batch_id"]
-    best_stored = latest_per_id(existing, stored_cols).select("id", F.struct(*stored_cols).alias("e"))
-    next_batch = existing.agg(F.coalesce(F.max("batch_id"), F.lit(0)) + 1).collect()[0][0]
-    both = best_parsed.join(best_stored, "id", "full_outer")
-    same = F.col("p").isNotNull() & F.col("e").isNotNull() & F.col("p").eqNullSafe(
-        F.struct(*[F.col(f"e.{c}") for c in meas_cols if c != "id"])
-    )
-    take_parsed = F.col("p").isNotNull() & ~same
-    merged = both.select(
-        "id",
-        *[F.when(take_parsed, F.col(f"p.{c}")).otherwise(F.col(f"e.{c}")).alias(c) for c in meas_cols if c != "id"],
-        F.when(take_parsed, F.lit(next_batch).cast("bigint")).otherwise(F.col("e.batch_id")).alias("batch_id"),
-        F.col("p").isNotNull().alias("from_batch"),
-    )
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    ids = parse_measurements(content, T.StructType([MEASUREMENT_SCHEMA["id"]]), keep=["object_key", "line_no", "line"], position="element")
+    ids.where("id is null").drop("id").write.mode("overwrite").parquet(quarantine_path)
+    known = table_exists(spark, table_path)
+    run = uuid.uuid4().hex
+    batches = (read_id_table(spark, table_path) if known else existing).agg(F.max("batch_id"), F.count(F.lit(1))).first()
+    next_batch = F.lit((batches[0] or 0) + 1).cast("bigint")
+
+    def merge(stored: DataFrame, parsed: DataFrame) -> DataFrame:
+        held = stored.select("id", F.struct(*RECORD).alias("e"), "batch_id", "last_run")
+        same = F.col("p").eqNullSafe(F.col("e"))
+        row = F.when(F.col("p").isNull() | same, F.col("e")).otherwise(F.col("p"))
+        return (
+            parsed.join(held, "id", "full_outer")
+            .withColumn("batch_id", F.when(F.col("p").isNull() | same, F.col("batch_id")).otherwise(next_batch))
+            .withColumn("last_run", F.when(F.col("p").isNull(), F.col("last_run")).otherwise(F.lit(run)))
+            .select("id", row.alias("row"), "batch_id", "last_run")
+            .select("id", "row.*", "batch_id", "last_run")
+        )
+
+    parsed = latest_parsed(content, listing)
+    if known:
+        work_dir(spark)
+        merge_into_id_table(parsed.checkpoint(), table_path, merge)
+    else:
+        first = latest_per_id(existing, [*RECORD, "batch_id"]).withColumn("last_run", F.lit(None).cast("string"))
+        write_id_table(merge(first, parsed), table_path, parts_for(batches[1]))
+    return read_id_table(spark, table_path).withColumn("from_batch", F.col("last_run").eqNullSafe(run)).drop("last_run")
 
 
 def upsert_lines_into_measurements(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Parse the landing zone's lines, quarantine rows without id, and upsert them into the measurements by id."""
+    """Parse the landing zone's lines, quarantine rows without id, and upsert them into the measurements by id.
+
+    With the ``target`` of an earlier run, the table kept there takes in the folder's lines.
+    """
     wh = Warehouse(spark, folder)
     base = run_dir(spark, "upsert_lines_into_measurements", target)
     merged = upsert_lines(wh.lines, wh.listing, wh.measurements, f"{base}/measurements", f"{base}/quarantine")
@@ -216,11 +231,6 @@ def upsert_lines_into_measurements(spark: SparkSession, folder: str, target: str
     )
 
 
-def stored_schema() -> T.StructType:
-    """The stored measurement table's schema (every nested column and ``batch_id``)."""
-    return STORED_MEASUREMENT_SCHEMA
-
-
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Landing-zone lines stored more than once verbatim, with copies and objects."""
     return line_stats.repeated_lines(Warehouse(spark, folder).lines)

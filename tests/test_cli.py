@@ -9,7 +9,7 @@ from probelake.__main__ import available_jobs, main
 def test_every_job_module_function_is_offered():
     jobs = available_jobs()
     assert {"count_wanted_measurements", "write_key_manifests", "vanilla_tor_outcome_report", "stream_daily_counts"} <= set(jobs)
-    assert "stored_schema" not in jobs and "count_wanted_in" not in jobs
+    assert "upsert_lines" not in jobs and "count_wanted_in" not in jobs
 
 
 def test_cli_writes_result(spark, tmp_path):

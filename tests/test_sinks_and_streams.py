@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from probelake.plans.line_jobs import compact_lines, upsert_lines
+from probelake.schemas import STORED_MEASUREMENT_SCHEMA
 from probelake.plans.manifest_jobs import refresh_manifests
 from probelake.sources.sinks import read_key_manifests, read_report_csv, write_key_manifests, write_report_csv
 from probelake.streaming import streams
@@ -84,9 +85,7 @@ def test_upsert_is_idempotent(spark, tmp_path):
         [("k1", 1, dt.datetime(2024, 1, 3)), ("k2", 1, dt.datetime(2024, 1, 4))],
         "key string, size_bytes bigint, last_modified timestamp",
     )
-    from probelake.plans.line_jobs import stored_schema
-
-    stored = spark.createDataFrame([], stored_schema()).unionByName(
+    stored = spark.createDataFrame([], STORED_MEASUREMENT_SCHEMA).unionByName(
         spark.createDataFrame([("old", dt.date(2024, 1, 1), "DE", 5)], "id string, bucket_date date, probe_cc string, batch_id bigint"),
         allowMissingColumns=True,
     ).unionByName(
@@ -99,11 +98,32 @@ def test_upsert_is_idempotent(spark, tmp_path):
     assert rows["new"]["probe_cc"] == "RU"
     assert rows["kept"]["batch_id"] == 7 and not rows["kept"]["from_batch"]
     assert spark.read.parquet(str(tmp_path / "q1")).count() == 1
-    again = upsert_lines(lines, listing, first.drop("from_batch"), str(tmp_path / "t2"), str(tmp_path / "q2"))
+    first = spark.createDataFrame(first.collect(), first.schema)
+    again = upsert_lines(lines, listing, stored, str(tmp_path / "t1"), str(tmp_path / "q2"))
     cols = [c for c in first.columns if c != "from_batch"]
     assert sorted(map(tuple, again.select(cols).collect())) == sorted(map(tuple, first.select(cols).collect()))
 
 
+def test_upsert_rewrites_only_the_parts_of_its_ids(spark, tmp_path):
+    """Two made-up lines touch at most two parts of a table of 500 measurements."""
+    stored = spark.range(500).selectExpr("concat('m', id) AS id", "5L AS batch_id", "'DE' AS probe_cc")
+    stored = spark.createDataFrame([], STORED_MEASUREMENT_SCHEMA).unionByName(stored, allowMissingColumns=True)
+    listing = spark.createDataFrame([("k", dt.datetime(2024, 1, 3))], "key string, last_modified timestamp")
+    nothing = spark.createDataFrame([], LINE_SCHEMA)
+    table = str(tmp_path / "table")
+    assert upsert_lines(nothing, listing, stored, table, str(tmp_path / "q0")).where("not from_batch").count() == 500
+    files = lambda: {x: x.stat().st_mtime_ns for x in (tmp_path / "table").rglob("part-*.parquet")}
+    before = files()
+    upsert_lines(nothing, listing, stored, table, str(tmp_path / "q1"))
+    assert files() == before
+    lines = spark.createDataFrame([("k", 1, '{"id":"m7","probe_cc":"US"}'), ("k", 2, '{"id":"new"}')], LINE_SCHEMA)
+    rows = {r["id"]: r for r in upsert_lines(lines, listing, stored, table, str(tmp_path / "q2")).collect()}
+    assert len(rows) == 501 and (rows["m7"]["probe_cc"], rows["m7"]["batch_id"], rows["m8"]["batch_id"]) == ("US", 6, 5)
+    assert {x for x, r in rows.items() if r["from_batch"]} == {"m7", "new"}
+    kept = {x for x, changed in files().items() if before.get(x) == changed}
+    assert len({x.parent for x in before} - {x.parent for x in kept}) <= 2
+
+
 def test_manifest_refresh_restartable(spark, tmp_path):
     path = str(tmp_path / "manifests")
     existing = spark.createDataFrame([("2024-01-0", ROOT + "2024-01-01/x-tor")], "shard string, key string")
