@@ -88,7 +88,7 @@ def elements(text: Column) -> Column:
 
 def parse_lines(
     lines: DataFrame,
-    schema: T.StructType,
+    schema: T.StructType | str,
     line_col: str = "line",
     keep: Sequence[str] = (),
     position: str | None = None,
@@ -99,6 +99,7 @@ def parse_lines(
     ``line_no``); ``position`` names an optional 0-based column for the element index within
     a top-level array.
     """
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     src = lines.where(~is_blank(line_col))
     if position:
         exploded = src.select(*keep, F.posexplode(records(line_col, schema)).alias(position, "_rec"))

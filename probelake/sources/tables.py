@@ -28,6 +28,11 @@ def measurement_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "measurement_lines")
 
 
+def arrived_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw lines with the time at which each reached the landing zone."""
+    return measurement_lines(spark, folder).join(read_table(spark, folder, "line_arrivals"), ["object_key", "line_no"])
+
+
 def archive_objects(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "archive_objects")
 

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.json_lines import parse_lines
-from probelake.functions.time import utc_date
 from probelake.schemas import BASE_SCHEMA
 from probelake.session import run_dir
 from probelake.sources import tables
-from probelake.sources.sinks import read_key_manifests, write_partitioned_table
-from probelake.streaming import streams
+from probelake.sources.sinks import read_key_manifests
+from probelake.streaming import reports, streams
+from probelake.streaming.replay import replay
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = 1000) -> DataFrame:
@@ -83,25 +83,34 @@ def stream_key_manifests(spark: SparkSession, folder: str, target: str | None =
 
 
 def stream_windowed_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly event-time counts per country and test, replayed in order of upload with a two-day watermark.
+    """Hourly event-time counts per country and test, replayed in order of arrival with a two-day watermark.
 
-    A stored line table has no order of arrival. Its lines are therefore written once into a
-    folder per upload week of their object, and the weeks reach the stream one after the other,
-    each as one batch of many files. Every week's run continues from the same checkpoint, so a
-    row counts if no earlier week has moved the watermark past its window.
+    The lines arrive week by week. A row counts if no earlier week has moved the watermark past its window.
     """
     base = run_dir(spark, "stream_windowed_counts_watermark")
-    uploads = tables.archive_objects(spark, folder).select(
-        F.col("key").alias("object_key"), F.date_trunc("week", utc_date("last_modified")).cast("date").alias("week")
-    )
-    lines = tables.measurement_lines(spark, folder).join(uploads, "object_key")
-    write_partitioned_table(lines, f"{base}/weeks", ["week"])
-    weeks = sorted(r["week"] for r in uploads.select("week").distinct().collect() if r["week"])
-    stored = spark.read.parquet(f"{base}/weeks")
     schema = T.StructType(list(BASE_SCHEMA.fields) + [T.StructField("measurement_start_time", T.TimestampType())])
-    for number, week in enumerate(weeks):
-        stored.where(F.col("week") == F.lit(week)).drop("week").write.parquet(f"{base}/landing/{number:05d}")
-        arrived = streams.parquet_stream(spark, f"{base}/landing/*", stored.drop("week").schema, max_files=None)
-        streams.windowed_counts(parse_lines(arrived, schema), "measurement_start_time", ["probe_cc", "test_name"],
-                                f"{base}/counts", f"{base}/checkpoint")
+    lines = tables.arrived_lines(spark, folder)
+
+    def count() -> None:
+        arrived = parse_lines(streams.parquet_stream(spark, f"{base}/landing/*", lines.schema, max_files=None), schema)
+        streams.windowed_counts(arrived, "measurement_start_time", ["probe_cc", "test_name"], f"{base}/counts", f"{base}/checkpoint")
+
+    replay(lines, "arrived_at", base, count)
     return spark.read.parquet(f"{base}/counts")
+
+
+def stream_closed_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Each report once, closed after a day without arrivals, replayed in order of arrival.
+
+    A last row without a report, two weeks after all others, ends the stream: it closes what is still open.
+    """
+    base = run_dir(spark, "stream_closed_reports")
+    rows = reports.report_measurements(tables.arrived_lines(spark, folder))
+    end = tables.read_table(spark, folder, "line_arrivals").select((F.max("arrived_at") + F.expr("interval 14 days")).alias("arrived_at"))
+    rows = rows.unionByName(end.where("arrived_at is not null"), allowMissingColumns=True)
+
+    def close() -> None:
+        reports.close_reports(spark, f"{base}/landing", f"{base}/reports", f"{base}/late", f"{base}/checkpoint")
+
+    replay(rows, "arrived_at", base, close, step="month")
+    return spark.read.schema(reports.REPORT).parquet(f"{base}/reports/*")

@@ -10,7 +10,10 @@ import pytest
 
 from probelake.session import build_session
 
-TABLES = ("measurements", "measurement_lines", "archive_objects", "key_manifests", "test_catalog", "prefix_shards")
+TABLES = (
+    *("measurements", "measurement_lines", "line_arrivals", "archive_objects", "key_manifests", "tor_runs"),
+    *("test_catalog", "prefix_shards"),
+)
 
 
 def data_dir() -> str:

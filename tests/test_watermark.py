@@ -13,15 +13,15 @@ START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 def test_late_rows_are_dropped_and_others_counted(spark, tmp_path):
     """Made-up lines: each week brings new measurements and one from three weeks before."""
-    objects, lines, week_of = [], [], []
+    arrivals, lines, week_of = [], [], []
     for week in range(5):
-        objects.append((f"k{week}", 1, START + dt.timedelta(weeks=week, days=6)))
         for n, days in enumerate([*range(7), *range(7), -21]):
             at = START + dt.timedelta(weeks=week, days=days, hours=1, minutes=n)
             row = {"id": f"{week}-{n}", "probe_cc": "DE", "test_name": "tor", "measurement_start_time": f"{at:%Y-%m-%d %H:%M:%S}"}
             lines.append((f"k{week}", n, json.dumps(row)))
+            arrivals.append((f"k{week}", n, START + dt.timedelta(weeks=week, days=6)))
             week_of.append((week, at))
-    spark.createDataFrame(objects, "key string, size_bytes long, last_modified timestamp").write.parquet(f"{tmp_path}/archive_objects.parquet")
+    spark.createDataFrame(arrivals, "object_key string, line_no int, arrived_at timestamp").write.parquet(f"{tmp_path}/line_arrivals.parquet")
     spark.createDataFrame(lines, "object_key string, line_no int, line string").repartition(4).write.parquet(f"{tmp_path}/measurement_lines.parquet")
     want: Counter = Counter()
     passed = START - dt.timedelta(days=365)
