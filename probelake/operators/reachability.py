@@ -160,3 +160,35 @@ def tor_failure_context(m: DataFrame, hours: int = 6) -> DataFrame:
     )
     verdict = F.when(F.col("worked") > 0, "tor_only").when(F.col("failed") > 0, "network_down").otherwise("unclear")
     return counted.withColumn("verdict", verdict)
+
+
+def log_messages(log: Column) -> Column:
+    """``(severity, template, lines)`` of each kind of message in a Tor log.
+
+    Words with a digit become ``#``, so lines that differ only in numbers or addresses are one kind.
+    """
+    parts = r"(?s)^.*?\[([a-z]+)\] (.*)$"
+
+    def message(line: Column) -> Column:
+        text = F.regexp_replace(F.regexp_extract(line, parts, 2), "[^ ]*[0-9][^ ]*", "#")
+        return F.struct(F.regexp_extract(line, parts, 1).alias("severity"), text.alias("template"))
+
+    return F.transform(F.filter(F.split(log, "\n"), lambda line: line.rlike(r"\[[a-z]+\] ")), message)
+
+
+def tor_log_messages(m: DataFrame) -> DataFrame:
+    """Kinds of messages in Vanilla Tor logs, and how often runs with and without them fail; each id counts once."""
+    work_dir(m.sparkSession)
+    success = F.col("test_keys.success")
+    is_run = (F.col("test_name") == "vanilla_tor") & success.isNotNull()
+    messages = F.when(is_run, log_messages(F.col("test_keys.tor_log"))).alias("messages")
+    runs = latest_per_id(m, [success.alias("success"), messages]).where("messages is not null").checkpoint()
+    every = runs.agg(F.count(F.lit(1)), F.count_if(~F.col("success"))).first()
+    per_run = runs.select("id", "success", F.inline("messages")).groupBy("id", "success", "severity", "template").agg(F.count(F.lit(1)).alias("n"))
+    kinds = per_run.groupBy("severity", "template").agg(
+        F.sum("n").alias("lines"), F.count(F.lit(1)).alias("runs"), F.count_if(~F.col("success")).alias("failed")
+    )
+    others = F.lit(every[0]) - F.col("runs")
+    return kinds.withColumn("failure_rate", F.col("failed") / F.col("runs")).withColumn(
+        "other_failure_rate", F.when(others > 0, (F.lit(every[1]) - F.col("failed")) / others)
+    )

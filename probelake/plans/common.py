@@ -33,6 +33,10 @@ class Warehouse:
     def manifests(self) -> DataFrame:
         return tables.key_manifests(self.spark, self.folder)
 
+    @cached_property
+    def tor_runs(self) -> DataFrame:
+        return tables.read_table(self.spark, self.folder, "tor_runs")
+
     @cached_property
     def catalog(self) -> DataFrame:
         return tables.test_catalog(self.spark, self.folder)

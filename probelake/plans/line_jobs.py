@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.keys import day_glob, stamped_day_glob
-from probelake.operators import line_stats, raw_members
+from probelake.operators import fragments, line_stats, networks, raw_members
 from probelake.operators.dedup import latest_per_id
 from probelake.plans.common import Warehouse
 from probelake.schemas import BASE_SCHEMA, MEASUREMENT_SCHEMA
@@ -250,3 +250,14 @@ def blocked_sites_report(spark: SparkSession, folder: str) -> DataFrame:
 def json_member_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every JSON member of the landing zone's measurements per test, with kinds and frequency."""
     return raw_members.json_member_catalog(Warehouse(spark, folder).lines)
+
+
+def misplaced_measurements(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements stored in another report's object, with the listed objects they belong to."""
+    wh = Warehouse(spark, folder)
+    return fragments.misplaced_measurements(wh.lines, wh.listing)
+
+
+def networks_blocking_alike(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of networks that block the same web sites, as a sign of shared block lists."""
+    return networks.networks_blocking_alike(Warehouse(spark, folder).lines)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators import history
+from probelake.operators import history, summaries
 from probelake.operators import measurement_stats as ms
 from probelake.operators.dedup import duplicate_id_summary
 from probelake.operators.quantiles import approx_quantiles, median_and_mad
@@ -128,3 +128,18 @@ def measurement_history(spark: SparkSession, folder: str, target: str | None = N
     return versions.select(
         "id", "version", "valid_from", "valid_to", "bucket_date", "test_name", "test_runtime", F.col("test_keys.success").alias("success")
     )
+
+
+def distinct_measurements_by_period(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Distinct measurements per country over the last 7 and 28 days, from stored daily summaries.
+
+    With ``target``, the summaries kept there take in the folder's days.
+    """
+    path = run_dir(spark, "distinct_measurements_by_period", target) + "/daily"
+    summaries.store_daily_summaries(Warehouse(spark, folder).measurements, path)
+    return summaries.distinct_by_period(spark.read.parquet(path))
+
+
+def reachability_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """How each test fares in the world, per country and per network, with totals over all tests."""
+    return summaries.reachability_overview(Warehouse(spark, folder).measurements)

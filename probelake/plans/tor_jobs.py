@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from probelake.operators import reachability, tor_stats
+from probelake.operators import networks, reachability, tor_stats
 from probelake.plans.common import Warehouse
 
 
@@ -81,3 +81,14 @@ def bridge_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
 def tor_failure_context(spark: SparkSession, folder: str) -> DataFrame:
     """Per failed Vanilla Tor run, whether other tests worked on its network around that time."""
     return reachability.tor_failure_context(Warehouse(spark, folder).measurements)
+
+
+def tor_log_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Kinds of messages in Tor logs, and how much more often runs with them fail."""
+    return reachability.tor_log_messages(Warehouse(spark, folder).measurements)
+
+
+def tor_run_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each Tor run against the last known state of its network: new, lasting and ended failures."""
+    wh = Warehouse(spark, folder)
+    return networks.tor_run_changes(wh.tor_runs, wh.measurements)
