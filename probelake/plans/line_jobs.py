@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from probelake.functions.keys import day_glob, stamped_day_glob
-from probelake.operators import fragments, line_stats, networks, raw_members
+from probelake.operators import fragments, line_stats, networks, raw_members, redaction
 from probelake.operators.dedup import latest_per_id
 from probelake.plans.common import Warehouse
 from probelake.schemas import BASE_SCHEMA, MEASUREMENT_SCHEMA
@@ -18,7 +18,8 @@ from probelake.sources.id_table import merge_into_id_table, parts_for, read_id_t
 from probelake.sources.scans import content_by_glob, parse_measurements, scan_by_glob as scan_by_glob_op
 from probelake.sources.scans import scan_inferred
 from probelake.sources.scans import scan_vanilla_tor as scan_vanilla_tor_op
-from probelake.sources.sinks import write_partitioned_table
+from probelake.sources.packs import pack_objects
+from probelake.sources.sinks import write_object_lines, write_partitioned_table
 
 GLOB_DAY = "2024-01-28"
 INFERRED_KEYWORDS = ("meek_fronted_requests", "tor", "bridge_reachability")
@@ -261,3 +262,23 @@ def misplaced_measurements(spark: SparkSession, folder: str) -> DataFrame:
 def networks_blocking_alike(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of networks that block the same web sites, as a sign of shared block lists."""
     return networks.networks_blocking_alike(Warehouse(spark, folder).lines)
+
+
+def redact_probe_addresses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """A publishable copy of the raw lines without the probes' real addresses.
+
+    Publishable lines are written as files under ``published``; lines that can't be judged go to ``withheld``, with their text.
+    """
+    base = run_dir(spark, "redact_probe_addresses", target)
+    content = Warehouse(spark, folder).lines
+    redaction.redact_probe_addresses(content).write.mode("overwrite").parquet(f"{base}/lines")
+    lines = spark.read.parquet(f"{base}/lines")
+    write_object_lines(lines.where("line is not null"), f"{base}/published")
+    withheld = lines.where("status = 'withheld'").select("object_key", "line_no")
+    content.join(withheld, ["object_key", "line_no"], "left_semi").write.mode("overwrite").parquet(f"{base}/withheld")
+    return lines
+
+
+def repack_archive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Pack the archive's many small objects into few large files, with an index to restore each of them."""
+    return pack_objects(Warehouse(spark, folder).lines, run_dir(spark, "repack_archive", target))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -56,3 +57,11 @@ def write_partitioned_table(df: DataFrame, path: str, partition_by: list[str], m
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def write_object_lines(lines: DataFrame, path: str) -> None:
+    """Write ``(object_key, line_no, line)`` as one text file per object, its lines in order, in a folder ``object_key=<key>``."""
+    # A key that can't be NULL keeps the writer from sorting again by key alone.
+    keyed = lines.select("line", F.coalesce("object_key", F.lit("")).alias("object_key"), "line_no")
+    ordered = keyed.repartition("object_key").sortWithinPartitions("object_key", "line_no")
+    ordered.select("line", "object_key").write.mode("overwrite").partitionBy("object_key").text(path)
