@@ -32,6 +32,9 @@ KNOWN_FORMS = {
 }
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
+# Characters of a candidate that are measured at once.
+PIECE = 256
+ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 # Character class of a window and the least entropy in bits with which it is reported; the first that matches.
 CLASSES = [
     (r"^[0-9]+$", 2.8),
@@ -84,36 +87,36 @@ def highest_entropy(
 
     Windows for which ``least`` is null don't count; the result is null if none counts.
 
-    A window of ``n`` characters with counts ``c`` has entropy ``log2(n) - sum(c log2 c) / n``.
-    The sum changes by one count's term when a character leaves and by one when one enters.
+    A window of ``n`` characters with counts ``c`` has entropy ``log2(n) - sum(c log2 c) / n``. The state keeps the
+    count of every character. When one leaves and one enters, two counts and their terms of the sum change.
+    Characters outside ALPHABET share one count.
     """
     terms = F.array(*[F.lit(c * log2(c) if c else 0.0) for c in range(window + 1)])
 
     def term(count: Column) -> Column:
         return F.element_at(terms, count + 1)
 
-    def count_in(part: Column, char: Column) -> Column:
-        return F.length(part) - F.length(F.replace(part, char, F.lit("")))
-
-    def slide(state: Column, at: Column) -> Column:
-        full = at > window
-        before = F.substring(value, F.greatest(F.lit(1), at - window), F.least(F.lit(window), at - 1))
-        leaves = count_in(before, F.substring(before, 1, 1))
-        stay = F.when(full, F.substring(before, F.lit(2), F.lit(window))).otherwise(before)
-        enters = count_in(stay, F.substring(value, at, F.lit(1)))
-        total = (
-            state["total"]
-            + F.when(full, term(leaves - 1) - term(leaves)).otherwise(0.0)
-            + term(enters + 1)
-            - term(enters)
-        )
-        above = F.lit(log2(window)) - total / window - least(F.substring(value, at - window + 1, F.lit(window)))
-        highest = F.when(at >= window, F.greatest(state["highest"], above)).otherwise(state["highest"])
-        return F.struct(total.alias("total"), highest.alias("highest"))
+    def measured(text: Column, chars: Column) -> Column:
+        def slide(state: Column, at: Column) -> Column:
+            enters, leaves = F.element_at(chars, at), F.when(at > window, F.element_at(chars, F.greatest(at - window, F.lit(1))))
+            left = F.element_at(state["counts"], F.coalesce(leaves, F.lit(1)))
+            there = F.element_at(state["counts"], enters) - F.coalesce((enters == leaves).cast("int"), F.lit(0))
+            total = state["total"] + F.when(leaves.isNull(), 0.0).otherwise(term(left - 1) - term(left)) + term(there + 1) - term(there)
+            counts = F.transform(state["counts"], lambda n, i: F.when(i + 1 == enters, there + 1).when(i + 1 == leaves, n - 1).otherwise(n))
+            above = F.lit(log2(window)) - total / window - least(F.substring(text, at - window + 1, F.lit(window)))
+            highest = F.when(at >= window, F.greatest(state["highest"], above)).otherwise(state["highest"])
+            return F.struct(counts.alias("counts"), total.alias("total"), highest.alias("highest"))
+
+        none = F.array_repeat(F.lit(0), len(ALPHABET) + 1)
+        start = F.struct(none.alias("counts"), F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("highest"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, slide, lambda x: x["highest"])
+
+    # Transforms of one element bind the text and its characters, which are then computed once.
+    def numbered(text: Column) -> Column:
+        chars = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(ALPHABET), c) + 1)
+        return F.get(F.transform(F.array(chars), lambda chars: measured(text, chars)), F.lit(0))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(None).cast("double").alias("highest"))
-    positions = F.sequence(F.lit(1), F.length(value))
-    return F.aggregate(positions, start, slide, lambda x: x["highest"])
+    return F.get(F.transform(F.array(value), numbered), F.lit(0))
 
 
 def least_entropy(part: Column) -> Column:
@@ -125,9 +128,15 @@ def least_entropy(part: Column) -> Column:
 
 
 def looks_random(value: Column, allowed: Sequence[str]) -> Column:
+    """Whether any window of ``value`` reaches its threshold.
+
+    The string is cut into pieces that overlap by a window less one character, and the first random piece decides, so
+    the work grows with the length of the string.
+    """
     for pattern in allowed:
         value = F.regexp_replace(value, pattern, " ")
-    return F.coalesce(highest_entropy(value, least=least_entropy) >= 0, F.lit(False))
+    pieces = F.regexp_extract_all(value, F.lit(f"(?s)(?=(.{{1,{PIECE + WINDOW - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    return F.exists(pieces, lambda piece: F.coalesce(highest_entropy(piece, least=least_entropy) >= 0, F.lit(False)))
 
 
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
@@ -142,10 +151,9 @@ def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
         for place, (kind, (pattern, least, group)) in enumerate(KNOWN_FORMS.items())
     }
     candidates = matches(text, CANDIDATE, WINDOW, 0, len(known))
-    random = F.filter(
-        candidates,
-        lambda x: looks_random(F.substring(text, x["start"] + 1, x["end"] - x["start"]), allowed),
-    )
+    values = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
+    judged = F.zip_with(candidates, values, lambda span, value: F.when(looks_random(value, allowed), span))
+    random = F.filter(judged, lambda span: span.isNotNull())
     return docs.select("doc_id", *[spans.alias(kind) for kind, spans in known.items()], random.alias("entropy"))
 
 
