@@ -1,6 +1,6 @@
 """Build a training corpus from crawled documents.
 
-Documents without a language go, then exact and near copies; the rest is mixed by source and
+Documents get a language, and those without one go, then exact and near copies; the rest is mixed by source and
 packed into token sequences. Each stage's result is written as Parquet, so a stage that fails
 can start again from its predecessor's output.
 """
@@ -13,9 +13,9 @@ from probelake.llm import exact_dedup, language_id, mixing, packing, simhash
 from probelake.session import run_dir
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop texts that are null or have no letter, and so no language."""
-    return language_id.drop_undetermined(docs)
+def name_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Name the language of unlabelled texts; drop those that are null or have no letter, and so no language."""
+    return language_id.name_languages(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,7 +39,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 STAGES = [
-    ("language identification", keep_known_languages),
+    ("language identification", name_languages),
     ("exact deduplication", drop_exact_copies),
     ("near deduplication", drop_near_copies),
     ("source mix", mix_sources),

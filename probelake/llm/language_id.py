@@ -42,7 +42,11 @@ def letter_words(texts: pa.Array) -> pa.ListArray:
 
 
 class SuffixAutomaton:
-    """The suffix automaton of a text as a table: state and character to next state.
+    """The suffix automaton of a text: state and character to next state.
+
+    Most states have a single edge, which is looked up directly. The other edges of branching states are sorted by
+    state and character, and only the first state has a place for every character, so memory grows with the
+    text and not with the alphabet.
 
     The last state accepts nothing; parsing starts there, so that every phrase start fails
     once and is counted.
@@ -73,11 +77,29 @@ class SuffixAutomaton:
             while p >= 0 and following[p].get(c) == q:
                 following[p][c] = split
                 p = link[p]
-        self.dead = len(following)
-        self.next = np.full((self.dead + 1, alphabet), -1, np.int32)
-        for state, edges in enumerate(following):
-            for c, to in edges.items():
-                self.next[state, c] = to
+        self.dead, self.alphabet = len(following), alphabet
+        edges = np.array([(state, c, to) for state, out in enumerate(following) for c, to in out.items()], np.int64).reshape(-1, 3)
+        edges = edges[np.lexsort((edges[:, 1], edges[:, 0]))]
+        state, char, to = edges.T
+        first = np.append(True, state[1:] != state[:-1])[: len(state)]
+        self.start = np.full(alphabet, -1, np.int32)
+        self.start[char[state == 0]] = to[state == 0]
+        self.char, self.to = np.full((2, self.dead + 1), -1, np.int32)
+        self.char[state[first]], self.to[state[first]] = char[first], to[first]
+        self.branches = np.zeros(self.dead + 1, bool)
+        self.branches[state[~first]] = True
+        # The last key is above all that are looked up.
+        self.keys = np.append(state[~first] * alphabet + char[~first], np.iinfo(np.int64).max)
+        self.targets = np.append(to[~first], -1).astype(np.int32)
+
+    def follow(self, state: np.ndarray, char: np.ndarray) -> np.ndarray:
+        """The next state of each pair, -1 where there is none."""
+        to = np.where(self.char[state] == char, self.to[state], -1)
+        more = np.flatnonzero((to < 0) & self.branches[state])
+        wanted = state[more].astype(np.int64) * self.alphabet + char[more]
+        at = np.searchsorted(self.keys, wanted)
+        to[more] = np.where(self.keys[at] == wanted, self.targets[at], -1)
+        return to
 
     def phrases(self, words: np.ndarray) -> np.ndarray:
         """Greedy phrase count of each row of ``words``, character codes padded with -1 at the end."""
@@ -86,10 +108,10 @@ class SuffixAutomaton:
         for at in range(words.shape[1]):
             live = np.flatnonzero(words[:, at] >= 0)
             char = words[live, at]
-            to = self.next[state[live], char]
+            to = self.follow(state[live], char)
             ends = to < 0
             count[live[ends]] += 1
-            to[ends] = self.next[0, char[ends]]
+            to[ends] = self.start[char[ends]]
             state[live] = np.where(to < 0, self.dead, to)
         return count
 
@@ -134,32 +156,27 @@ def shared_parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def reference_texts(
-    docs: DataFrame, documents: int = 200, characters: int = 120
+    docs: DataFrame, documents: int = 200, characters: int = 60_000
 ) -> tuple[tuple[str, str], ...]:
-    """Labelled text per language: words of up to ``documents`` documents, up to ``characters`` of each.
+    """Labelled text per language: the words of up to ``documents`` whole documents with up to ``characters`` together.
 
-    This is the bounded sample that the model learns from. The documents are those outside the
-    held-out quarter with the smallest hash of doc_id; rows without label or letters are left out.
+    This is the bounded sample that the model learns from: rows outside the held-out quarter in an order
+    set by their hash, those longer than a twentieth of ``characters`` last. Rows without label or letters are left out. A text is cut
+    only if it comes first and is longer than ``characters`` by itself.
     """
-    labelled = docs.where(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    hashed = labelled.select("lang", F.xxhash64("doc_id").alias("place"))
-    nearest = Window.partitionBy("lang").orderBy("place")
-    limits = (
-        hashed.withColumn("n", F.row_number().over(nearest)).where(F.col("n") <= documents).groupBy("lang").agg(F.max("place"))
-    )
-    up_to = {lang: place for lang, place in limits.collect()}
-    if not up_to:
-        return ()
-    limit = F.create_map(*[F.lit(x) for pair in up_to.items() for x in pair])
-    words = F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " ")
-    middle = F.greatest(F.lit(1), (F.length(words) / 2).cast("int"))
-    sample = labelled.where(F.xxhash64("doc_id") <= limit[F.col("lang")]).select(
-        "lang", F.substring(words, middle, F.lit(characters)).alias("words")
+    words = F.trim(F.regexp_replace(F.lower("text"), r"[^\p{L}]+", " "))
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull()).select(
+        "lang", words.alias("words"), F.xxhash64("doc_id", "text").alias("place")
     )
+    usable = labelled.where("words != ''").withColumn("size", F.length("words") + 1)
+    order = Window.partitionBy("lang").orderBy(F.col("size") > characters // 20, "place", "words")
+    first = usable.withColumn("n", F.row_number().over(order)).where(F.col("n") <= documents)
+    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("n"))
+    chosen = first.withColumn("upto", so_far).where((F.col("upto") <= characters) | (F.col("n") == 1))
     joined: dict[str, list[str]] = {}
-    for lang, part in sorted(sample.collect()):
-        joined.setdefault(lang, []).extend(part.split())
-    return tuple((lang, f" {' '.join(words)} ") for lang, words in sorted(joined.items()) if words)
+    for lang, _, part in sorted(chosen.select("lang", "n", F.substring("words", 1, characters)).collect()):
+        joined.setdefault(lang, []).append(part)
+    return tuple((lang, f" {' '.join(parts)} ") for lang, parts in sorted(joined.items()))
 
 
 def language_of(references: tuple[tuple[str, str], ...]) -> Column:
@@ -187,14 +204,15 @@ def document_languages(docs: DataFrame) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts that have no language: null texts and those without letters.
+def name_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` with the predicted language where ``lang`` is null, without texts that have no language.
 
-    Where no document is labelled, no language can be named, but texts with letters still have one.
+    Null texts and those without letters have none. Where no document is labelled, no language can be
+    named, but texts with letters still have one.
     """
     references = reference_texts(docs)
     if not references:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
     name = free_name(docs, "_found")
-    found = docs.withColumn(name, language_of(references))
-    return found.where(F.col(f"{name}.lang_pred") != UNDETERMINED).select(*docs.columns)
+    found = docs.withColumn(name, language_of(references)).where(F.col(f"{name}.lang_pred") != UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", f"{name}.lang_pred")).select(*docs.columns)

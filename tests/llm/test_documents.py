@@ -212,12 +212,39 @@ def test_language_on_unseen_documents(docs):
     assert sum(got[i].lang_pred == want[i] for i in unseen) >= 0.95 * len(unseen)
     assert all(0 <= r.score <= 1 for r in got.values())
     assert {got[i].lang_pred for i in (303, 304, 305, 306)} == {"und"}
-    assert not {303, 304, 305, 306} & {r.doc_id for r in language_id.drop_undetermined(docs).collect()}
+    assert not {303, 304, 305, 306} & {r.doc_id for r in language_id.name_languages(docs).collect()}
+
+
+def test_missing_labels_are_filled_in(docs):
+    """A label that is there stays, and every other document gets the predicted one."""
+    some = docs.withColumn("lang", F.when(F.col("doc_id") % 5 != 0, F.col("lang")))
+    named = {r.doc_id: r.lang for r in language_id.name_languages(some).collect()}
+    want = {r[0]: r[2] for r in rows()[:240]}
+    assert all(named[i] == want[i] for i in want if i % 5)
+    filled = [i for i in want if i % 5 == 0]
+    assert sum(named[i] == want[i] for i in filled) >= 0.95 * len(filled)
+
+
+def test_labelled_sample_is_bounded(spark):
+    """Rows without id or with the same one, and very long texts, never make the sample larger than stated."""
+    table = [(None if i % 2 else 1, f"mot{chr(97 + i % 26)} " * 10, "fr") for i in range(3_000)] + [(9, "word " * 50_000, "en"), (9, "one", "en")]
+    docs = spark.createDataFrame(table, "doc_id long, text string, lang string").repartition(4)
+    learned = dict(language_id.reference_texts(docs, documents=20, characters=5_000))
+    assert len(learned["fr"].split()) == 200 and learned["en"] == " one "
+    only_long = dict(language_id.reference_texts(docs.where("text like 'word%'"), characters=5_000))
+    assert 4_990 <= len(only_long["en"]) <= 5_002
+
+
+def test_memory_does_not_grow_with_the_alphabet():
+    codes = np.random.default_rng(0).integers(0, 7_000, 60_000)
+    automaton = language_id.SuffixAutomaton(codes, 7_000)
+    held = sum(x.nbytes for x in vars(automaton).values() if isinstance(x, np.ndarray))
+    assert held < 10 << 20
 
 
 def test_documents_without_labels_are_kept(docs):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    kept = language_id.drop_undetermined(unlabelled)
+    kept = language_id.name_languages(unlabelled)
     assert kept.columns == docs.columns
     want = [str(r[0]) for r in rows() if any(c.isalpha() for c in r[1] or "")]
     assert ids(kept) == sorted(want)
@@ -378,7 +405,7 @@ def test_empty_tables(spark, empty):
         exact_dedup.repeated_documents,
         exact_dedup.drop_exact_copies,
         language_id.document_languages,
-        language_id.drop_undetermined,
+        language_id.name_languages,
         lambda x: quality.document_quality(x, labels),
         sharding.shard_documents,
         secret_scan.document_secrets,
