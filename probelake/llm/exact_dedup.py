@@ -155,24 +155,23 @@ def find_repeats(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
     share of all copies, is answered by several tasks with a copy of its index row each. Only
     shards above a thousandth of all rows are split, so their list has at most 1,000 rows.
     """
-    total = index.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
-    share = max(ROWS_PER_TASK, total // 1000)
-    tasks = F.ceil(F.col("rows") / share)
-    split = F.broadcast(index.where(F.col("rows") > share).select("shard", tasks.alias("tasks")))
-    every = index.select("shard", F.explode(F.sequence(F.lit(0), tasks - 1)).alias("part"), *INDEX_COLUMNS)
-    with_shard = rows.withColumn("shard", digest_shard(shards)).join(split, "shard", "left")
-    asked = with_shard.select(
-        "shard", F.pmod(F.xxhash64("doc_id"), F.coalesce("tasks", F.lit(1))).alias("part"), "digest", "doc_id", "copies"
+    with_shard = rows.select(digest_shard(shards).alias("shard"), "digest", "doc_id", "copies")
+    share = max(ROWS_PER_TASK, rows.count() // 1000)
+    loads = with_shard.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / share).alias("tasks"))
+    split = F.broadcast(stored(loads.where("tasks > 1")))
+    tasks = F.coalesce("tasks", F.lit(1))
+    asked = with_shard.join(split, "shard", "left").select(
+        "shard", F.pmod(F.xxhash64("doc_id"), tasks).alias("part"), "digest", "doc_id", "copies"
     )
-    # A shard without index row gets an empty one, so that its documents are answered as unknown.
-    none = rows.sparkSession.range(shards).select(F.col("id").alias("shard")).join(index, "shard", "left_anti")
-    empty = none.select(
+    # A shard that the index lacks gets an empty row, so that its documents are answered as unknown.
+    empty = [F.array().cast("array<long>"), *[F.lit(b"\0" * n) for n in (4, 32, 8, 8)]]
+    every = rows.sparkSession.range(shards).toDF("shard").join(index, "shard", "left").join(split, "shard", "left")
+    answers = every.select(
         "shard",
-        F.lit(0).cast("long").alias("part"),
-        F.array().cast("array<long>").alias("levels"),
-        *[F.lit(b"\0" * n).alias(c) for c, n in zip(INDEX_COLUMNS[1:], (4, 32, 8, 8), strict=True)],
+        F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)).alias("part"),
+        *[F.coalesce(c, none).alias(c) for c, none in zip(INDEX_COLUMNS, empty, strict=True)],
     )
-    both = every.unionByName(empty).unionByName(asked, allowMissingColumns=True)
+    both = answers.unionByName(asked, allowMissingColumns=True)
     return (
         both.withColumn("part", F.col("shard") * (1 << 20) + F.col("part"))
         .repartition("part")
@@ -192,22 +191,33 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     largest doc_id stays; a null doc_id stays only if the group has no other. If a row is
     repeated with its doc_id, one of the repeats stays.
 
-    The index holds the digests that repeat in the table's history; a text that occurs once
-    needs no winner and is found to be no member.
+    The half of the documents with the larger doc_ids counts as the history: every digest in it is indexed, with its
+    winner. The other documents are looked up there. Those found are copies, and those not found are
+    grouped among themselves.
     """
     digests = docs.select(F.unhex(text_digest()).alias("digest"), F.col("doc_id").cast("long").alias("doc_id"))
     rows = stored(digests.groupBy("digest", "doc_id").agg(F.count(F.lit(1)).alias("copies")))
-    repeated = stored(digest_groups(rows).where("group_size > 1"))
-    shards = repeated.count() // DIGESTS_PER_SHARD + 1
-    return drop_repeats(rows, stored(build_index(repeated, shards)), shards)
+    middle = rows.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    in_history = F.coalesce(F.col("doc_id") >= F.lit(middle), F.lit(False))
+    history = stored(digest_groups(rows.where(in_history)))
+    shards = history.count() // DIGESTS_PER_SHARD + 1
+    return drop_repeats(rows, stored(build_index(history, shards)), shards, in_history)
 
 
-def drop_repeats(rows: DataFrame, index: DataFrame, shards: int) -> DataFrame:
-    """Decide about ``rows (digest, doc_id, copies)`` by the index and, for digests not in it, among themselves."""
+def drop_repeats(rows: DataFrame, index: DataFrame, shards: int, counted: Column | None = None) -> DataFrame:
+    """Decide about ``rows (digest, doc_id, copies)`` by the index and, for digests not in it, among themselves.
+
+    Rows for which ``counted`` is false aren't in the index's group sizes yet and are added to them.
+    """
     found = stored(find_repeats(rows, index, shards))
     others = found.where("not known").select("digest", "doc_id", "copies")
     own = others.join(digest_groups(others), "digest")
-    decided = found.where("known").drop("known").unionByName(own)
+    known = found.where("known").drop("known")
+    if counted is not None:
+        added = known.where(~counted).groupBy("digest").agg(F.sum("copies").alias("added"))
+        size = F.col("group_size") + F.coalesce("added", F.lit(0))
+        known = known.join(added, "digest", "left").withColumn("group_size", size).drop("added")
+    decided = known.unionByName(own)
     return decided.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(
         "digest",
         "doc_id",

@@ -115,11 +115,11 @@ def mix_sources(
 ) -> DataFrame:
     """Schedule the documents in ``sized (row_key, doc_id, source, size)``, ``size`` in words.
 
-    Returns one row per copy that the mix takes, and one for each document that it leaves out:
+    Returns one row per copy that the mix could take, and one for each document that it leaves out:
     ``row_key, doc_id, row_no, size, source_size, target, copy, taken, slot``. ``row_no`` tells
     the documents of a source apart, ``taken`` counts the copy's words in the mix (its first
-    ones; only a source's last copy is cut) and ``slot`` is its place. A document without words
-    or left out has ``taken`` 0 and no slot. A null source is a source of its own. Repeated
+    ones; only a source's last copy is cut) and ``slot`` is its place. A copy is taken if the schedule has the slot of its
+    block. A document without words or left out has ``taken`` 0 and no slot. A null source is a source of its own. Repeated
     rows are separate documents. An empty table gives an empty mix.
     """
     rows = stored(
@@ -135,7 +135,7 @@ def mix_sources(
     sizes = rows.groupBy("source_key").agg(F.first("source").alias("source"), F.sum("size").alias("source_size"))
     targets = stored(source_targets(sizes, weights, total_share, most_repeats))
     schedule = slot_schedule(targets, slot_words)
-    slots = schedule.groupBy("source_no").agg(F.count(F.lit(1)).alias("slots"))
+    slots = schedule.groupBy("source_no").agg((F.max("rank") + 1).alias("slots"))
     lined = running_totals(
         rows.drop("source"),
         ["source_key"],
@@ -150,11 +150,12 @@ def mix_sources(
     copies = (
         lined.join(targets.join(slots, "source_no", "left"), "source_key")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
-        .withColumn("taken", F.greatest(F.lit(0), F.least(F.col("size"), F.col("goal") - at)).cast("long"))
-        .withColumn("rank", F.when(F.col("taken") > 0, F.floor(at * F.col("slots") / F.col("goal"))))
+        .withColumn("words", F.greatest(F.lit(0), F.least(F.col("size"), F.col("goal") - at)).cast("long"))
+        .withColumn("rank", F.when(F.col("words") > 0, F.floor(at * F.col("slots") / F.col("goal"))))
     )
+    taken = F.when(F.col("slot").isNotNull(), F.col("words")).otherwise(0)
     return copies.join(schedule, ["source_no", "rank"], "left").select(
-        "row_key", "doc_id", "source_no", "row_no", "size", "source_size", "target", "copy", "taken", "slot"
+        "row_key", "doc_id", "source_no", "row_no", "size", "source_size", "target", "copy", taken.alias("taken"), "slot"
     )
 
 
@@ -164,29 +165,29 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Per document row: its size in words and how many words the mix takes of it, repeats counted."""
+    """Per document row: its size in words, how many words the mix takes of it, repeats counted, and its first slot."""
     return (
         mix_sources(sized_documents(docs))
         .groupBy("source_no", "row_no", "doc_id", "size", "source_size", "target")
-        .agg(F.sum("taken").alias("taken"))
-        .select("doc_id", "size", "source_size", "target", "taken")
+        .agg(F.sum("taken").alias("taken"), F.min("slot").alias("slot"))
+        .select("doc_id", "size", "source_size", "target", "taken", "slot")
     )
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents: a row for each copy taken, with the columns of ``docs``.
+    """The mix as documents in the order of their slots: a row for each copy taken, with the columns of ``docs``.
 
     A copy that the mix takes in part keeps its first words and their spacing, and ``n_chars``
-    is counted anew. Texts are shuffled once, by row key.
+    is counted anew. Texts are shuffled twice, by row key and by slot.
     """
-    mixed = mix_sources(sized_documents(docs)).where("taken > 0").select("row_key", "size", "taken")
-    key, size, taken = (free_name(docs, x) for x in ("_row_key", "_size", "_taken"))
+    mixed = mix_sources(sized_documents(docs)).where("taken > 0").select("row_key", "size", "taken", "slot")
+    key, size, taken, slot = (free_name(docs, x) for x in ("_row_key", "_size", "_taken", "_slot"))
     texts = docs.withColumn(key, row_key()).dropDuplicates([key])
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.when(F.col(taken) == F.col(size), F.col("text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.col(taken).cast("int")), "")
     )
-    out = texts.join(mixed.toDF(key, size, taken), key).withColumn("text", cut)
+    out = texts.join(mixed.toDF(key, size, taken, slot), key).withColumn("text", cut)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+    return out.orderBy(slot, key).select(*docs.columns)

@@ -84,6 +84,24 @@ def test_mix_meets_targets(docs):
     assert all(abs(words[k] - v) <= 1 for k, v in by_size.items())
 
 
+def test_schedule_decides_what_is_taken(docs, monkeypatch):
+    """Without every second slot, about half of the words are taken, and only from the slots left."""
+    everything = sum(r.taken for r in mixing.words_taken(docs).collect() if r.size < 1_000)
+    schedule = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda targets, words: schedule(targets, 100).where("slot % 2 = 0"))
+    got = mixing.mix_sources(mixing.sized_documents(docs)).where("taken > 0").collect()
+    assert got and all(r.slot % 2 == 0 for r in got)
+    assert 0.3 < sum(r.taken for r in got if r.size < 1_000) / everything < 0.7
+
+
+def test_mixed_documents_come_in_order_of_their_slots(docs, monkeypatch):
+    schedule = mixing.slot_schedule
+    monkeypatch.setattr(mixing, "slot_schedule", lambda targets, words: schedule(targets, 1_000))
+    slots = {r.doc_id: r.slot for r in mixing.words_taken(docs).collect() if r.taken == r.size}
+    seen = [slots[r.doc_id] for r in mixing.mix_documents(docs).collect() if r.doc_id in slots and r.doc_id not in (None, 302)]
+    assert len(set(seen)) > 3 and seen == sorted(seen)
+
+
 def test_mix_is_even_over_time(docs):
     targets = docs.sparkSession.createDataFrame(
         [("a", 0, 10, 1.0, 600_000, 600_000), ("b", 1, 10, 1.0, 300_000, 900_000), ("c", 2, 10, 1.0, 100_000, 1_000_000)],
@@ -181,6 +199,23 @@ def test_exact_copies(docs):
     assert sorted(lowered(r.text) for r in kept.collect()) == sorted({lowered(r[1]) for r in rows()})
 
 
+def test_index_decides_about_copies(spark, monkeypatch):
+    """With an index that names other winners, copies of indexed texts follow it."""
+    table = spark.createDataFrame([(i, f"t{i % 10}") for i in range(40)] + [(i, "old") for i in (1, 2)], "doc_id long, text string")
+    build = exact_dedup.build_index
+    monkeypatch.setattr(exact_dedup, "build_index", lambda groups, shards: build(groups.withColumn("keep_id", F.lit(-1).cast("long")), shards))
+    got = exact_dedup.repeated_documents(table).collect()
+    assert {r.keep_id for r in got if r.group_size == 4} == {-1} and {r.keep_id for r in got if r.group_size == 2} == {2}
+
+
+def test_copies_split_over_tasks(docs, monkeypatch):
+    """Shards shared by several tasks, with and without an index row, give the same answer."""
+    want = Counter(exact_dedup.repeated_documents(docs).collect())
+    monkeypatch.setattr(exact_dedup, "ROWS_PER_TASK", 7)
+    monkeypatch.setattr(exact_dedup, "DIGESTS_PER_SHARD", 20)
+    assert Counter(exact_dedup.repeated_documents(docs).collect()) == want
+
+
 def test_copies_of_documents_outside_the_index(spark):
     """Digests that the index lacks are grouped among themselves, those it holds get its winner."""
     digest = lambda x: hashlib.sha256(x.encode()).digest()
