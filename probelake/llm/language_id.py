@@ -156,7 +156,7 @@ def shared_parser(references: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def reference_texts(
-    docs: DataFrame, documents: int = 200, characters: int = 60_000
+    docs: DataFrame, documents: int = 200, characters: int = 24_000
 ) -> tuple[tuple[str, str], ...]:
     """Labelled text per language: the words of up to ``documents`` whole documents with up to ``characters`` together.
 
