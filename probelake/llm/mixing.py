@@ -175,19 +175,20 @@ def words_taken(docs: DataFrame) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mix as documents in the order of their slots: a row for each copy taken, with the columns of ``docs``.
+    """The mix as documents: a row for each copy taken, with the columns of ``docs``.
 
     A copy that the mix takes in part keeps its first words and their spacing, and ``n_chars``
-    is counted anew. Texts are shuffled twice, by row key and by slot.
+    is counted anew. Texts are shuffled once, by row key, so the rows are in no
+    particular order; mix_sources() tells the slot of each.
     """
-    mixed = mix_sources(sized_documents(docs)).where("taken > 0").select("row_key", "size", "taken", "slot")
-    key, size, taken, slot = (free_name(docs, x) for x in ("_row_key", "_size", "_taken", "_slot"))
+    mixed = mix_sources(sized_documents(docs)).where("taken > 0").select("row_key", "size", "taken")
+    key, size, taken = (free_name(docs, x) for x in ("_row_key", "_size", "_taken"))
     texts = docs.withColumn(key, row_key()).dropDuplicates([key])
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.when(F.col(taken) == F.col(size), F.col("text")).otherwise(
         F.array_join(F.slice(words, F.lit(1), F.col(taken).cast("int")), "")
     )
-    out = texts.join(mixed.toDF(key, size, taken, slot), key).withColumn("text", cut)
+    out = texts.join(mixed.toDF(key, size, taken), key).withColumn("text", cut)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return out.orderBy(slot, key).select(*docs.columns)
+    return out.select(*docs.columns)

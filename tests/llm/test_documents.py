@@ -94,14 +94,6 @@ def test_schedule_decides_what_is_taken(docs, monkeypatch):
     assert 0.3 < sum(r.taken for r in got if r.size < 1_000) / everything < 0.7
 
 
-def test_mixed_documents_come_in_order_of_their_slots(docs, monkeypatch):
-    schedule = mixing.slot_schedule
-    monkeypatch.setattr(mixing, "slot_schedule", lambda targets, words: schedule(targets, 1_000))
-    slots = {r.doc_id: r.slot for r in mixing.words_taken(docs).collect() if r.taken == r.size}
-    seen = [slots[r.doc_id] for r in mixing.mix_documents(docs).collect() if r.doc_id in slots and r.doc_id not in (None, 302)]
-    assert len(set(seen)) > 3 and seen == sorted(seen)
-
-
 def test_mix_is_even_over_time(docs):
     targets = docs.sparkSession.createDataFrame(
         [("a", 0, 10, 1.0, 600_000, 600_000), ("b", 1, 10, 1.0, 300_000, 900_000), ("c", 2, 10, 1.0, 100_000, 1_000_000)],
