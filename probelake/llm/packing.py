@@ -104,6 +104,17 @@ class WordTokenizer:
         return numbers, ids, lengths
 
 
+def text_slices(batch: pa.RecordBatch, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in slices of about ``most_bytes`` of text, as tokenising takes many times a text's memory.
+
+    A longer text is not cut; it begins a slice.
+    """
+    upto = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
+    cuts = (np.flatnonzero(np.diff(upto // most_bytes)) + 1).tolist()
+    for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+        yield batch.slice(start, end - start)
+
+
 def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     """``(bin, offset)`` for each size, given in decreasing order: the first bin with room takes it.
 
@@ -193,7 +204,7 @@ def pack_documents(
                 ids, np.concatenate([x[1] for x in held]), np.concatenate([x[2] for x in held]), capacity, first
             )
 
-        for batch in batches:
+        for batch in chain.from_iterable(map(text_slices, batches)):
             if first is None:
                 first = batch["pack"][0].as_py() << 32
             held.append((batch["doc_id"], *tokenizer.encode(batch["text"], end_id)))

@@ -160,6 +160,15 @@ def test_token_ids_are_those_of_the_whole_text():
         assert found.tolist() == [*tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
 
 
+def test_text_slices_hold_every_row_once_and_are_bounded():
+    texts = ["", "a" * 30, "b" * 4, "", "c" * 5, "d" * 100, "e", "", "f" * 9, "g" * 10]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(10)), "text": texts})
+    slices = list(packing.text_slices(batch, 10))
+    assert pa.Table.from_batches(slices).to_pydict() == batch.to_pydict()
+    assert all(sum(map(len, x["text"].to_pylist()[1:])) < 10 for x in slices)
+    assert len(list(packing.text_slices(batch))) == 1
+
+
 def test_first_fit_decreasing_matches_a_plain_search():
     sizes = sorted(np.random.default_rng(1).integers(1, 100, 300).tolist(), reverse=True)
     free, want = [], []
