@@ -83,24 +83,37 @@ def feature_encoder(features: Sequence[str] = FAILURE_FEATURES) -> Pipeline:
 REG_GRID = (0.01, 0.1, 1.0)
 
 
-def train_failure_model(examples: DataFrame, reg_grid: Sequence[float] = REG_GRID, seed: int = 11) -> PipelineModel:
+def train_failure_model(
+    examples: DataFrame, reg_grid: Sequence[float] = REG_GRID, seed: int = 11, first_rounds: int = 50
+) -> PipelineModel:
     """Fit on the training split, choosing the regularisation by accuracy on a validation quarter.
 
     Many networks and versions are rare, so a weakly regularised model can fit noise; the
     validation split picks the strength that generalises, then the model is refit on all
     training rows. Features are encoded once and cached; only the regression is tuned, with
-    the candidate fits running in parallel.
+    the candidate fits running in parallel. A chosen fit that hasn't settled is repeated with
+    twice the iterations.
     """
     train = examples.where(F.col("split") == F.lit("train"))
     encoder = feature_encoder().fit(train)
     encoded = encoder.transform(train).select("features", "label").cache()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50)
+    lr = LogisticRegression(featuresCol="features", labelCol="label")
     grid = ParamGridBuilder().addGrid(lr.regParam, list(reg_grid)).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
-    tvs = TrainValidationSplit(
-        estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, trainRatio=0.75, seed=seed, parallelism=len(grid)
-    )
-    best = tvs.fit(encoded).bestModel
+    rounds = first_rounds
+    while True:
+        tvs = TrainValidationSplit(
+            estimator=lr.setMaxIter(rounds),
+            estimatorParamMaps=grid,
+            evaluator=evaluator,
+            trainRatio=0.75,
+            seed=seed,
+            parallelism=len(grid),
+        )
+        best = tvs.fit(encoded).bestModel
+        if best.summary.totalIterations < rounds:
+            break
+        rounds *= 2
     encoded.unpersist()
     return PipelineModel(stages=[*encoder.stages, best])
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import folder
+from probelake.operators import models
 from probelake.operators.quantiles import exact_median
 from probelake.plans import line_jobs, measurement_jobs, model_jobs
 from probelake.sources import tables
@@ -131,6 +132,12 @@ def test_failure_model_learns_from_runs_that_fail_for_a_reason(spark, sf01):
     assert accuracy > max(failed, 1 - failed) + 0.04
 
 
+def test_failure_model_trains_until_it_settles(spark, sf01):
+    examples = models.run_examples(tables.read_table(spark, sf01, "tor_runs"))
+    model = models.train_failure_model(examples, reg_grid=[0.1], first_rounds=2).stages[-1]
+    assert 2 < model.summary.totalIterations < model.getMaxIter()
+
+
 def test_clusters_are_a_lloyd_fixed_point(spark, sf01):
     out = model_jobs.network_behavior_clusters(spark, sf01)
     feats = ["success_rate", "log_runtime"] + [c for c in out.columns if c.startswith("error_share_")]
