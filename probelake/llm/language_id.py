@@ -195,7 +195,8 @@ def language_of(references: tuple[tuple[str, str], ...]) -> Column:
         names = pa.array([*parser.languages, UNDETERMINED])
         return pa.StructArray.from_arrays([names.take(pa.array(best % len(names))), pa.array(score)], ["lang_pred", "score"])
 
-    return predict(F.col("text").cast("string"))
+    # Otherwise a filter on the result would predict every text a second time, in a second Python worker.
+    return predict.asNondeterministic()(F.col("text").cast("string"))
 
 
 def document_languages(docs: DataFrame) -> DataFrame:

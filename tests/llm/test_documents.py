@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import io
 import os
 import random
 import zlib
 from collections import Counter, defaultdict
+from contextlib import redirect_stdout
 
 import numpy as np
 import pyarrow as pa
@@ -240,6 +242,14 @@ def test_perfect_hash_has_no_gaps():
     assert (hashed.find(digests) == slot_of).all()
 
 
+def test_language_is_predicted_once_per_text(docs):
+    """A filter and a column use the prediction; the plan has one Python step."""
+    plan = io.StringIO()
+    with redirect_stdout(plan):
+        language_id.name_languages(docs).explain()
+    assert plan.getvalue().count("ArrowEvalPython") == 1
+
+
 def test_language_on_unseen_documents(docs):
     want = {r[0]: r[2] for r in rows()[:240]}
     got = {r.doc_id: r for r in language_id.document_languages(docs).collect()}
