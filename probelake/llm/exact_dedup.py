@@ -22,6 +22,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DIGESTS_PER_SHARD = 100_000
 # Rows of one shard that a single task looks up, at least; larger shards are shared by tasks.
 ROWS_PER_TASK = 500_000
+# Constants of the SplitMix64 generator.
+GOLDEN, MIXING = 0x9E3779B97F4A7C15, ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB))
 INDEX_SCHEMA = "shard long, rows long, levels array<long>, slots binary, digests binary, keeps binary, sizes binary"
 FOUND_SCHEMA = "digest binary, doc_id long, copies long, keep_id long, group_size long, known boolean"
 
@@ -43,8 +45,11 @@ class PerfectHash:
 
     @staticmethod
     def place(digests: np.ndarray, level: int, width: int) -> np.ndarray:
-        words = digests.view(np.uint64).reshape(-1, 4)
-        return (words[:, level % 4] + np.uint64(level) * words[:, (level + 1) % 4]) % np.uint64(width)
+        """Places by a quarter of the digest, mixed anew at each level, so that no digests share their places at all levels."""
+        mixed = digests.view(np.uint64).reshape(-1, 4)[:, level % 4] + np.uint64(level * GOLDEN % 2**64)
+        for shift, factor in MIXING:
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        return (mixed ^ (mixed >> np.uint64(31))) % np.uint64(width)
 
     @classmethod
     def build(cls, digests: np.ndarray) -> tuple[PerfectHash, np.ndarray]:

@@ -242,6 +242,14 @@ def test_perfect_hash_has_no_gaps():
     assert (hashed.find(digests) == slot_of).all()
 
 
+def test_perfect_hash_is_found_for_digests_that_differ_in_one_quarter():
+    """Digests whose words are equal but for multiples of four; each pair must be told apart at some level."""
+    for n in range(1, 200):
+        digests = np.array([[8, 4, 4, 4], [8 + 4 * n, 4, 4, 4]], np.uint64).view(np.uint8)
+        places = [exact_dedup.PerfectHash.place(digests, level, 4) for level in range(200)]
+        assert any(a != b for a, b in places)
+
+
 def test_language_is_predicted_once_per_text(docs):
     """A filter and a column use the prediction; the plan has one Python step."""
     plan = io.StringIO()
