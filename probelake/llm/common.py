@@ -85,7 +85,9 @@ def connected(links: DataFrame) -> DataFrame:
     Each round takes the smallest label among a node's neighbours and then the label of that
     label, so chains shorten geometrically. Rounds end when no label changes.
     """
-    edges = stored(links.select("a", "b").union(links.select(F.col("b"), F.col("a"))).distinct())
+    # Both directions come from one evaluation: a second one may find other links between the same nodes.
+    both = F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    edges = stored(links.select(both.alias("link")).select("link.a", "link.b").distinct())
     labels = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("component")))
     while True:
         seen = (

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from probelake.llm import exact_dedup, language_id, mixing, packing, quality, secret_scan, sharding, simhash
+from probelake.llm import common, exact_dedup, language_id, mixing, packing, quality, secret_scan, sharding, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, _row_key string, copies int"
 SYLLABLES = {"en": "the ing and thor wh er on".split(), "fr": "eau ou ment ç é tion qui".split(), "de": "sch ung keit ü ver ein ß".split()}
@@ -439,6 +439,14 @@ def test_near_copies_match_a_plain_search(docs):
     assert simhash.drop_near_copies(docs).count() == len(set(label.values()))
 
 
+def test_links_join_nodes_whichever_way_they_point(spark):
+    """A link may turn round when it is computed again."""
+    turned = F.udf(lambda: random.random() < 0.5, "boolean").asNondeterministic()
+    pairs = spark.range(0, 400, 2).withColumn("turned", turned())
+    links = pairs.select((F.col("id") + F.col("turned").cast("int")).alias("a"), (F.col("id") + 1 - F.col("turned").cast("int")).alias("b"))
+    assert {(r.node, r.component) for r in common.connected(links).collect()} == {(i, i - i % 2) for i in range(400)}
+
+
 def test_large_groups_are_searched_completely():
     """Fingerprints a few bits from one centre, all under one upper node."""
     rng = np.random.default_rng(4)
