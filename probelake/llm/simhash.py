@@ -183,7 +183,7 @@ def close_links(distinct: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
         distinct.select("fingerprint", F.explode(F.array(*shared)).alias("under"))
         .select(F.xxhash64("under.mask", "under.pattern").alias("group"), "fingerprint")
         .repartition("group")
-        .sortWithinPartitions("group")
+        .sortWithinPartitions("group", "fingerprint")
         .mapInArrow(search, "a long, b long")
     )
 
