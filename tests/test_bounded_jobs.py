@@ -15,6 +15,7 @@ from probelake.operators import models
 from probelake.operators.quantiles import exact_median
 from probelake.plans import line_jobs, measurement_jobs, model_jobs
 from probelake.sources import tables
+from probelake.sources.scans import scan_inferred
 from probelake.streaming import jobs as stream_jobs
 
 
@@ -165,6 +166,15 @@ def test_inferred_scan_counts_match_declared_parse(spark, sf01):
             assert "id:string" in row["inferred_schema"]
 
 
+def test_inferred_scan_takes_repeated_members_and_names_that_differ_in_case(spark, tmp_path):
+    # Made-up lines.
+    lines = ['{"id":"a","ID":1,"t":{"x":1,"x":2}}', '{"id":\r"b","id":"c"}', " "]
+    got = scan_inferred(spark.createDataFrame([(x,) for x in lines], "line string"), str(tmp_path / "staged"))
+    assert got.schema.simpleString() == "struct<ID:bigint,id:string,t:struct<x:bigint>>"
+    assert sorted(tuple(r) for r in got.collect() if r[0]) == [(1, "a", (2,))]
+    assert sorted(r[1] for r in got.collect()) == ["a", "c"]
+
+
 def test_watermark_windows_count_the_rows_that_were_on_time(spark, sf01):
     got = stream_jobs.stream_windowed_counts_watermark(spark, sf01)
     windows = got.select(F.unix_seconds("window_end"), "probe_cc", "test_name", "count").collect()
