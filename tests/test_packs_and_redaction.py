@@ -11,6 +11,7 @@ import pytest
 
 from conftest import folder
 from probelake.operators.redaction import redact_probe_addresses
+from probelake.sources.sinks import write_object_lines
 from probelake.plans import line_jobs
 from probelake.sources import packs
 
@@ -97,3 +98,15 @@ def test_published_files_keep_the_order_of_lines(spark, tmp_path):
     got = spark.read.text(f"{tmp_path}/published", lineSep="\n", wholetext=True).collect()
     assert sorted(r.value for r in got) == sorted("".join(f"{x}\n" for x in lines) for lines in want.values())
     assert spark.read.parquet(f"{tmp_path}/withheld").count() == lines.where("status = 'withheld'").count() > 0
+
+
+def test_object_files_lie_in_partition_folders_and_replace_earlier_ones(spark, tmp_path):
+    """Spark reads the keys back from the folders' names; no file is moved after it was written."""
+    keys = ["a/b:c=d%20.json", "é [1]{x}^'\"#*?", "plain"]
+    rows = [(k, i, f"{k} {i}") for k in keys for i in range(3)]
+    path = str(tmp_path / "files")
+    write_object_lines(spark.createDataFrame([("old", 0, "x")], "object_key string, line_no int, line string"), path)
+    write_object_lines(spark.createDataFrame(rows, "object_key string, line_no int, line string"), path)
+    got = spark.read.text(path).select("object_key", "value").collect()
+    assert sorted(map(tuple, got)) == sorted((k, line) for k, _, line in rows)
+    assert {f.name for f in tmp_path.glob("files/*/*") if not f.name.startswith(".")} == {"part-0.txt"}
